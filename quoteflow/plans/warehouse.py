@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 from quoteflow.operators import industry as ind
 from quoteflow.operators import lookup as lk
 from quoteflow.operators import warehouse as wh
+from quoteflow.schemas import WAREHOUSE_TABLES
 from quoteflow.session import new_work_dir
+from quoteflow.sources import files
+from quoteflow.sources import warehouse as store
 from quoteflow.sources.tables import read_table
 
 
@@ -130,3 +133,33 @@ def symbol_history(spark: SparkSession, data_dir: str, stock_code: str | None =
     """One symbol's bars newest first; without a symbol, the smallest code present."""
     bars = wh.daily_bars(read_table(spark, data_dir, "daily_quote"))
     return lk.symbol_history(bars, stock_code, start_date, end_date, limit).select(*BAR_COLUMNS)
+
+
+def history_csv_export(spark: SparkSession, data_dir: str, path: str | None = None,
+                       days: int = 30) -> DataFrame:
+    """Export each symbol's latest ``days`` bars as history CSV and read the file back."""
+    path = path or new_work_dir(spark, "history_csv")
+    bars = wh.daily_bars(read_table(spark, data_dir, "daily_quote"))
+    companies = wh.latest_company_info(read_table(spark, data_dir, "company_info"))
+    files.write_history_csv(files.history_rows(bars, companies, days), path)
+    return files.read_history_csv(spark, path)
+
+
+def register_warehouse(spark: SparkSession, data_dir: str, root: str | None = None,
+                       database: str | None = None) -> DataFrame:
+    """Store the five warehouse tables partitioned by dt, declare them, count rows per dt."""
+    root = root or new_work_dir(spark, "warehouse")
+    database = database or "wh_" + root.rstrip("/").rsplit("-", 1)[-1]
+    tables = {name: read_table(spark, data_dir, name) for name in WAREHOUSE_TABLES}
+    return store.register_warehouse(spark, tables, root, database)
+
+
+PROFILED_TABLES = ("tick_stream", "quote_feed", "json_quotes", "watchlist", "company_info",
+                   "daily_quote", "financial_indicators", "industry_index", "shareholder_structure")
+
+
+def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row count and stored column names of every input table."""
+    tables = {name: spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+              for name in PROFILED_TABLES}
+    return files.table_profile(tables)

@@ -209,7 +209,7 @@ def _tick_parts(tick_stream: DataFrame) -> DataFrame:
         market.alias("_market"), ts.alias("_ts"))
 
 
-def decode_ticks(tick_stream: DataFrame) -> DataFrame:
+def decode_ticks(tick_stream: DataFrame, keep: list[str] | tuple[str, ...] = ()) -> DataFrame:
     """Typed ticks from quote-topic messages, one row per delivered message.
 
     The JSON code, trimmed and upper-cased, must be six digits with an
@@ -217,7 +217,8 @@ def decode_ticks(tick_stream: DataFrame) -> DataFrame:
     from the message key. Times may use ``-``, ``/`` or ``T``. Measures are
     JSON numbers or strings holding a decimal number; ``NaN`` and anything else
     read as null, and volume must be a JSON integer. ``change`` is absolute, so
-    ``change_percent = 100 * change / (price - change)``.
+    ``change_percent = 100 * change / (price - change)``. Columns named in
+    ``keep`` are passed through.
     """
     p = _tick_parts(tick_stream).filter(F.col("reason").isNull())
     price, change = _measure("price"), _measure("change")
@@ -229,7 +230,7 @@ def decode_ticks(tick_stream: DataFrame) -> DataFrame:
         F.col("_ts").alias("ts"), F.to_date("_ts").alias("trade_date"),
         price.alias("price"), change.alias("change"), pct.alias("change_percent"),
         F.col("_typed")["volume"].alias("volume"), _measure("amount").alias("amount"),
-        _measure("market_cap").alias("market_cap"), "msg_ts")
+        _measure("market_cap").alias("market_cap"), "msg_ts", *keep)
 
 
 def first_deliveries(tick_stream: DataFrame) -> DataFrame:

@@ -152,3 +152,33 @@ def upsert(spark: SparkSession, path: str, table: ServingTable, updates: DataFra
     if table.partition:
         writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(table.partition)
     writer.parquet(path)
+
+
+def create_empty(spark: SparkSession, path: str, schema: T.StructType,
+                 partition: list[str] | None = None) -> None:
+    """Create an empty Parquet table at ``path`` unless one exists there already."""
+    writer = spark.createDataFrame([], schema).write.mode("ignore")
+    if partition:
+        writer = writer.partitionBy(*partition)
+    writer.parquet(path)
+
+
+def replace_groups(spark: SparkSession, path: str, schema: T.StructType, rows: DataFrame,
+                   groups: DataFrame, group_cols: list[str], partition: str) -> None:
+    """Replace every stored row of the given groups with ``rows``.
+
+    ``groups`` lists the recomputed groups (for example the snapshots a
+    micro-batch touched). ``partition`` must be determined by the group, so
+    only partitions holding touched groups are read and rewritten. Groups
+    here only ever grow, so a touched partition always has rows to write.
+    """
+    if groups.isEmpty():
+        return
+    cols = [f.name for f in schema.fields]
+    stored = spark.read.schema(schema).parquet(path).select(*cols)
+    touched_parts = groups.select(partition).distinct()
+    kept = (stored.join(touched_parts, partition, "left_semi")
+            .join(groups.select(*group_cols).distinct(), group_cols, "left_anti"))
+    merged = kept.unionByName(rows.select(*cols)).checkpoint(eager=True)
+    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(partition).parquet(path))

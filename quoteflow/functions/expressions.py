@@ -62,3 +62,23 @@ def latest_by(order: list[str], value_cols: list[str]) -> Column:
     is reduced before the shuffle.
     """
     return F.max(F.struct(*[F.col(c) for c in order + value_cols]))
+
+
+FENCE = "_evaluated_in"
+
+
+def fenced(df):
+    """Mark a projection of costly expressions (JSON parsing, regex splits) as evaluated once.
+
+    The optimizer pushes filters below projections and substitutes the
+    projected expressions into the filter, so a filter on a decoded column
+    would re-parse the raw text once per reference. A partition-id column is
+    not deterministic, which keeps later filters above this projection; use
+    ``keep_where`` to filter and drop it.
+    """
+    return df.withColumn(FENCE, F.spark_partition_id())
+
+
+def keep_where(df, condition: Column):
+    """Filter a ``fenced`` DataFrame on already computed columns, then drop the fence."""
+    return df.filter(condition & (F.col(FENCE) >= 0)).drop(FENCE)

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quoteflow.functions.expressions import DECIMAL_TEXT
+from quoteflow.functions.expressions import DECIMAL_TEXT, fenced, keep_where
 
 # ------------------------------------------------------------ delimited feed
 RECORD_PATTERN = r'v_(\w+)="([^"]+)"'
@@ -40,7 +40,7 @@ def _feed_records(quote_feed: DataFrame) -> DataFrame:
     matches = F.regexp_extract_all(F.col("payload"), F.lit(RECORD_PATTERN), 0)
     recs = quote_feed.select("capture_id", "snapshot_ts", F.posexplode(matches).alias("rec_no", "_m"))
     anchored = "^" + RECORD_PATTERN + "$"
-    return (recs.select(
+    return fenced(recs.select(
         "capture_id", F.col("rec_no").cast("int").alias("rec_no"), "snapshot_ts",
         F.regexp_extract("_m", anchored, 1).alias("symbol"),
         F.split(F.regexp_extract("_m", anchored, 2), "~", -1).alias("_f")))
@@ -81,7 +81,7 @@ def decode_delimited_quotes(quote_feed: DataFrame) -> DataFrame:
     amount in units of 10,000 yuan; both are converted. Numbers are rounded
     to 2 places, halves away from zero; text is kept exactly.
     """
-    recs = _with_reason(_feed_records(quote_feed)).filter(F.col("reason").isNull())
+    recs = keep_where(_with_reason(_feed_records(quote_feed)), F.col("reason").isNull())
 
     def num(name: str) -> Column:
         pos = NUMERIC_FIELDS.get(name, OPTIONAL_NUMERIC_FIELDS.get(name))
@@ -106,7 +106,8 @@ def decode_delimited_quotes(quote_feed: DataFrame) -> DataFrame:
 def delimited_quote_rejects(quote_feed: DataFrame) -> DataFrame:
     """Refused records: ``capture_id``, ``rec_no``, ``symbol`` and ``reason``."""
     recs = _with_reason(_feed_records(quote_feed))
-    return recs.filter(F.col("reason").isNotNull()).select("capture_id", "rec_no", "symbol", "reason")
+    return keep_where(recs, F.col("reason").isNotNull()).select("capture_id", "rec_no", "symbol",
+                                                                 "reason")
 
 
 def delimited_reject_counts(quote_feed: DataFrame) -> DataFrame:
@@ -127,9 +128,9 @@ def _json_quote_parts(json_quotes: DataFrame, watchlist: DataFrame) -> DataFrame
     listed = F.broadcast(watchlist.select(F.col("secid").alias("_secid"),
                                           F.col("code").alias("stock_code"),
                                           F.col("name").alias("stock_name")))
-    parts = json_quotes.select(
+    parts = fenced(json_quotes.select(
         "capture_id", "captured_at", "secid",
-        raw.alias("_raw"), typed["data"]["f43"].alias("_f43"))
+        raw.alias("_raw"), typed["data"]["f43"].alias("_f43")))
     data_is_object = F.json_object_keys(F.col("_raw")["data"]).isNotNull()
     is_object = F.col("_raw").isNotNull() & F.col("_raw")["_corrupt_record"].isNull()
     f43 = F.col("_f43")
@@ -151,7 +152,7 @@ def decode_json_quotes(json_quotes: DataFrame, watchlist: DataFrame) -> DataFram
     ``secid``, never from the body. The watch list is a fixed, hand-kept list,
     so it is broadcast.
     """
-    parts = _json_quote_parts(json_quotes, watchlist).filter(F.col("reason").isNull())
+    parts = keep_where(_json_quote_parts(json_quotes, watchlist), F.col("reason").isNull())
     return parts.select("capture_id", "captured_at", "secid", "stock_code", "stock_name",
                         F.round(F.col("_f43") / 100, 2).alias("price"))
 
@@ -159,7 +160,7 @@ def decode_json_quotes(json_quotes: DataFrame, watchlist: DataFrame) -> DataFram
 def json_quote_rejects(json_quotes: DataFrame, watchlist: DataFrame) -> DataFrame:
     """Refused JSON responses: ``capture_id``, ``secid`` and ``reason``."""
     parts = _json_quote_parts(json_quotes, watchlist)
-    return parts.filter(F.col("reason").isNotNull()).select("capture_id", "secid", "reason")
+    return keep_where(parts, F.col("reason").isNotNull()).select("capture_id", "secid", "reason")
 
 
 # ---------------------------------------------------------------- tick topic
@@ -188,10 +189,10 @@ def _measure(name: str) -> Column:
 
 def _tick_parts(tick_stream: DataFrame) -> DataFrame:
     opts = {"columnNameOfCorruptRecord": "_corrupt_record"}
-    parts = tick_stream.select(
+    parts = fenced(tick_stream.select(
         "msg_id", "msg_key", "msg_value", "msg_ts", "kafka_partition",
         F.from_json("msg_value", _TICK_RAW, opts).alias("_raw"),
-        F.from_json("msg_value", _TICK_TYPED).alias("_typed"))
+        F.from_json("msg_value", _TICK_TYPED).alias("_typed")))
     code = F.upper(F.trim(F.col("_raw")["stock_code"]))
     ts_text = F.col("_raw")["timestamp"]
     ts = F.when(ts_text.rlike(TIME_PATTERN),
@@ -220,7 +221,7 @@ def decode_ticks(tick_stream: DataFrame, keep: list[str] | tuple[str, ...] = ())
     ``change_percent = 100 * change / (price - change)``. Columns named in
     ``keep`` are passed through.
     """
-    p = _tick_parts(tick_stream).filter(F.col("reason").isNull())
+    p = keep_where(_tick_parts(tick_stream), F.col("reason").isNull())
     price, change = _measure("price"), _measure("change")
     base = price - change
     pct = F.when(base != 0, 100 * change / base)
@@ -254,8 +255,7 @@ def ingest_ticks(tick_stream: DataFrame) -> DataFrame:
 
 def tick_rejects(tick_stream: DataFrame) -> DataFrame:
     """Undecodable messages: ``msg_id`` and ``reason``."""
-    return (_tick_parts(tick_stream).filter(F.col("reason").isNotNull())
-            .select("msg_id", "reason"))
+    return keep_where(_tick_parts(tick_stream), F.col("reason").isNotNull()).select("msg_id", "reason")
 
 
 def encode_ticks(ticks: DataFrame) -> DataFrame:

@@ -82,3 +82,19 @@ def fenced(df):
 def keep_where(df, condition: Column):
     """Filter a ``fenced`` DataFrame on already computed columns, then drop the fence."""
     return df.filter(condition & (F.col(FENCE) >= 0)).drop(FENCE)
+
+
+def exact_sum(col: Column | str) -> Column:
+    """Sum as a decimal, so the result does not depend on the order rows are added in.
+
+    A double sum changes in its last bits with partitioning, which can move a
+    rounded mean across a tie; a decimal sum cannot.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    return F.sum(c.cast("decimal(38,10)")).cast("double")
+
+
+def exact_mean(col: Column | str) -> Column:
+    """Mean of the non-null values from an order-independent decimal sum."""
+    c = F.col(col) if isinstance(col, str) else col
+    return exact_sum(c) / F.count(c)

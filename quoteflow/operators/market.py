@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quoteflow.functions.expressions import exchange_label, r2
+from quoteflow.functions.expressions import exact_mean, exact_sum, exchange_label, r2
 
 
 def _count() -> Column:
@@ -20,10 +20,10 @@ def _count() -> Column:
 def _statistics_aggs(high_low: bool = True) -> list[Column]:
     aggs = [
         _count().alias("total_stocks"),
-        r2(F.avg("price")).alias("avg_close_price"),
+        r2(exact_mean("price")).alias("avg_close_price"),
         F.sum("volume").cast("bigint").alias("total_volume"),
-        r2(F.sum("amount")).alias("total_amount"),
-        r2(F.avg("change_percent")).alias("avg_change_percent"),
+        r2(exact_sum("amount")).alias("total_amount"),
+        r2(exact_mean("change_percent")).alias("avg_change_percent"),
         r2(F.max("price")).alias("max_price"),
         r2(F.min("price")).alias("min_price"),
     ]
@@ -75,14 +75,14 @@ def exchange_statistics(clean: DataFrame, by: str = "snapshot_ts") -> DataFrame:
     """Per snapshot and exchange: count, price and change ranges, volume, amount and market cap."""
     out = clean.groupBy(by, "market").agg(
         _count().alias("stock_count"),
-        r2(F.avg("price")).alias("avg_price"), r2(F.max("price")).alias("max_price"),
+        r2(exact_mean("price")).alias("avg_price"), r2(F.max("price")).alias("max_price"),
         r2(F.min("price")).alias("min_price"),
-        r2(F.avg("change_percent")).alias("avg_change"),
+        r2(exact_mean("change_percent")).alias("avg_change"),
         r2(F.max("change_percent")).alias("max_change"),
         r2(F.min("change_percent")).alias("min_change"),
         F.sum("volume").cast("bigint").alias("total_volume"),
-        r2(F.sum("amount")).alias("total_amount"),
-        r2(F.sum("market_cap")).alias("total_market_cap"))
+        r2(exact_sum("amount")).alias("total_amount"),
+        r2(exact_sum("market_cap")).alias("total_market_cap"))
     return out.select(by, "market", exchange_label(F.col("market")).alias("sector"),
                       *[c for c in out.columns if c not in (by, "market")])
 
@@ -90,10 +90,10 @@ def exchange_statistics(clean: DataFrame, by: str = "snapshot_ts") -> DataFrame:
 def _overview(df: DataFrame, by: str, source: str) -> DataFrame:
     return df.groupBy(by).agg(
         _count().alias("total_stocks"), *_breadth_aggs(),
-        r2(F.sum("market_cap")).alias("total_market_cap"),
-        r2(F.sum("amount")).alias("total_amount"),
-        r2(F.avg("change_percent")).alias("avg_change"),
-        r2(F.avg("price")).alias("avg_close_price"),
+        r2(exact_sum("market_cap")).alias("total_market_cap"),
+        r2(exact_sum("amount")).alias("total_amount"),
+        r2(exact_mean("change_percent")).alias("avg_change"),
+        r2(exact_mean("price")).alias("avg_close_price"),
         F.sum("volume").cast("bigint").alias("total_volume")).withColumn("source", F.lit(source))
 
 
@@ -192,9 +192,9 @@ def trade_date_statistics(days: DataFrame) -> DataFrame:
     """Market statistics per trade date over day quotes (one per symbol and date)."""
     return days.groupBy("trade_date").agg(
         _count().alias("total_stocks"),
-        r2(F.avg("price")).alias("avg_close_price"),
+        r2(exact_mean("price")).alias("avg_close_price"),
         F.sum("volume").cast("bigint").alias("total_volume"),
-        r2(F.sum("amount")).alias("total_amount"),
-        r2(F.avg("change_percent")).alias("avg_change_percent"),
+        r2(exact_sum("amount")).alias("total_amount"),
+        r2(exact_mean("change_percent")).alias("avg_change_percent"),
         F.max("price").alias("max_price"), F.min("price").alias("min_price"),
         *_breadth_aggs())

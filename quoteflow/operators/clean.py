@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quoteflow.operators.warehouse import latest_per_key
-from quoteflow.sources.feeds import DELIMITED_COLUMNS
+from quoteflow.sources.feeds import DECODE_DELIMITED_QUOTES_SQL, DELIMITED_COLUMNS
 
 MEASURES = ("price", "volume", "amount", "change_percent")
 CLEAN_COLUMNS = ["capture_id", "rec_no", "snapshot_ts", "stock_code", "stock_name", "market",
@@ -104,3 +104,60 @@ def cleaning_report(snapshot: DataFrame, by: str = "snapshot_ts") -> DataFrame:
     return every.groupBy(by).agg(
         F.count(F.lit(1)).cast("bigint").alias("input_rows"), n("missing"), n("nonpositive_price"),
         n("nonpositive_volume"), n("outlier"), n("kept"))
+
+
+# Reference SQL (DuckDB dialect) for the cleaning chain over the feed tables.
+
+SNAPSHOT_QUOTES_SQL = f"""
+SELECT * FROM ({DECODE_DELIMITED_QUOTES_SQL})
+QUALIFY row_number() OVER (PARTITION BY snapshot_ts, stock_code
+                           ORDER BY capture_id DESC, rec_no DESC) = 1
+"""
+
+_SURVIVORS_SQL = f"""
+SELECT * FROM ({SNAPSHOT_QUOTES_SQL})
+WHERE price IS NOT NULL AND NOT isnan(price) AND volume IS NOT NULL AND amount IS NOT NULL
+  AND NOT isnan(amount) AND change_percent IS NOT NULL AND NOT isnan(change_percent)
+  AND price > 0 AND volume > 0
+"""
+
+
+def _sigma_sql(rows: str) -> str:
+    return f"""
+SELECT r.* FROM ({rows}) r JOIN (
+  SELECT snapshot_ts, count(*) AS n, avg(change_percent) AS mu, stddev_samp(change_percent) AS sd,
+         min(change_percent) AS lo, max(change_percent) AS hi
+  FROM ({rows}) GROUP BY snapshot_ts) s USING (snapshot_ts)
+WHERE s.n <= 3 OR s.lo = s.hi OR r.change_percent BETWEEN s.mu - 3 * s.sd AND s.mu + 3 * s.sd
+"""
+
+
+SIGMA_FILTER_SQL = ("SELECT capture_id, rec_no, snapshot_ts, stock_code, change_percent FROM ("
+                    + _sigma_sql(SNAPSHOT_QUOTES_SQL) + ")")
+
+CLEAN_QUOTES_SQL = ("SELECT capture_id, rec_no, snapshot_ts, stock_code, stock_name, market, price, "
+                    "high, low, change_percent, volume, amount, market_cap FROM ("
+                    + _sigma_sql(_SURVIVORS_SQL) + ")")
+
+CLEANING_REPORT_SQL = f"""
+WITH snap AS ({SNAPSHOT_QUOTES_SQL}),
+tagged AS (
+  SELECT snapshot_ts, capture_id, rec_no,
+    CASE WHEN price IS NULL OR isnan(price) OR volume IS NULL OR amount IS NULL OR isnan(amount)
+              OR change_percent IS NULL OR isnan(change_percent) THEN 'missing'
+         WHEN NOT price > 0 THEN 'nonpositive_price'
+         WHEN NOT volume > 0 THEN 'nonpositive_volume' END AS reason
+  FROM snap),
+kept AS ({CLEAN_QUOTES_SQL}),
+judged AS (
+  SELECT t.snapshot_ts, coalesce(t.reason, CASE WHEN k.capture_id IS NULL THEN 'outlier'
+                                                 ELSE 'kept' END) AS reason
+  FROM tagged t LEFT JOIN kept k USING (capture_id, rec_no))
+SELECT snapshot_ts, count(*)::BIGINT AS input_rows,
+       count_if(reason = 'missing')::BIGINT AS missing,
+       count_if(reason = 'nonpositive_price')::BIGINT AS nonpositive_price,
+       count_if(reason = 'nonpositive_volume')::BIGINT AS nonpositive_volume,
+       count_if(reason = 'outlier')::BIGINT AS outlier,
+       count_if(reason = 'kept')::BIGINT AS kept
+FROM judged GROUP BY snapshot_ts
+"""

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quoteflow.functions.expressions import r2
+from quoteflow.sources.feeds import TICKS_SQL
 
 HISTORY_COLUMNS = ["seq", "stock_code", "ts", "price", "pos"]
 
@@ -111,3 +112,60 @@ def history_summary(history: DataFrame, tail: int = 5) -> DataFrame:
     return agg.select("stock_code", "points", "first_price", "last_price",
                       F.transform("_tail", lambda x: x["v"]).alias("last5"),
                       symbols.alias("symbols"))
+
+
+# Reference SQL (DuckDB dialect) for the history operators over the topic table.
+_VALID_TICKS_SQL = f"""
+SELECT * FROM ({TICKS_SQL}) WHERE price > 0 AND NOT isnan(price) AND volume > 0
+"""
+
+RECENT_HISTORY_SQL = f"""
+SELECT seq, stock_code, ts, price, pos FROM (
+  SELECT *, (row_number() OVER (PARTITION BY stock_code ORDER BY ts DESC, seq DESC))::INTEGER AS pos
+  FROM ({_VALID_TICKS_SQL})) WHERE pos <= 200
+"""
+
+MINMAX_SCALE_SQL = f"""
+SELECT seq, stock_code, ts, price,
+       CASE WHEN hi = lo THEN 0.0 ELSE (price - lo) / (hi - lo) END AS scaled,
+       lo AS min_price, hi AS max_price
+FROM (SELECT *, min(price) OVER (PARTITION BY stock_code) AS lo,
+             max(price) OVER (PARTITION BY stock_code) AS hi
+      FROM ({RECENT_HISTORY_SQL}))
+"""
+
+TRAINING_WINDOWS_SQL = f"""
+SELECT seq, stock_code, features, label FROM (
+  SELECT seq, stock_code, scaled AS label,
+         list(scaled) OVER (PARTITION BY stock_code ORDER BY ts, seq
+                            ROWS BETWEEN 60 PRECEDING AND 1 PRECEDING) AS features
+  FROM ({MINMAX_SCALE_SQL})) WHERE len(features) = 60
+"""
+
+VOLATILITY_CONFIDENCE_SQL = f"""
+SELECT stock_code, count(*)::INTEGER AS points,
+       CASE WHEN count(*) < 10 THEN 0.5
+            ELSE floor(100 * least(0.95, greatest(0.3, 1 - 5 * stddev_pop(ret))) + 0.5) / 100 END
+         AS confidence
+FROM (SELECT stock_code, (price - lag(price) OVER w) / lag(price) OVER w AS ret
+      FROM ({RECENT_HISTORY_SQL}) WINDOW w AS (PARTITION BY stock_code ORDER BY ts, seq))
+GROUP BY stock_code
+"""
+
+TREND_FACTOR_SQL = f"""
+SELECT stock_code, points, last_price,
+       CASE WHEN last_price = 0 THEN 0.0 ELSE (last_price - q) / 2 / last_price END AS trend
+FROM (SELECT stock_code, count(*)::INTEGER AS points, max(price) FILTER (pos = 1) AS last_price,
+             max(price) FILTER (pos = 3) AS q
+      FROM ({RECENT_HISTORY_SQL}) GROUP BY stock_code)
+WHERE points >= 3
+"""
+
+HISTORY_SUMMARY_SQL = f"""
+WITH h AS ({RECENT_HISTORY_SQL})
+SELECT stock_code, count(*)::INTEGER AS points, arg_max(price, pos) AS first_price,
+       arg_min(price, pos) AS last_price,
+       list(price ORDER BY pos DESC) FILTER (pos <= 5) AS last5,
+       (SELECT count(DISTINCT stock_code) FROM h)::BIGINT AS symbols
+FROM h GROUP BY stock_code
+"""

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quoteflow.functions.expressions import exact_mean, exact_sum, exchange_label, r2
+from quoteflow.operators.clean import CLEAN_QUOTES_SQL, SNAPSHOT_QUOTES_SQL
 
 
 def _count() -> Column:
@@ -198,3 +199,112 @@ def trade_date_statistics(days: DataFrame) -> DataFrame:
         r2(exact_mean("change_percent")).alias("avg_change_percent"),
         F.max("price").alias("max_price"), F.min("price").alias("min_price"),
         *_breadth_aggs())
+
+
+# Reference SQL (DuckDB dialect) for the snapshot statistics over the feed tables.
+
+
+def _r2(x: str) -> str:
+    return f"floor(100 * ({x}) + 0.5) / 100"
+
+
+def _mean(c: str) -> str:
+    return f"sum(CAST({c} AS DECIMAL(38,10)))::DOUBLE / count({c})"
+
+
+def _total(c: str) -> str:
+    return f"sum(CAST({c} AS DECIMAL(38,10)))::DOUBLE"
+
+
+DAILY_STATISTICS_SQL = f"""
+SELECT snapshot_ts, CAST(snapshot_ts AS DATE) AS stat_date, count(*)::BIGINT AS total_stocks,
+       {_r2(_mean('price'))} AS avg_close_price, sum(volume)::BIGINT AS total_volume,
+       {_r2(_total('amount'))} AS total_amount,
+       {_r2(_mean('change_percent'))} AS avg_change_percent,
+       {_r2('max(price)')} AS max_price, {_r2('min(price)')} AS min_price,
+       {_r2('max(high)')} AS max_high, {_r2('min(low)')} AS min_low
+FROM ({CLEAN_QUOTES_SQL}) GROUP BY snapshot_ts
+"""
+
+MARKET_BREADTH_SQL = f"""
+SELECT snapshot_ts, count_if(change_percent > 0)::BIGINT AS up_count,
+       count_if(change_percent < 0)::BIGINT AS down_count,
+       count_if(change_percent = 0)::BIGINT AS flat_count
+FROM ({CLEAN_QUOTES_SQL}) GROUP BY snapshot_ts
+"""
+
+EXTREME_MOVERS_SQL = f"""
+SELECT snapshot_ts,
+       first(stock_name ORDER BY change_percent DESC, capture_id, rec_no) AS top_growth_stock,
+       {_r2('max(change_percent)')} AS top_growth_value,
+       first(stock_name ORDER BY change_percent, capture_id, rec_no) AS bottom_growth_stock,
+       {_r2('min(change_percent)')} AS bottom_growth_value
+FROM ({CLEAN_QUOTES_SQL}) GROUP BY snapshot_ts
+"""
+
+EXCHANGE_STATISTICS_SQL = f"""
+SELECT snapshot_ts, market, CASE WHEN market = 'sz' THEN '深市' ELSE '沪市' END AS sector,
+       count(*)::BIGINT AS stock_count, {_r2(_mean('price'))} AS avg_price,
+       {_r2('max(price)')} AS max_price, {_r2('min(price)')} AS min_price,
+       {_r2(_mean('change_percent'))} AS avg_change, {_r2('max(change_percent)')} AS max_change,
+       {_r2('min(change_percent)')} AS min_change, sum(volume)::BIGINT AS total_volume,
+       {_r2(_total('amount'))} AS total_amount, {_r2(_total('market_cap'))} AS total_market_cap
+FROM ({CLEAN_QUOTES_SQL}) GROUP BY snapshot_ts, market
+"""
+
+_OVERVIEW = """
+SELECT snapshot_ts, '{source}' AS source, count(*)::BIGINT AS total_stocks,
+       count_if(change_percent > 0)::BIGINT AS up_count,
+       count_if(change_percent < 0)::BIGINT AS down_count,
+       count_if(change_percent = 0)::BIGINT AS flat_count,
+       {cap} AS total_market_cap, {amount} AS total_amount, {chg} AS avg_change,
+       {price} AS avg_close_price, sum(volume)::BIGINT AS total_volume
+FROM ({rows}) GROUP BY snapshot_ts
+"""
+
+
+def _overview_sql(rows: str, source: str) -> str:
+    return _OVERVIEW.format(source=source, rows=rows, cap=_r2(_total("market_cap")),
+                            amount=_r2(_total("amount")), chg=_r2(_mean("change_percent")),
+                            price=_r2(_mean("price")))
+
+
+MARKET_OVERVIEW_SQL = f"""
+WITH raw AS ({_overview_sql(SNAPSHOT_QUOTES_SQL, 'raw')}),
+cleaned AS ({_overview_sql(CLEAN_QUOTES_SQL, 'cleaned')})
+SELECT * FROM cleaned
+UNION ALL
+SELECT * FROM raw WHERE snapshot_ts NOT IN (SELECT snapshot_ts FROM cleaned)
+"""
+
+
+def _top_sql(col: str) -> str:
+    return f"""
+SELECT snapshot_ts, rank, stock_code, stock_name, price, change_percent, market_cap FROM (
+  SELECT *, (row_number() OVER (PARTITION BY snapshot_ts
+             ORDER BY {col} DESC, capture_id, rec_no))::INTEGER AS rank
+  FROM ({SNAPSHOT_QUOTES_SQL})) WHERE rank <= 10
+"""
+
+
+TOP_GAINERS_SQL = _top_sql("change_percent")
+TOP_MARKET_CAP_SQL = _top_sql("market_cap")
+
+LATEST_SNAPSHOT_SQL = f"""
+WITH s AS ({SNAPSHOT_QUOTES_SQL})
+SELECT snapshot_ts, stock_code, stock_name, market, price, change_percent, volume, market_cap
+FROM s WHERE snapshot_ts = (SELECT max(snapshot_ts) FROM s)
+"""
+
+CHANGED_QUOTES_SQL = f"""
+WITH s AS ({SNAPSHOT_QUOTES_SQL}),
+c AS (SELECT *, lag(row(symbol, stock_code, stock_name, market, price, prev_close, open, high, low,
+                        change, change_percent, amplitude, volume, amount, turnover_rate, pe_ratio,
+                        circulation_cap, market_cap))
+                OVER (PARTITION BY stock_code ORDER BY snapshot_ts) AS prev
+      FROM s)
+SELECT snapshot_ts, stock_code, stock_name, price, change_percent, volume FROM c
+WHERE prev IS NULL OR prev IS DISTINCT FROM row(symbol, stock_code, stock_name, market, price,
+      prev_close, open, high, low, change, change_percent, amplitude, volume, amount, turnover_rate,
+      pe_ratio, circulation_cap, market_cap)
+"""

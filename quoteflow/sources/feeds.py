@@ -272,3 +272,107 @@ def encode_ticks(ticks: DataFrame) -> DataFrame:
     return (ticks.filter(F.col("market").isNotNull())
             .select(key.alias("msg_key"),
                     F.to_json(value, {"ignoreNullFields": "false"}).alias("msg_value")))
+
+
+# Reference SQL (DuckDB dialect) stating what the decoders above return, over
+# views named after the input tables.
+_NUM_OK = r"(t = '' OR regexp_full_match(t, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)'))"
+
+DECODE_DELIMITED_QUOTES_SQL = r"""
+WITH m AS (
+  SELECT capture_id, snapshot_ts,
+         regexp_extract_all(payload, 'v_(\w+)="([^"]+)"', 1) AS syms,
+         regexp_extract_all(payload, 'v_(\w+)="([^"]+)"', 2) AS bodies
+  FROM quote_feed WHERE payload IS NOT NULL),
+r AS (
+  SELECT capture_id, snapshot_ts, (i - 1)::INTEGER AS rec_no, syms[i] AS symbol,
+         string_split(bodies[i], '~') AS f
+  FROM m, range(1, len(syms) + 1) AS t(i)),
+fields AS (
+  SELECT *, len(f) AS n,
+    [f[4], f[5], f[6], f[7], f[32], f[33], f[34], f[35], f[38], f[39], f[40],
+     CASE WHEN len(f) > 46 THEN f[47] ELSE '0' END,
+     CASE WHEN len(f) > 47 THEN f[48] ELSE '0' END,
+     CASE WHEN len(f) > 48 THEN f[49] ELSE '0' END] AS nums
+  FROM r),
+ok AS (
+  SELECT * FROM fields
+  WHERE n >= 40
+    AND list_bool_and(list_transform(nums, lambda t: """ + _NUM_OK + r"""))
+    AND (CASE WHEN nums[1] = '' THEN 0 ELSE CAST(nums[1] AS DOUBLE) END) > 0)
+SELECT capture_id, rec_no, snapshot_ts, symbol, f[3] AS stock_code, f[2] AS stock_name,
+       CASE WHEN starts_with(symbol, 'sz') THEN 'sz' ELSE 'sh' END AS market,
+       round(CAST(CASE WHEN nums[1] = '' THEN '0' ELSE nums[1] END AS DECIMAL(38,10)), 2)::DOUBLE AS price,
+       round(CAST(CASE WHEN nums[2] = '' THEN '0' ELSE nums[2] END AS DECIMAL(38,10)), 2)::DOUBLE AS prev_close,
+       round(CAST(CASE WHEN nums[3] = '' THEN '0' ELSE nums[3] END AS DECIMAL(38,10)), 2)::DOUBLE AS open,
+       round(CAST(CASE WHEN nums[7] = '' THEN '0' ELSE nums[7] END AS DECIMAL(38,10)), 2)::DOUBLE AS high,
+       round(CAST(CASE WHEN nums[8] = '' THEN '0' ELSE nums[8] END AS DECIMAL(38,10)), 2)::DOUBLE AS low,
+       round(CAST(CASE WHEN nums[5] = '' THEN '0' ELSE nums[5] END AS DECIMAL(38,10)), 2)::DOUBLE AS change,
+       round(CAST(CASE WHEN nums[6] = '' THEN '0' ELSE nums[6] END AS DECIMAL(38,10)), 2)::DOUBLE AS change_percent,
+       round(CAST(CASE WHEN nums[12] = '' THEN '0' ELSE nums[12] END AS DECIMAL(38,10)), 2)::DOUBLE AS amplitude,
+       CAST(trunc(CAST(CASE WHEN nums[4] = '' THEN '0' ELSE nums[4] END AS DOUBLE) * 100) AS BIGINT) AS volume,
+       round(CAST(CASE WHEN nums[9] = '' THEN '0' ELSE nums[9] END AS DECIMAL(38,10)) * 10000, 2)::DOUBLE AS amount,
+       round(CAST(CASE WHEN nums[10] = '' THEN '0' ELSE nums[10] END AS DECIMAL(38,10)), 2)::DOUBLE AS turnover_rate,
+       round(CAST(CASE WHEN nums[11] = '' THEN '0' ELSE nums[11] END AS DECIMAL(38,10)), 2)::DOUBLE AS pe_ratio,
+       round(CAST(CASE WHEN nums[13] = '' THEN '0' ELSE nums[13] END AS DECIMAL(38,10)), 2)::DOUBLE AS circulation_cap,
+       round(CAST(CASE WHEN nums[14] = '' THEN '0' ELSE nums[14] END AS DECIMAL(38,10)), 2)::DOUBLE AS market_cap
+FROM ok
+"""
+
+JSON_QUOTE_PRICES_SQL = r"""
+SELECT q.capture_id, q.captured_at, q.secid, w.code AS stock_code, w.name AS stock_name,
+       round(CAST(json_extract(q.body, '$.data.f43') AS DOUBLE) / 100, 2) AS price
+FROM json_quotes q JOIN watchlist w ON q.secid = w.secid
+WHERE json_valid(q.body) AND json_type(q.body) = 'OBJECT'
+  AND json_type(q.body, '$.data') = 'OBJECT'
+  AND json_type(q.body, '$.data.f43') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT')
+  AND NOT isnan(CAST(json_extract(q.body, '$.data.f43') AS DOUBLE))
+  AND CAST(json_extract(q.body, '$.data.f43') AS DOUBLE) / 100 > 0
+"""
+
+_JSON_NUMBER = """CASE
+    WHEN json_type(msg_value, '$.{f}') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT')
+      THEN CASE WHEN isfinite(TRY_CAST(json_extract(msg_value, '$.{f}') AS DOUBLE))
+                THEN TRY_CAST(json_extract(msg_value, '$.{f}') AS DOUBLE) END
+    WHEN json_type(msg_value, '$.{f}') = 'VARCHAR'
+         AND regexp_full_match(json_extract_string(msg_value, '$.{f}'),
+                               '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)')
+      THEN CAST(json_extract_string(msg_value, '$.{f}') AS DOUBLE)
+  END"""
+
+_TICK_PARTS_SQL = """
+SELECT msg_id, msg_key, msg_value, msg_ts, code,
+       substr(code, 1, 6) AS stock_code,
+       lower(CASE WHEN regexp_matches(code, '\\.(SH|SZ)$') THEN right(code, 2)
+                  WHEN regexp_matches(upper(msg_key), '\\.(SH|SZ)$') THEN right(upper(msg_key), 2)
+             END) AS market,
+       json_extract_string(msg_value, '$.stock_name') AS stock_name,
+       CASE WHEN regexp_full_match(t, '([0-9]{4}-[0-9]{2}-[0-9]{2}[ T]|[0-9]{4}/[0-9]{2}/[0-9]{2} )[0-9]{2}:[0-9]{2}:[0-9]{2}')
+            THEN TRY_CAST(replace(replace(t, '/', '-'), 'T', ' ') AS TIMESTAMP) END AS ts,
+       """ + _JSON_NUMBER.format(f="price") + """ AS price,
+       """ + _JSON_NUMBER.format(f="change") + """ AS change,
+       CASE WHEN json_type(msg_value, '$.volume') IN ('BIGINT', 'UBIGINT')
+            THEN TRY_CAST(json_extract(msg_value, '$.volume') AS BIGINT) END AS volume,
+       """ + _JSON_NUMBER.format(f="amount") + """ AS amount,
+       """ + _JSON_NUMBER.format(f="market_cap") + """ AS market_cap
+FROM (SELECT *, upper(trim(json_extract_string(msg_value, '$.stock_code'))) AS code,
+             json_extract_string(msg_value, '$.timestamp') AS t
+      FROM {source}
+      WHERE json_valid(msg_value) AND json_type(msg_value) = 'OBJECT')
+WHERE regexp_full_match(code, '[0-9]{{6}}(\\.(SH|SZ))?')
+"""
+
+_TICK_SELECT = """
+SELECT msg_id AS seq, stock_code, market, stock_name, ts, CAST(ts AS DATE) AS trade_date, price,
+       change, CASE WHEN price - change <> 0 THEN 100 * change / (price - change) END
+         AS change_percent, volume, amount, market_cap, msg_ts
+FROM ({parts}) WHERE ts IS NOT NULL
+"""
+
+READ_TICK_STREAM_SQL = _TICK_SELECT.format(parts=_TICK_PARTS_SQL.replace("{source}", "tick_stream")
+                                           .replace("{{", "{").replace("}}", "}"))
+
+TICKS_SQL = _TICK_SELECT.format(parts=_TICK_PARTS_SQL.replace(
+    "{source}", "(SELECT * FROM tick_stream QUALIFY row_number() OVER "
+                "(PARTITION BY msg_key, msg_value ORDER BY msg_id) = 1)")
+    .replace("{{", "{").replace("}}", "}"))

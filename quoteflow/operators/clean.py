@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quoteflow.operators.warehouse import latest_per_key
-from quoteflow.sources.feeds import DECODE_DELIMITED_QUOTES_SQL, DELIMITED_COLUMNS
+from quoteflow.sources.feeds import DECODE_DELIMITED_QUOTES_SQL, DELIMITED_COLUMNS, TICKS_SQL
 
 MEASURES = ("price", "volume", "amount", "change_percent")
 CLEAN_COLUMNS = ["capture_id", "rec_no", "snapshot_ts", "stock_code", "stock_name", "market",
@@ -161,3 +161,13 @@ SELECT snapshot_ts, count(*)::BIGINT AS input_rows,
        count_if(reason = 'kept')::BIGINT AS kept
 FROM judged GROUP BY snapshot_ts
 """
+
+DROP_MISSING_SQL = f"""
+SELECT * FROM ({TICKS_SQL})
+WHERE price IS NOT NULL AND NOT isnan(price) AND volume IS NOT NULL AND amount IS NOT NULL
+  AND NOT isnan(amount) AND change_percent IS NOT NULL AND NOT isnan(change_percent)
+"""
+
+POSITIVE_PRICE_SQL = f"SELECT seq, stock_code, price FROM ({TICKS_SQL}) WHERE price > 0 AND NOT isnan(price)"
+
+POSITIVE_VOLUME_SQL = f"SELECT seq, stock_code, volume FROM ({TICKS_SQL}) WHERE volume > 0"

@@ -127,3 +127,9 @@ SELECT * FROM (
          AS rank
   FROM ({STOCK_PERFORMANCE_SQL})) WHERE rank <= 3
 """
+
+INDUSTRY_REPORT_SQL = f"""
+SELECT 'industry_daily_change' AS output, count(*)::BIGINT AS row_count FROM ({INDUSTRY_DAILY_CHANGE_SQL})
+UNION ALL SELECT 'consecutive_up_days', count(*)::BIGINT FROM ({LONGEST_UP_STREAK_SQL})
+UNION ALL SELECT 'top3_stocks', count(*)::BIGINT FROM ({TOP_STOCKS_PER_INDUSTRY_SQL})
+"""

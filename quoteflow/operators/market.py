@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from quoteflow.functions.expressions import exact_mean, exact_sum, exchange_label, r2
 from quoteflow.operators.clean import CLEAN_QUOTES_SQL, SNAPSHOT_QUOTES_SQL
+from quoteflow.sources.feeds import TICKS_SQL
 
 
 def _count() -> Column:
@@ -308,3 +309,24 @@ WHERE prev IS NULL OR prev IS DISTINCT FROM row(symbol, stock_code, stock_name,
       prev_close, open, high, low, change, change_percent, amplitude, volume, amount, turnover_rate,
       pe_ratio, circulation_cap, market_cap)
 """
+
+SNAPSHOT_STATISTICS_SQL = f"""
+SELECT d.snapshot_ts, total_stocks, avg_close_price, total_volume, total_amount, avg_change_percent,
+       max_price, min_price, max_high, min_low, up_count, down_count, flat_count, top_growth_stock,
+       top_growth_value, bottom_growth_stock, bottom_growth_value
+FROM ({DAILY_STATISTICS_SQL}) d JOIN ({MARKET_BREADTH_SQL}) b USING (snapshot_ts)
+JOIN ({EXTREME_MOVERS_SQL}) m USING (snapshot_ts)
+"""
+
+TRADE_DATE_STATISTICS_SQL = f"""
+WITH days AS (
+  SELECT * FROM ({TICKS_SQL}) WHERE price > 0 AND NOT isnan(price) AND volume > 0
+  QUALIFY row_number() OVER (PARTITION BY stock_code, trade_date ORDER BY ts DESC, seq DESC) = 1)
+SELECT trade_date, count(*)::BIGINT AS total_stocks, {_r2(_mean('price'))} AS avg_close_price,
+       sum(volume)::BIGINT AS total_volume, {_r2(_total('amount'))} AS total_amount,
+       {_r2(_mean('change_percent'))} AS avg_change_percent, max(price) AS max_price,
+       min(price) AS min_price, count_if(change_percent > 0)::BIGINT AS up_count,
+       count_if(change_percent < 0)::BIGINT AS down_count,
+       count_if(change_percent = 0)::BIGINT AS flat_count
+FROM days GROUP BY trade_date
+"""

@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quoteflow.functions.expressions import fit_decimal
+from quoteflow.operators.forecast import FORECAST_ALL_SQL
+from quoteflow.operators.market import SNAPSHOT_STATISTICS_SQL
+from quoteflow.sources.feeds import DECODE_DELIMITED_QUOTES_SQL, TICKS_SQL
 
 
 def _version(ts, seq, sub=None):
@@ -95,3 +98,63 @@ def prediction_updates(nested: DataFrame, created_at) -> DataFrame:
         fit_decimal("confidence", 5, 4).alias("confidence"), "predictor_type",
         fit_decimal("current_price", 10, 2).alias("current_price"),
         created_at.alias("created_at"), *_version(created_at, F.lit(0)))
+
+
+# Reference SQL (DuckDB dialect) for the serving tables as one load of the
+# input tables leaves them.
+def _dec(x: str, p: int, s: int) -> str:
+    return f"TRY_CAST(round(CAST({x} AS DECIMAL(38,10)), {s}) AS DECIMAL({p},{s}))"
+
+
+REALTIME_TABLE_SQL = f"""
+SELECT stock_code, stock_name, {_dec('price', 10, 2)} AS price, {_dec('open', 10, 2)} AS open_price,
+       {_dec('high', 10, 2)} AS high_price, {_dec('low', 10, 2)} AS low_price,
+       {_dec('prev_close', 10, 2)} AS prev_close, {_dec('change', 10, 2)} AS change,
+       {_dec('change_percent', 10, 4)} AS change_percent, volume, {_dec('amount', 18, 2)} AS amount,
+       {_dec('turnover_rate', 10, 4)} AS turnover_rate, {_dec('market_cap', 18, 2)} AS market_cap,
+       {_dec('pe_ratio', 10, 4)} AS pe_ratio, snapshot_ts AS update_time
+FROM ({DECODE_DELIMITED_QUOTES_SQL})
+QUALIFY row_number() OVER (PARTITION BY stock_code ORDER BY snapshot_ts DESC, capture_id DESC,
+                                                           rec_no DESC) = 1
+"""
+
+COMPANY_TABLE_SQL = f"""
+SELECT stock_code, stock_name, coalesce(market, 'unknown') AS market, NULL::VARCHAR AS industry,
+       NULL::DATE AS listing_date, snapshot_ts AS updated_at
+FROM ({DECODE_DELIMITED_QUOTES_SQL})
+QUALIFY row_number() OVER (PARTITION BY stock_code ORDER BY snapshot_ts DESC, capture_id DESC,
+                                                           rec_no DESC) = 1
+"""
+
+STATISTICS_TABLE_SQL = f"""
+SELECT CAST(snapshot_ts AS DATE) AS stat_date, total_stocks::INTEGER AS total_stocks,
+       {_dec('avg_close_price', 10, 2)} AS avg_close_price, total_volume,
+       {_dec('total_amount', 18, 2)} AS total_amount,
+       {_dec('avg_change_percent', 10, 4)} AS avg_change_percent,
+       {_dec('max_price', 10, 2)} AS max_price, {_dec('min_price', 10, 2)} AS min_price,
+       up_count::INTEGER AS up_count, down_count::INTEGER AS down_count,
+       flat_count::INTEGER AS flat_count, top_growth_stock,
+       {_dec('top_growth_value', 10, 4)} AS top_growth_value, bottom_growth_stock,
+       {_dec('bottom_growth_value', 10, 4)} AS bottom_growth_value
+FROM ({SNAPSHOT_STATISTICS_SQL})
+QUALIFY row_number() OVER (PARTITION BY CAST(snapshot_ts AS DATE) ORDER BY snapshot_ts DESC) = 1
+"""
+
+DAILY_QUOTE_TABLE_SQL = f"""
+SELECT stock_code, trade_date, {_dec('price', 10, 2)} AS closing_price,
+       {_dec('price - change', 10, 2)} AS prev_close, {_dec('change', 10, 2)} AS change,
+       {_dec('change_percent', 10, 4)} AS change_percent, volume, {_dec('amount', 18, 2)} AS amount,
+       {_dec('market_cap', 18, 2)} AS market_cap, ts AS tick_ts
+FROM ({TICKS_SQL})
+QUALIFY row_number() OVER (PARTITION BY stock_code, trade_date ORDER BY ts DESC, seq DESC) = 1
+"""
+
+PREDICTION_TABLE_SQL = f"""
+SELECT stock_code, CAST(p.date AS DATE) AS predict_date,
+       {_dec('p.predicted_price', 10, 2)} AS predicted_price,
+       {_dec('p.confidence', 5, 4)} AS confidence, predictor_type,
+       {_dec('current_price', 10, 2)} AS current_price,
+       (SELECT max(ts) FROM ({TICKS_SQL})) AS created_at
+FROM (SELECT stock_code, predictor_type, current_price, unnest(predictions) AS p
+      FROM ({FORECAST_ALL_SQL}))
+"""

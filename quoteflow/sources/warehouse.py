@@ -45,3 +45,9 @@ def register_warehouse(spark: SparkSession, tables: dict[str, DataFrame], root:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Reference SQL (DuckDB dialect): rows per warehouse table and dt.
+REGISTER_WAREHOUSE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, dt, count(*)::BIGINT AS row_count FROM {t} "
+    f"WHERE dt IS NOT NULL GROUP BY dt" for t in WAREHOUSE_TABLES)

@@ -16,6 +16,7 @@ from quoteflow.operators import clean as cl
 from quoteflow.operators import forecast as fc
 from quoteflow.operators import market as mk
 from quoteflow.sources import feeds
+from quoteflow.session import new_work_dir
 from quoteflow.sources.tables import read_table
 
 
@@ -125,3 +126,17 @@ def json_quote_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prices of watch-list symbols decoded from captured JSON responses."""
     return feeds.decode_json_quotes(read_table(spark, data_dir, "json_quotes"),
                                     read_table(spark, data_dir, "watchlist"))
+
+
+def json_quote_ingest(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Decode captured JSON responses, quarantine refused rows, write the price table.
+
+    Returns the price table read back. Responses stored twice stay separate
+    rows, keyed by their capture id.
+    """
+    root = (root or new_work_dir(spark, "json_quotes")).rstrip("/")
+    quotes = read_table(spark, data_dir, "json_quotes")
+    watchlist = read_table(spark, data_dir, "watchlist")
+    feeds.json_quote_rejects(quotes, watchlist).write.mode("overwrite").parquet(f"{root}/quarantine")
+    feeds.decode_json_quotes(quotes, watchlist).write.mode("overwrite").parquet(f"{root}/prices")
+    return spark.read.parquet(f"{root}/prices")

@@ -105,3 +105,19 @@ def retrain_stream(spark: SparkSession, data_dir: str, root: str | None = None,
 
     tk.start_retraining(spark, layout, train, trigger)
     return spark.read.parquet(layout.path("training_status")).drop("round")
+
+
+def tick_publish(spark: SparkSession, data_dir: str, root: str | None = None,
+                 trigger: str | None = AVAILABLE_NOW) -> DataFrame:
+    """Ingest the topic, then publish the typed ticks as JSON messages keyed by suffixed code.
+
+    Publishes to a Parquet message folder below ``root``; pass a Kafka sink to
+    ``streaming.ticks.start_tick_publish`` to publish to a broker instead.
+    """
+    layout = _ingested(spark, data_dir, root, "tick_publish", trigger)
+    out = layout.path("published")
+    ticks = tk.stream_ticks(spark, layout).select(*feeds.TICK_COLUMNS)
+    tk.start_tick_publish(spark, ticks, layout.checkpoint("tick_publish"), "parquet",
+                          {"path": out}, trigger)
+    return (spark.read.schema("key string, value string").parquet(out)
+            .select(F.col("key").alias("msg_key"), F.col("value").alias("msg_value")))

@@ -148,10 +148,11 @@ def upsert(spark: SparkSession, path: str, table: ServingTable, updates: DataFra
         stored = stored.join(touched, table.partition, "left_semi")
     merged = merge_updates(stored, updates, list(table.keys), written, table.columns)
     merged = merged.checkpoint(eager=True)
-    writer = merged.write.mode("overwrite")
     if table.partition:
-        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(table.partition)
-    writer.parquet(path)
+        (merged.hint("rebalance", table.partition).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(table.partition).parquet(path))
+    else:
+        merged.hint("rebalance").write.mode("overwrite").parquet(path)
 
 
 def create_empty(spark: SparkSession, path: str, schema: T.StructType,
@@ -180,5 +181,5 @@ def replace_groups(spark: SparkSession, path: str, schema: T.StructType, rows: D
     kept = (stored.join(touched_parts, partition, "left_semi")
             .join(groups.select(*group_cols).distinct(), group_cols, "left_anti"))
     merged = kept.unionByName(rows.select(*cols)).checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition).parquet(path))
+    (merged.hint("rebalance", partition).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(path))

@@ -14,7 +14,7 @@ def _ddl_columns(name: str) -> str:
 
 def store_partitioned(df: DataFrame, path: str) -> None:
     """Store a warehouse table partitioned by ``dt``, unless it is stored there already."""
-    df.write.mode("ignore").partitionBy("dt").parquet(path)
+    df.hint("rebalance", "dt").write.mode("ignore").partitionBy("dt").parquet(path)
 
 
 def declare_table(spark: SparkSession, database: str, name: str, path: str) -> None:

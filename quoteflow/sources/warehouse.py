@@ -25,6 +25,19 @@ def declare_table(spark: SparkSession, database: str, name: str, path: str) -> N
     spark.catalog.recoverPartitions(f"`{database}`.`{name}`")
 
 
+def read_warehouse(spark: SparkSession, root: str, name: str, dates: list[str] | None = None) -> DataFrame:
+    """All ``dt`` partitions of one stored warehouse table, with ``dt`` kept as a column.
+
+    Reading the table folder (not a glob below it) keeps the partition
+    column; a ``dates`` list becomes a partition filter, so only those
+    folders are listed and read.
+    """
+    df = spark.read.schema(INPUT_TABLES[name]).parquet(f"{root.rstrip('/')}/{name}")
+    if dates is not None:
+        df = df.filter(F.col("dt").isin(dates))
+    return df.select(*INPUT_TABLES[name].names)
+
+
 def register_warehouse(spark: SparkSession, tables: dict[str, DataFrame], root: str,
                        database: str = "quote_warehouse") -> DataFrame:
     """Store and declare the five warehouse tables; count rows per table and ``dt``.

@@ -97,3 +97,20 @@ def test_table_profile_counts_repeats(spark):
     df = spark.createDataFrame([(1, "a"), (1, "a")], "x int, y string")
     row = files.table_profile({"t": df}).collect()[0]
     assert (row.table_name, row.row_count, row.column_names) == ("t", 2, ["x", "y"])
+
+
+def test_registered_warehouse_reads_back_the_input(spark, data_root, scratch):
+    from quoteflow.schemas import WAREHOUSE_TABLES
+    from quoteflow.sources import warehouse as store
+    from quoteflow.sources.tables import read_table
+    data = f"{data_root}/sf0.001"
+    tables = {n: read_table(spark, data, n) for n in WAREHOUSE_TABLES}
+    counts = store.register_warehouse(spark, tables, scratch, "wh_readback")
+    assert counts.groupBy().sum("row_count").collect()[0][0] == sum(t.count() for t in tables.values())
+    again = store.register_warehouse(spark, tables, scratch, "wh_readback")
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, counts.collect()))
+    for name, df in tables.items():
+        back = store.read_warehouse(spark, scratch, name)
+        assert back.exceptAll(df).count() == 0 and df.exceptAll(back).count() == 0
+        dts = [r.dt for r in df.select("dt").distinct().limit(1).collect()]
+        assert store.read_warehouse(spark, scratch, name, dts).count() == df.filter(df.dt.isin(dts)).count()

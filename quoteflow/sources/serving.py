@@ -133,14 +133,15 @@ def merge_updates(stored: DataFrame, updates: DataFrame, keys: list[str], writte
 
 
 def upsert(spark: SparkSession, path: str, table: ServingTable, updates: DataFrame,
-           written: list[str] | None = None) -> None:
+           written: list[str] | None = None, skip_empty: bool = True) -> None:
     """Merge ``updates`` (table columns plus version columns) into the table at ``path``.
 
     Only partitions the updates touch are read and rewritten. An empty batch
-    writes nothing.
+    writes nothing; a caller that knows its updates are not empty can pass
+    ``skip_empty=False`` to save the check.
     """
     written = written or [c for c in table.columns if c not in table.keys]
-    if updates.isEmpty():
+    if skip_empty and updates.isEmpty():
         return
     stored = read_stored(spark, path, table)
     if table.partition:
@@ -165,7 +166,8 @@ def create_empty(spark: SparkSession, path: str, schema: T.StructType,
 
 
 def replace_groups(spark: SparkSession, path: str, schema: T.StructType, rows: DataFrame,
-                   groups: DataFrame, group_cols: list[str], partition: str) -> None:
+                   groups: DataFrame, group_cols: list[str], partition: str,
+                   skip_empty: bool = True) -> None:
     """Replace every stored row of the given groups with ``rows``.
 
     ``groups`` lists the recomputed groups (for example the snapshots a
@@ -173,7 +175,7 @@ def replace_groups(spark: SparkSession, path: str, schema: T.StructType, rows: D
     only partitions holding touched groups are read and rewritten. Groups
     here only ever grow, so a touched partition always has rows to write.
     """
-    if groups.isEmpty():
+    if skip_empty and groups.isEmpty():
         return
     cols = [f.name for f in schema.fields]
     stored = spark.read.schema(schema).parquet(path).select(*cols)

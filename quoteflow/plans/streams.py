@@ -121,3 +121,15 @@ def tick_publish(spark: SparkSession, data_dir: str, root: str | None = None,
                           {"path": out}, trigger)
     return (spark.read.schema("key string, value string").parquet(out)
             .select(F.col("key").alias("msg_key"), F.col("value").alias("msg_value")))
+
+
+def forecast_auto(spark: SparkSession, data_dir: str, model_path: str | None = None, days: int = 5,
+                  seed: int = 0, noise: bool = True,
+                  cfg: lstm.LSTMConfig = lstm.LSTMConfig()) -> DataFrame:
+    """Every symbol's forecast: its recurrent model first, then the trend, then the compound forecast."""
+    from quoteflow.operators import forecast as fc
+    from quoteflow.plans.live import latest_snapshot
+    history = _history(spark, data_dir)
+    preferred = forecast_lstm(spark, data_dir, model_path, days, cfg)
+    return fc.forecast_all(history, latest_snapshot(spark, data_dir),
+                           read_table(spark, data_dir, "watchlist"), days, seed, noise, preferred)

@@ -128,3 +128,15 @@ def test_forecast_all_falls_back_per_symbol(spark):
     assert rows["600001"].stock_name == "丙" and rows["600001"].current_price == 3.0
     assert [p.date for p in rows["600001"].predictions] == [
         "2026-06-18", "2026-06-19", "2026-06-20", "2026-06-21", "2026-06-22"]
+
+
+def test_forecast_all_prefers_given_steps(spark):
+    h = _history(spark, [10.57, 10.37, 10.15])
+    snap = _snapshot(spark, 2.95, -1.01)
+    watch = spark.createDataFrame([], "code string, market string, name string, symbol string, secid string")
+    preferred = spark.createDataFrame(
+        [("000860", k, D0 + dt.timedelta(days=k), 11.0, 0.9, "lstm", 10.15) for k in (1, 2)],
+        "stock_code string, step int, predict_date date, predicted_price double, confidence double, "
+        "predictor_type string, current_price double")
+    row = fc.forecast_all(h, snap, watch, noise=False, preferred=preferred).collect()[0]
+    assert row.predictor_type == "lstm" and [p.predicted_price for p in row.predictions] == [11.0, 11.0]

@@ -20,7 +20,7 @@ def _split(spark, data_dir, name, schema, folder, parts):
 
 
 def _rows(df, cols=None):
-    return sorted(tuple(r) for r in (df.select(*cols) if cols else df).collect())
+    return sorted((tuple(r) for r in (df.select(*cols) if cols else df).collect()), key=repr)
 
 
 def test_tick_streams_equal_batch_across_restart(spark, data_root, scratch):
@@ -57,3 +57,16 @@ def test_live_feed_stream_equals_batch(spark, data_root, scratch):
         _rows(ps.statistics_table(decoded))
     snap_stats = lf.read_snapshot_statistics(spark, layout)
     assert _rows(snap_stats) == _rows(ps.snapshot_statistics(decoded).select(*snap_stats.columns))
+
+
+def test_published_ticks_decode_back(spark, data_root, scratch):
+    from pyspark.sql import functions as F
+    from quoteflow.plans import streams
+    out = streams.tick_publish(spark, f"{data_root}/sf0.001", root=os.path.join(scratch, "pub"))
+    topic = out.select(F.monotonically_increasing_id().alias("msg_id"), F.lit(0).alias("kafka_partition"),
+                       "msg_key", "msg_value", F.lit(None).cast("timestamp_ntz").alias("msg_ts"))
+    cols = ["stock_code", "market", "stock_name", "ts", "price", "change", "volume", "amount",
+            "market_cap"]
+    raw = spark.read.schema(TICK_STREAM).parquet(f"{data_root}/sf0.001/tick_stream.parquet")
+    published = feeds.ingest_ticks(raw).filter("market IS NOT NULL")
+    assert _rows(feeds.decode_ticks(topic), cols) == _rows(published, cols)

@@ -64,9 +64,21 @@ def _root(spark: SparkSession, root: str | None) -> str:
 
 
 def create_serving_tables(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Create the five keyed serving tables if absent and describe them."""
+    """Create the five keyed serving tables if absent, load them from the inputs, describe them.
+
+    Creating is idempotent: existing tables keep their rows. The description
+    lists each table's key, columns and partition column with its row count
+    after the load.
+    """
     root = root or new_work_dir(spark, "serving")
-    return st.create_serving_tables(spark, root)
+    described = st.create_serving_tables(spark, root)
+    build_serving_tables(spark, data_dir, root)
+    counts = None
+    for name in st.SERVING_TABLES:
+        c = (st.read_serving(spark, root, name).agg(F.count(F.lit(1)).alias("row_count"))
+             .select(F.lit(name).alias("table_name"), "row_count"))
+        counts = c if counts is None else counts.unionByName(c)
+    return described.join(counts, "table_name")
 
 
 def _upsert(spark, root, name, updates, written=None) -> DataFrame:

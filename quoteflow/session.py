@@ -7,6 +7,7 @@ job ever has to delete anything it did not create.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -40,12 +41,20 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names in ``spark.checkpoint.dir``."""
+    """The shared folder the cluster names in ``spark.checkpoint.dir``.
+
+    A cluster must name one every executor can reach. A single-machine
+    (``local``) session without one gets a fresh folder on its own disk,
+    which is the only disk its executors use.
+    """
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="quoteflow-"))
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 

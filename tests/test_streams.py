@@ -70,3 +70,26 @@ def test_published_ticks_decode_back(spark, data_root, scratch):
     raw = spark.read.schema(TICK_STREAM).parquet(f"{data_root}/sf0.001/tick_stream.parquet")
     published = feeds.ingest_ticks(raw).filter("market IS NOT NULL")
     assert _rows(feeds.decode_ticks(topic), cols) == _rows(published, cols)
+
+
+def test_latest_snapshot_from_stored_records(spark, data_root, scratch):
+    from pyspark.sql import functions as F
+    from quoteflow.operators import clean as cl
+    feed = spark.read.schema(QUOTE_FEED).parquet(f"{data_root}/sf0.001/quote_feed.parquet")
+    rounds = [r.snapshot_ts for r in feed.select("snapshot_ts").distinct().orderBy("snapshot_ts").collect()]
+    layout = lf.LiveFeedLayout(os.path.join(scratch, "live"))
+    layout.create(spark)
+    # Feed the polls newest first: later batches carry older snapshots.
+    for i, ts in enumerate(reversed(rounds[-3:])):
+        lf.process_live_batch(spark, layout, feed.filter(F.col("snapshot_ts") == ts), i)
+    want = mk.latest_snapshot(cl.snapshot_quotes(feeds.decode_delimited_quotes(
+        feed.filter(F.col("snapshot_ts").isin(rounds[-3:])))))
+    assert _rows(lf.read_latest_snapshot(spark, layout)) == _rows(want)
+
+
+def test_work_root_uses_the_configured_folder(spark):
+    from quoteflow.session import new_work_dir, work_root
+    root = work_root(spark)
+    assert root == spark.sparkContext.getCheckpointDir().rstrip("/")
+    a, b = new_work_dir(spark, "job"), new_work_dir(spark, "job")
+    assert a != b and a.startswith(root)

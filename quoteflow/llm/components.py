@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quoteflow.session import work_root
@@ -41,15 +45,45 @@ def connected_components(links: DataFrame, left: str = "a", right: str = "b") ->
             .unionAll(edges.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()))
 
 
-def meeting_cells(size: Column, member: Column, limit: int) -> Column:
-    """Cells in which the members of a group meet, so that no task holds a whole large group.
+def deal_groups(members: DataFrame, group: str, member: str, limit: int, tasks: int) -> DataFrame:
+    """Deal the members of groups to comparing tasks, so that no task holds a whole large group.
 
-    A group of up to ``limit`` members has the one cell (0, 0). A larger one is
-    dealt into blocks of about ``limit``, and each member goes to the cells of
-    its block with every block. Compare members of the same block in cell
-    (i, i) and of different blocks in cell (i, j): every pair meets once.
+    Adds ``task, i, j, block, large``; group by ``task, i, j, large`` to compare.
+    Small groups share one of ``tasks`` tasks. A group of over ``limit``
+    members is dealt into blocks of about ``limit``, and each member goes to
+    the cells of its block with every block. Compare members of the same block
+    in cell (i, i) and of different blocks in cell (i, j): every pair meets
+    once. Groups of one are left out, as they hold no pair.
     """
-    blocks = F.ceil(size / F.lit(limit)).cast("int")
+    sizes = members.groupBy(group).agg(F.count("*").alias("_size")).filter("_size > 1")
+    blocks = F.ceil(F.col("_size") / F.lit(limit)).cast("int")
     own = F.pmod(F.xxhash64(member), blocks).cast("int")
-    return F.transform(F.sequence(F.lit(0), blocks - 1), lambda other: F.struct(
+    cells = F.transform(F.sequence(F.lit(0), blocks - 1), lambda other: F.struct(
         F.least(own, other).alias("i"), F.greatest(own, other).alias("j"), own.alias("block")))
+    large = F.col("_size") > limit
+    task = F.when(large, F.col(group)).otherwise(F.pmod(F.xxhash64(group), F.lit(tasks)))
+    return (members.join(sizes, group)
+            .select(*members.columns, task.alias("task"), large.alias("large"), F.explode(cells).alias("_cell"))
+            .select(*members.columns, "task", "large", "_cell.*"))
+
+
+def linked_to(similar: np.ndarray) -> np.ndarray:
+    """For each row of a symmetric link matrix, the smallest row reachable by links, itself included."""
+    label = np.arange(len(similar))
+    while True:
+        reached = np.minimum(label, np.where(similar, label[None, :], len(similar)).min(axis=1, initial=len(similar)))
+        reached = reached[reached]
+        if (reached == label).all():
+            return label
+        label = reached
+
+
+def matrices(table: pa.Table, group: str) -> Iterator[tuple[slice, np.ndarray | None]]:
+    """Rows of each group of a task dealt by ``deal_groups``, ordered by ``group``, and which pairs count there (None: all)."""
+    of = table.column(group).to_numpy()
+    cross = table.num_rows > 0 and table.column("i")[0].as_py() != table.column("j")[0].as_py()
+    block = table.column("block").to_numpy()
+    cuts = np.flatnonzero(np.r_[True, of[1:] != of[:-1], True])
+    for s, e in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
+        if e - s > 1:
+            yield slice(s, e), block[s:e, None] != block[None, s:e] if cross else None

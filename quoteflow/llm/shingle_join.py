@@ -21,8 +21,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quoteflow.llm.components import connected_components, meeting_cells
-from quoteflow.llm.words import Words, mix, parts, spans_hash, split_words
+from quoteflow.llm.components import connected_components, deal_groups, linked_to, matrices
+from quoteflow.llm.words import Words, mix, parts, span_hasher, split_words
+from quoteflow.session import work_root
 
 #: Bytes of text read at a time; most documents compared in one block; bytes of text in one comparing task.
 READ_AT_ONCE, BLOCK, COMPARED_AT_ONCE = 4 << 20, 1000, 8 << 20
@@ -37,7 +38,7 @@ def shingle_sets(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     count = np.where(n >= size, n - size + 1, np.minimum(n, 1))
     owner = np.repeat(np.arange(len(n)), count)
     start = np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count) + words.first[:-1][owner]
-    hashes = spans_hash(words.hashes, start, np.minimum(start + size, words.first[1:][owner]))
+    hashes = span_hasher(words.hashes)(start, np.minimum(start + size, words.first[1:][owner]))
     order = np.lexsort((hashes, owner))
     hashes, owner = hashes[order], owner[order]
     if len(owner):
@@ -140,47 +141,20 @@ def _overlaps(hashes: np.ndarray, owner: np.ndarray, n: int) -> np.ndarray:
     return both
 
 
-def _forest(a: np.ndarray, b: np.ndarray) -> list[tuple[int, int]]:
-    """Links that connect the same nodes as all of (a, b), without any that close a circle."""
-    parent: dict[int, int] = {}
-
-    def root(x: int) -> int:
-        while parent.setdefault(x, x) != x:
-            parent[x] = x = parent[parent[x]]
-        return x
-
-    kept = []
-    for x, y in zip(a.tolist(), b.tolist()):
-        p, q = root(x), root(y)
-        if p != q:
-            parent[max(p, q)] = min(p, q)
-            kept.append((x, y))
-    return kept
-
-
 def _verify(size: int, percent: int) -> Callable[[pa.Table], pa.Table]:
     def run(table: pa.Table) -> pa.Table:
-        table = table.sort_by([("component", "ascending"), ("id", "ascending")])
-        group = table.column("component").to_numpy()
-        ids, block = table.column("id").to_numpy(), table.column("block").to_numpy()
-        cross = table.column("i")[0].as_py() != table.column("j")[0].as_py()
-        text = table.column("text").combine_chunks()
-        text = text.chunk(0) if isinstance(text, pa.ChunkedArray) else text
-        cuts = np.flatnonzero(np.r_[True, group[1:] != group[:-1], True])
-        links: list[tuple[int, int]] = []
-        for s, e in zip(cuts[:-1], cuts[1:]):
-            if e - s < 2:
-                continue
-            hashes, owner = shingle_sets(split_words(text.slice(s, e - s), lower=True), size)
-            sizes = np.bincount(owner, minlength=e - s)
-            both = _overlaps(hashes, owner, e - s)
+        table = table.sort_by([("component", "ascending"), ("id", "ascending")]).combine_chunks()
+        ids, text = table.column("id").to_numpy(), table.column("text").chunk(0)
+        links = []
+        for rows, counted in matrices(table, "component"):
+            n = rows.stop - rows.start
+            hashes, owner = shingle_sets(split_words(text.slice(rows.start, n), lower=True), size)
+            sizes, both = np.bincount(owner, minlength=n), _overlaps(hashes, owner, n)
             similar = 100 * both >= percent * (sizes[:, None] + sizes[None, :] - both)
-            if cross:
-                similar &= block[s:e, None] != block[None, s:e]
-            a, b = np.nonzero(np.triu(similar, 1))
-            links += _forest(ids[s:e][a], ids[s:e][b])
-        a, b = zip(*links) if links else ((), ())
-        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+            first = linked_to(similar if counted is None else similar & counted)
+            links.append(np.stack([ids[rows], ids[rows][first]])[:, first != np.arange(n)])
+        a, b = np.concatenate(links, axis=1) if links else np.zeros((2, 0), np.int64)
+        return pa.table({"a": a, "b": b})
     return run
 
 
@@ -200,25 +174,18 @@ def similar_groups(documents: DataFrame, shingle: int = 5, percent: int = 80, id
     texts = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     known = texts.filter("id is not null and text is not null")
     spark = documents.sparkSession
-    sets = texts.mapInArrow(_measure(shingle), "id long, n_shingles long, key_a long, key_b long")
+    work_root(spark)
+    sets = texts.mapInArrow(_measure(shingle), "id long, n_shingles long, key_a long, key_b long").checkpoint()
     classes = (sets.filter("n_shingles > 0 and id is not null").groupBy("key_a", "key_b")
                .agg(F.min("id").alias("first_id")))
     signs = known.mapInArrow(_sign(shingle, percent), "sign long, id long")
     met = (signs.withColumn("least", F.min("id").over(Window.partitionBy("sign")))
            .filter("id != least").select(F.col("id").alias("a"), F.col("least").alias("b")))
-    candidates = (connected_components(met)
-                  .join(classes.select(F.col("first_id").alias("node")).distinct(), "node")
-                  .checkpoint())
-    groups = candidates.groupBy("component").agg(F.count("*").alias("size")).filter("size > 1")
-    volume = known.join(candidates, F.col("id") == F.col("node"), "left_semi").agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    candidates = (connected_components(met).withColumnRenamed("node", "id")
+                  .join(classes.select(F.col("first_id").alias("id")).distinct(), "id").checkpoint())
+    volume = known.join(candidates, "id", "left_semi").agg(F.sum(F.octet_length("text"))).first()[0] or 0
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), volume // COMPARED_AT_ONCE)
-    cells = (candidates.join(groups, "component")
-             .select("component", F.col("node").alias("id"), "size", F.explode(meeting_cells(F.col("size"), F.col("node"), BLOCK)).alias("cell"))
-             .select("component", "id", "cell.*",
-                     F.when(F.col("size") <= BLOCK, F.pmod(F.xxhash64("component"), F.lit(tasks))).otherwise(F.col("component")).alias("task"),
-                     (F.col("size") > BLOCK).alias("large")))
-    links = (known.dropDuplicates(["id"]).join(cells, "id")
-             .select("component", "id", "i", "j", "block", "text", "task", "large")
+    links = (known.dropDuplicates(["id"]).join(deal_groups(candidates, "component", "id", BLOCK, tasks), "id")
              .groupBy("large", "task", "i", "j").applyInArrow(_verify(shingle, percent), "a long, b long"))
     linked = connected_components(links).select(F.col("node").alias("first_id"), "component")
     return (sets.join(classes, ["key_a", "key_b"], "left").join(linked, "first_id", "left")

@@ -9,7 +9,7 @@ every process. Two different words share a hash with a chance of about one in
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -47,11 +47,12 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h
 
 
-def spans_hash(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Hash of ``codes[start:end]`` for every pair, independent of where the span lies."""
+def span_hasher(codes: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """Function that hashes ``codes[start:end]`` for every pair, independent of where the span lies."""
     total = np.zeros(len(codes) + 1, np.uint64)
     np.cumsum(codes * powers(_BASE, len(codes)), out=total[1:])
-    return mix((total[ends] - total[starts]) * powers(_INVERSE, len(codes) + 1)[starts])
+    back = powers(_INVERSE, len(codes) + 1)
+    return lambda starts, ends: mix((total[ends] - total[starts]) * back[starts])
 
 
 @dataclass
@@ -63,6 +64,7 @@ class Words:
     ends: np.ndarray
     first: np.ndarray
     hashes: np.ndarray
+    hasher: Callable[[np.ndarray, np.ndarray], np.ndarray]
 
     def owner(self) -> np.ndarray:
         """Index of the text that each word belongs to."""
@@ -93,14 +95,15 @@ def split_words(texts: pa.Array, lower: bool = False, separator: np.ndarray = _I
     opens[cuts] = inside[cuts]
     closes[cuts - 1] = inside[cuts - 1]
     starts, ends = np.flatnonzero(opens), np.flatnonzero(closes) + 1
-    return Words(data, starts, ends, np.searchsorted(starts, at), spans_hash(_CODES[data], starts, ends))
+    hasher = span_hasher(_CODES[data])
+    return Words(data, starts, ends, np.searchsorted(starts, at), hasher(starts, ends), hasher)
 
 
 def windows(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     """First word and hash of every run of ``size`` consecutive words of one text."""
     last = np.repeat(words.first[1:], np.diff(words.first))
     start = np.flatnonzero(np.arange(len(words.hashes)) + size <= last)
-    return start, spans_hash(words.hashes, start, start + size)
+    return start, span_hasher(words.hashes)(start, start + size)
 
 
 def parts(batch: pa.RecordBatch, column: str, limit: int) -> Iterator[pa.RecordBatch]:

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quoteflow.llm.byte_pairs import BytePairs, frequent_pieces, read_ranks
 from quoteflow.llm.mixing import mix_sources, tempered_weights
 from quoteflow.llm.quality_rules import fit_quality, score_quality
 from quoteflow.llm.repeated_passages import remove_repeated_passages
@@ -83,3 +86,17 @@ def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     count = lambda kind: F.size(F.filter("base", lambda x: x["rank"] == KINDS.index(kind))).cast("long").alias(f"n_{kind}")
     return found.select("doc_id", count("assign"), count("access"), count("hex"),
                         F.sha2(spans_text(F.col("base")), 256).alias("base_sha256"), spans_text(F.col("spans")).alias("spans"))
+
+
+def token_ids(spark: SparkSession, data_dir: str, ranks: str | None = None) -> DataFrame:
+    """Digests of each document's token ids and of the text decoded from them.
+
+    ``ranks`` names a ``.tiktoken`` file; by default the multilingual one in the folder ``TOKENIZER_DIR``.
+    """
+    documents = _table(spark, data_dir, "documents")
+    encoder = BytePairs(read_ranks(ranks or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")))
+    encoder = frequent_pieces(documents, encoder)
+    ids = F.col("ids")
+    return documents.select("doc_id", encoder.encode(F.col("text")).alias("ids")).select(
+        "doc_id", F.size(ids).cast("long").alias("n_tokens"), F.sha2(encoder.packed(ids), 256).alias("ids_sha256"),
+        F.sha2(encoder.decode(ids), 256).alias("decoded_sha256"))

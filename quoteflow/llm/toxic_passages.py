@@ -19,6 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from quoteflow.llm.labels import labelled_sample
 from quoteflow.llm.words import Words, parts, split_words
@@ -202,5 +203,5 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, id_col: str = "do
     give repeated rows; other columns are ignored.
     """
     texts = documents.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
-    kind = texts.schema["id"].dataType.simpleString()
-    return texts.mapInArrow(_examine(model, "id"), f"id {kind}, {_EXAMINED}").withColumnRenamed("id", id_col)
+    examined = StructType([StructField("id", texts.schema["id"].dataType), *StructType.fromDDL(_EXAMINED)])
+    return texts.mapInArrow(_examine(model, "id"), examined).withColumnRenamed("id", id_col)

@@ -13,7 +13,6 @@ from __future__ import annotations
 import base64
 import json
 import zlib
-from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,38 +29,45 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 class LiteralMap:
-    """A map in an expression. Spark scans the keys of a literal map, so these are dealt into small ones by their CRC."""
+    """A map in an expression. Spark scans the keys of a literal map, so these are dealt into small ones by their CRC.
 
-    def __init__(self, entries: dict[str, object], kind: str):
-        self.buckets = max(1, len(entries) // 3)
-        dealt: list[dict[str, object]] = [{} for _ in range(self.buckets)]
+    ``dealt`` is the JSON text of each small map, at the place that the CRC of its keys gives.
+    """
+
+    def __init__(self, dealt: list[str], kind: str):
+        self.buckets = len(dealt)
+        self.maps = F.from_json(F.lit(f"[{','.join(dealt)}]"), f"array<map<string,{kind}>>")
+
+    @classmethod
+    def of(cls, entries: dict[str, int]) -> LiteralMap:
+        dealt: list[dict[str, int]] = [{} for _ in range(max(1, len(entries) // 3))]
         for key, value in entries.items():
-            dealt[zlib.crc32(key.encode()) % self.buckets][key] = value
-        self.maps = F.from_json(F.lit(json.dumps(dealt, ensure_ascii=False, separators=(",", ":"))), f"array<map<string,{kind}>>")
+            dealt[zlib.crc32(key.encode()) % len(dealt)][key] = value
+        return cls([json.dumps(x, ensure_ascii=False) for x in dealt], "int")
 
     def find(self, key: Column) -> Column:
-        return F.element_at(F.get(self.maps, (F.crc32(key) % self.buckets).cast("int")), key)
+        return F.element_at(F.get(self.maps, place(key, self.buckets)), key)
 
 
-@dataclass
-class BytePairs:
-    """An encoder for one set of ranks; ``known`` maps further pieces to their ids."""
+def place(key: Column, buckets: int) -> Column:
+    return (F.crc32(key) % buckets).cast("int")
+
 
-    ranks: dict[bytes, int]
-    known: dict[str, list[int]] = field(default_factory=dict)
+class BytePairs:
+    """An encoder for one set of ranks; ``known`` maps further whole pieces to their ids."""
 
-    def __post_init__(self) -> None:
-        self._merges = LiteralMap({token.hex().upper(): rank for token, rank in self.ranks.items()}, "int")
+    def __init__(self, ranks: dict[bytes, int]):
+        self.known: LiteralMap | None = None
+        self._merges = LiteralMap.of({token.hex().upper(): rank for token, rank in ranks.items()})
         whole = {}
-        for token, rank in self.ranks.items():
+        for token, rank in ranks.items():
             try:
-                whole[token.decode()] = [rank]
+                whole[token.decode()] = rank
             except UnicodeDecodeError:
                 pass  # half a character is never a whole piece
-        self._pieces = LiteralMap(whole | self.known, "array<int>")
-        size = max(self.ranks.values()) + 1
-        tokens, codes = [""] * size, [""] * size
-        for token, rank in self.ranks.items():
+        self._whole = LiteralMap.of(whole)
+        tokens, codes = [""] * (max(ranks.values()) + 1), [""] * (max(ranks.values()) + 1)
+        for token, rank in ranks.items():
             tokens[rank], codes[rank] = token.hex(), rank.to_bytes(4, "little").hex()
         self._tokens, self._codes = (F.from_json(F.lit(json.dumps(x)), "array<string>") for x in (tokens, codes))
 
@@ -86,7 +92,9 @@ class BytePairs:
     def encode(self, text: Column) -> Column:
         """Ids of a text as an array; none for a null or empty one."""
         pieces = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(PATTERN), F.lit(0))
-        return F.flatten(F.transform(pieces, lambda p: F.coalesce(self._pieces.find(p), self.fold(p))))
+        known = (lambda p: [self.known.find(p)]) if self.known else (lambda p: [])
+        return F.flatten(F.transform(pieces, lambda p: F.coalesce(
+            F.transform(F.array(self._whole.find(p)), lambda rank: F.when(rank.isNotNull(), F.array(rank)))[0], *known(p), self.fold(p))))
 
     def packed(self, ids: Column) -> Column:
         """Ids as little-endian unsigned 32-bit integers in a row."""
@@ -97,16 +105,23 @@ class BytePairs:
         return F.unhex(F.array_join(F.transform(ids, lambda i: F.get(self._tokens, i)), ""))
 
 
-def frequent_pieces(texts: DataFrame, encoder: BytePairs, pieces: int = 150_000, limit: int = 10_000, id_col: str = "doc_id",
-                    text_col: str = "text") -> BytePairs:
-    """An encoder that also knows the most frequent pieces of at most ``limit`` texts.
+def learn_frequent_pieces(encoder: BytePairs, texts: DataFrame, pieces: int = 150_000, limit: int = 10_000, id_col: str = "doc_id",
+                          text_col: str = "text") -> BytePairs:
+    """Let an encoder know the most frequent pieces of at most ``limit`` texts.
 
     This only saves work: the ids are the same with or without. ``pieces``
     bounds what is sent to the driver and with each task.
     """
+    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = pieces // 3 + 1
     chosen = texts.select(F.col(id_col).alias("_id")).filter("_id is not null").distinct().orderBy(F.xxhash64("_id")).limit(limit)
     seen = (texts.join(F.broadcast(chosen), F.col(id_col) == F.col("_id"))
             .select(F.explode(F.regexp_extract_all(text_col, F.lit(PATTERN), F.lit(0))).alias("piece"))
             .groupBy("piece").count().filter("count > 1 and length(piece) < 100").orderBy(F.desc("count"), "piece").limit(pieces))
-    found = seen.repartition("piece").select("piece", encoder.encode(F.col("piece")).alias("ids")).collect()
-    return BytePairs(encoder.ranks, {piece: ids for piece, ids in found if len(ids) > 1})
+    found = (seen.repartition(partitions, "piece").select("piece", encoder.encode(F.col("piece")).alias("ids")).filter("size(ids) > 1")
+             .groupBy(place(F.col("piece"), buckets).alias("place")).agg(F.to_json(F.map_from_entries(F.collect_list(F.struct("piece", "ids")))).alias("map")))
+    dealt = ["{}"] * buckets
+    for at, text in found.collect():
+        dealt[at] = text
+    encoder.known = LiteralMap(dealt, "array<int>")
+    return encoder

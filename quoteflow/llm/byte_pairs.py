@@ -105,7 +105,7 @@ class BytePairs:
         return F.unhex(F.array_join(F.transform(ids, lambda i: F.get(self._tokens, i)), ""))
 
 
-def learn_frequent_pieces(encoder: BytePairs, texts: DataFrame, pieces: int = 150_000, limit: int = 10_000, id_col: str = "doc_id",
+def learn_frequent_pieces(encoder: BytePairs, texts: DataFrame, pieces: int = 50_000, limit: int = 10_000, id_col: str = "doc_id",
                           text_col: str = "text") -> BytePairs:
     """Let an encoder know the most frequent pieces of at most ``limit`` texts.
 

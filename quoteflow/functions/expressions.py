@@ -23,7 +23,9 @@ def r2(col: Column | str) -> Column:
     engine rounds a binary double that sits on a tie.
     """
     c = F.col(col) if isinstance(col, str) else col
-    return F.floor(c * 100.0 + 0.5) / 100.0
+    c = c.cast("double")
+    # From 2^52 on a double has no fraction, and 100 times it may not fit an integer.
+    return F.when(F.abs(c) < 4503599627370496.0, F.floor(c * 100.0 + 0.5) / 100.0).otherwise(c)
 
 
 def fit_decimal(col: Column | str, precision: int, scale: int) -> Column:
@@ -91,7 +93,9 @@ def exact_sum(col: Column | str) -> Column:
     rounded mean across a tie; a decimal sum cannot.
     """
     c = F.col(col) if isinstance(col, str) else col
-    return F.sum(c.cast("decimal(38,10)")).cast("double")
+    exact = F.try_sum(c.try_cast("decimal(38,10)")).cast("double")
+    # A value that no decimal holds leaves the sum to doubles instead of ending the query.
+    return F.when(F.max(F.abs(c.cast("double"))) < 1e27, exact).otherwise(F.sum(c.cast("double")))
 
 
 def exact_mean(col: Column | str) -> Column:

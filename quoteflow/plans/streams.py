@@ -18,6 +18,7 @@ from quoteflow.plans.live import latest_snapshot
 from quoteflow.session import new_work_dir
 from quoteflow.sources import feeds
 from quoteflow.sources import serving as st
+from quoteflow.sources import versioned
 from quoteflow.sources.tables import read_table, stream_table
 from quoteflow.streaming import live_feed as lf
 from quoteflow.streaming import ticks as tk
@@ -75,7 +76,7 @@ def train_lstm(spark: SparkSession, data_dir: str, model_path: str | None = None
     """Fit every symbol's model from its 200-point history, write the model table, return statuses."""
     model_path = model_path or new_work_dir(spark, "lstm_models")
     history = _history(spark, data_dir)
-    lstm.train_models(history, cfg).write.mode("overwrite").parquet(model_path)
+    versioned.replace_table(lstm.train_models(history, cfg), model_path)
     return lstm.training_status(history, cfg)
 
 
@@ -85,8 +86,8 @@ def forecast_lstm(spark: SparkSession, data_dir: str, model_path: str | None = N
     history = _history(spark, data_dir)
     if model_path is None:
         model_path = new_work_dir(spark, "lstm_models")
-        lstm.train_models(history, cfg).write.mode("overwrite").parquet(model_path)
-    models = spark.read.schema(lstm.MODEL_SCHEMA).parquet(model_path)
+        versioned.replace_table(lstm.train_models(history, cfg), model_path)
+    models = versioned.read_table(spark, model_path, lstm.MODEL_SCHEMA)
     return lstm.forecast_lstm(models, history, days, cfg)
 
 
@@ -101,12 +102,13 @@ def retrain_stream(spark: SparkSession, data_dir: str, root: str | None = None,
     layout = _ingested(spark, data_dir, root, "retrain", trigger)
 
     def train(history: DataFrame, batch_id: int) -> None:
-        lstm.train_models(history, cfg).write.mode("overwrite").parquet(layout.path("models"))
-        (lstm.training_status(history, cfg).withColumn("round", F.lit(batch_id))
-         .write.mode("overwrite").parquet(layout.path("training_status")))
+        versioned.replace_table(lstm.train_models(history, cfg), layout.path("models"))
+        status = lstm.training_status(history, cfg).withColumn("round", F.lit(batch_id))
+        versioned.replace_table(status, layout.path("training_status"))
 
     tk.start_retraining(spark, layout, train, trigger)
-    return spark.read.parquet(layout.path("training_status")).drop("round")
+    status = "stock_code string, success boolean, message string, data_points int, round int"
+    return versioned.read_table(spark, layout.path("training_status"), status).drop("round")
 
 
 def tick_publish(spark: SparkSession, data_dir: str, root: str | None = None,

@@ -117,12 +117,21 @@ def delimited_reject_counts(quote_feed: DataFrame) -> DataFrame:
 
 
 # --------------------------------------------------------- JSON quote service
+def _is_json(text: Column) -> Column:
+    """Whether a text is one JSON value and nothing else.
+
+    ``from_json`` ignores what follows the value;
+    counting the elements of an array around the text does not.
+    """
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, F.lit(False))
+
+
 _JSON_RAW = "data string, _corrupt_record string"
 _JSON_TYPED = "data struct<f43: double>"
 
 
 def _json_quote_parts(json_quotes: DataFrame, watchlist: DataFrame) -> DataFrame:
-    opts = {"columnNameOfCorruptRecord": "_corrupt_record"}
+    opts = {"columnNameOfCorruptRecord": "_corrupt_record", "allowSingleQuotes": "false"}
     raw = F.from_json("body", _JSON_RAW, opts)
     typed = F.from_json("body", _JSON_TYPED)
     listed = F.broadcast(watchlist.select(F.col("secid").alias("_secid"),
@@ -130,9 +139,9 @@ def _json_quote_parts(json_quotes: DataFrame, watchlist: DataFrame) -> DataFrame
                                           F.col("name").alias("stock_name")))
     parts = fenced(json_quotes.select(
         "capture_id", "captured_at", "secid",
-        raw.alias("_raw"), typed["data"]["f43"].alias("_f43")))
+        raw.alias("_raw"), _finite(typed["data"]["f43"]).alias("_f43"), _is_json(F.col("body")).alias("_is_json")))
     data_is_object = F.json_object_keys(F.col("_raw")["data"]).isNotNull()
-    is_object = F.col("_raw").isNotNull() & F.col("_raw")["_corrupt_record"].isNull()
+    is_object = F.col("_is_json") & F.col("_raw")["_corrupt_record"].isNull()
     f43 = F.col("_f43")
     reason = (F.when(F.col("_raw").isNull(), "empty_body")
               .when(~is_object, "malformed_json")
@@ -188,16 +197,18 @@ def _measure(name: str) -> Column:
 
 
 def _tick_parts(tick_stream: DataFrame) -> DataFrame:
-    opts = {"columnNameOfCorruptRecord": "_corrupt_record"}
+    opts = {"columnNameOfCorruptRecord": "_corrupt_record", "allowSingleQuotes": "false"}
     parts = fenced(tick_stream.select(
         "msg_id", "msg_key", "msg_value", "msg_ts", "kafka_partition",
         F.from_json("msg_value", _TICK_RAW, opts).alias("_raw"),
-        F.from_json("msg_value", _TICK_TYPED).alias("_typed")))
+        F.from_json("msg_value", _TICK_TYPED).alias("_typed"),
+        # Producers write a missing measure as a bare NaN, which strict JSON does not know.
+        _is_json(F.regexp_replace("msg_value", r":\s*NaN\s*(?=[,}])", ":null")).alias("_is_json")))
     code = F.upper(F.trim(F.col("_raw")["stock_code"]))
     ts_text = F.col("_raw")["timestamp"]
     ts = F.when(ts_text.rlike(TIME_PATTERN),
                 F.translate(ts_text, "/T", "- ").try_cast("timestamp_ntz"))
-    is_object = F.col("_raw").isNotNull() & F.col("_raw")["_corrupt_record"].isNull()
+    is_object = F.col("_is_json") & F.col("_raw").isNotNull() & F.col("_raw")["_corrupt_record"].isNull()
     code_ok = F.coalesce(code.rlike(CODE_PATTERN), F.lit(False))
     reason = (F.when(~F.coalesce(is_object, F.lit(False)), "not_a_json_object")
               .when(~code_ok, "invalid_code")

@@ -8,20 +8,22 @@ upserts are idempotent, and batches applied in any order give the same
 table; late or replayed data can never replace newer data.
 
 Parquet has no MERGE statement and a job must not overwrite what it is
-reading, so the merged partitions are first checkpointed to the shared
-checkpoint folder, which cuts the read from the plan, and then replace
-exactly the partitions they cover.
+reading. A partitioned table therefore first checkpoints the merged partitions
+to the shared checkpoint folder, which cuts the read from the plan, and then
+replaces exactly the partitions they cover. Any other table is replaced as a
+whole in one atomic step (see ``versioned``).
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quoteflow import schemas
+from quoteflow.sources import versioned
 
 VERSION_COLUMNS = ["version_ts", "version_seq", "version_sub"]
 _VERSION_FIELDS = [T.StructField("version_ts", schemas.TS), T.StructField("version_seq", schemas.L),
@@ -63,11 +65,7 @@ def table_path(root: str, name: str) -> str:
 
 def create_table(spark: SparkSession, path: str, table: ServingTable) -> None:
     """Create an empty keyed table at ``path`` unless one exists there already."""
-    empty = spark.createDataFrame([], table.stored_schema)
-    writer = empty.write.mode("ignore")
-    if table.partition:
-        writer = writer.partitionBy(table.partition)
-    writer.parquet(path)
+    create_empty(spark, path, table.stored_schema, [table.partition] if table.partition else None)
 
 
 def create_serving_tables(spark: SparkSession, root: str) -> DataFrame:
@@ -83,7 +81,10 @@ def create_serving_tables(spark: SparkSession, root: str) -> DataFrame:
 
 def read_stored(spark: SparkSession, path: str, table: ServingTable) -> DataFrame:
     """The stored rows with their version columns."""
-    stored = spark.read.schema(table.stored_schema).parquet(path)
+    if table.partition:
+        stored = spark.read.schema(table.stored_schema).parquet(path)
+    else:
+        stored = versioned.read_table(spark, path, table.stored_schema)
     return stored.select(*[f.name for f in table.stored_schema.fields])
 
 
@@ -145,24 +146,33 @@ def upsert(spark: SparkSession, path: str, table: ServingTable, updates: DataFra
         return
     stored = read_stored(spark, path, table)
     if table.partition:
-        touched = updates.select(table.partition).distinct()
-        stored = stored.join(touched, table.partition, "left_semi")
+        stored = stored.filter(in_partitions(table.partition, updates))
     merged = merge_updates(stored, updates, list(table.keys), written, table.columns)
-    merged = merged.checkpoint(eager=True)
     if table.partition:
-        (merged.hint("rebalance", table.partition).write.mode("overwrite")
+        (merged.checkpoint(eager=True).hint("rebalance", table.partition).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(table.partition).parquet(path))
     else:
-        merged.hint("rebalance").write.mode("overwrite").parquet(path)
+        versioned.replace_table(merged, path)
+
+
+def in_partitions(partition: str, rows: DataFrame) -> Column:
+    """Condition that a stored row lies in a partition that ``rows`` touch.
+
+    The partition values (dates, so few) are literals in the condition, which
+    lets the scan leave out all other folders.
+    """
+    values = [v for (v,) in rows.select(partition).distinct().collect()]
+    known = F.col(partition).isin([v for v in values if v is not None])
+    return known | F.col(partition).isNull() if None in values else known
 
 
 def create_empty(spark: SparkSession, path: str, schema: T.StructType,
                  partition: list[str] | None = None) -> None:
     """Create an empty Parquet table at ``path`` unless one exists there already."""
-    writer = spark.createDataFrame([], schema).write.mode("ignore")
     if partition:
-        writer = writer.partitionBy(*partition)
-    writer.parquet(path)
+        spark.createDataFrame([], schema).write.mode("ignore").partitionBy(*partition).parquet(path)
+    else:
+        versioned.create_table(spark, path, schema)
 
 
 def replace_groups(spark: SparkSession, path: str, schema: T.StructType, rows: DataFrame,
@@ -179,8 +189,7 @@ def replace_groups(spark: SparkSession, path: str, schema: T.StructType, rows: D
         return
     cols = [f.name for f in schema.fields]
     stored = spark.read.schema(schema).parquet(path).select(*cols)
-    touched_parts = groups.select(partition).distinct()
-    kept = (stored.join(touched_parts, partition, "left_semi")
+    kept = (stored.filter(in_partitions(partition, groups))
             .join(groups.select(*group_cols).distinct(), group_cols, "left_anti"))
     merged = kept.unionByName(rows.select(*cols)).checkpoint(eager=True)
     (merged.hint("rebalance", partition).write.mode("overwrite")

@@ -57,16 +57,23 @@ def character_model(samples: DataFrame, value_col: str = "value", random_col: st
 
     ``samples`` holds labelled strings. Pairs are counted in Spark; only the
     table of pairs, 63 by 63 at most, comes to the driver. Null values and
-    labels are left out, and pairs seen in neither kind count as even.
+    labels are left out.
     """
     n = len(ALPHABET) + 1
     places = samples.filter(F.col(random_col).isNotNull()).select(F.col(random_col).alias("random"), _places(F.col(value_col)).alias("p"))
     pairs = places.select("random", F.explode(F.expr("transform(sequence(1, greatest(size(p) - 1, 1)), i -> struct(p[i - 1] as a, p[i] as b))")).alias("x"))
     counts = pairs.filter("x.b is not null").groupBy("random", "x.a", "x.b").count().collect()
-    seen = {True: [[0.5] * n for _ in range(n)], False: [[0.5] * n for _ in range(n)]}
+    seen = {True: [[0] * n for _ in range(n)], False: [[0] * n for _ in range(n)]}
     for random, a, b, count in counts:
         seen[bool(random)][a][b] += count
-    share = {k: [[x / sum(row) for x in row] for row in rows] for k, rows in seen.items()}
+
+    def chances(rows: list[list[int]]) -> list[list[float]]:
+        """Chance of each next character; where a character is rare, that of the next one overall."""
+        total = sum(map(sum, rows))
+        overall = [(sum(column) + 0.5) / (total + 0.5 * n) for column in zip(*rows)]
+        return [[(x + 5 * share) / (sum(row) + 5) for x, share in zip(row, overall)] for row in rows]
+
+    share = {k: chances(rows) for k, rows in seen.items()}
     return [math.log(r / o) for a, b in zip(share[True], share[False]) for r, o in zip(a, b)]
 
 

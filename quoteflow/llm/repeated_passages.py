@@ -132,8 +132,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = 50, id_col: str
     texts = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     known = texts.filter("id is not null and text is not null")
     size = known.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    spark = documents.sparkSession
-    buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), size // COMPARED_AT_ONCE)
+    buckets = size // COMPARED_AT_ONCE + 1  # each sends a row for every document with repeats, so no more than needed
     repeats = (known.mapInArrow(_send(window, buckets), _SENT)
                .groupBy("bucket").applyInArrow(_compare, "id long, hashes binary")
                .groupBy("id").agg(F.collect_list("hashes").alias("hashes")))

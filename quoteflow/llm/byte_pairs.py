@@ -2,9 +2,9 @@
 
 A text is cut by the tokenizer's split pattern, and each piece is encoded on
 its own: neighbouring symbols, at first single bytes, merge in the order of the
-ranks until no pair has one. The ranks are a literal map in the expression.
+ranks until no pair has one. The ranks are a constant map in the expression.
 Frequent pieces are encoded once and join the tokens themselves in a second
-literal map of bounded size; any other piece is folded where it stands.
+constant map of bounded size; any other piece is folded where it stands.
 Symbols are written as hex digits, two for each byte.
 """
 
@@ -13,8 +13,9 @@ from __future__ import annotations
 import base64
 import json
 import zlib
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # The split pattern of the rank files, with white space spelled out because Java's \s knows ASCII only.
@@ -28,86 +29,105 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-class LiteralMap:
-    """A map in an expression. Spark scans the keys of a literal map, so these are dealt into small ones by their CRC.
+def constant(data: str, kind: str) -> Column:
+    """A large value from its JSON text. As a scalar subquery it reaches every task once, and plans show only its name."""
+    row = SparkSession.active().createDataFrame([(data,)], "data string")
+    return row.select(F.from_json("data", kind)).scalar()
 
-    ``dealt`` is the JSON text of each small map, at the place that the CRC of its keys gives.
-    """
 
-    def __init__(self, dealt: list[str], kind: str):
-        self.buckets = len(dealt)
-        self.maps = F.from_json(F.lit(f"[{','.join(dealt)}]"), f"array<map<string,{kind}>>")
+def using(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value worked out once however often ``use`` names it."""
+    return F.transform(F.array(value), use)[0]
 
-    @classmethod
-    def of(cls, entries: dict[str, int]) -> LiteralMap:
-        dealt: list[dict[str, int]] = [{} for _ in range(max(1, len(entries) // 3))]
-        for key, value in entries.items():
-            dealt[zlib.crc32(key.encode()) % len(dealt)][key] = value
-        return cls([json.dumps(x, ensure_ascii=False) for x in dealt], "int")
 
-    def find(self, key: Column) -> Column:
-        return F.element_at(F.get(self.maps, place(key, self.buckets)), key)
+def deal(entries: dict[str, int]) -> list[str]:
+    """JSON texts of small maps, each at the place of its keys: Spark scans all keys of a map to find one."""
+    dealt: list[dict[str, int]] = [{} for _ in range(max(1, len(entries) // 3))]
+    for key, value in entries.items():
+        dealt[zlib.crc32(key.encode()) % len(dealt)][key] = value
+    return [json.dumps(x, ensure_ascii=False) for x in dealt]
 
 
-def place(key: Column, buckets: int) -> Column:
+def place(key: Column, buckets: Column | int) -> Column:
     return (F.crc32(key) % buckets).cast("int")
 
 
+def find(maps: Column, key: Column) -> Column:
+    """The value of a key in maps that were dealt by ``place``, or null."""
+    return F.element_at(F.get(maps, place(key, F.size(maps))), key)
+
+
 class BytePairs:
-    """An encoder for one set of ranks; ``known`` maps further whole pieces to their ids."""
+    """An encoder for one set of ranks.
+
+    ``known`` holds the ids of further whole pieces, as JSON texts of maps dealt by ``place``.
+    """
 
-    def __init__(self, ranks: dict[bytes, int]):
-        self.known: LiteralMap | None = None
-        self._merges = LiteralMap.of({token.hex().upper(): rank for token, rank in ranks.items()})
-        whole = {}
+    def __init__(self, ranks: dict[bytes, int], known: list[str] | None = None):
+        self.ranks = ranks
+        whole, tokens = {}, [""] * (max(ranks.values()) + 1)
         for token, rank in ranks.items():
+            tokens[rank] = token.hex().upper()
             try:
                 whole[token.decode()] = rank
             except UnicodeDecodeError:
                 pass  # half a character is never a whole piece
-        self._whole = LiteralMap.of(whole)
-        tokens, codes = [""] * (max(ranks.values()) + 1), [""] * (max(ranks.values()) + 1)
-        for token, rank in ranks.items():
-            tokens[rank], codes[rank] = token.hex(), rank.to_bytes(4, "little").hex()
-        self._tokens, self._codes = (F.from_json(F.lit(json.dumps(x)), "array<string>") for x in (tokens, codes))
-
-    def fold(self, piece: Column) -> Column:
-        """Ids of a piece, by merging the pair with the lowest rank, leftmost first, until none is left."""
-        bytes_ = F.regexp_extract_all(F.hex(F.encode(piece, "UTF-8")), F.lit(".."), F.lit(0))
-
-        def merge(state: Column, _: Column) -> Column:
-            symbols = state["symbols"]
-            pairs = F.transform(F.slice(symbols, 2, F.size(symbols)), lambda right, i: F.struct(
-                self._merges.find(F.concat(F.get(symbols, i), right)).alias("rank"), i.alias("at")))
-            best = F.array_min(F.filter(pairs, lambda p: p["rank"].isNotNull()))
-            merged = F.transform(F.array(best), lambda b: F.when(b.isNull(), F.struct(symbols.alias("symbols"), F.lit(True).alias("done"))).otherwise(F.struct(
-                F.concat(F.slice(symbols, F.lit(1), b["at"]), F.array(F.concat(F.get(symbols, b["at"]), F.get(symbols, b["at"] + 1))),
-                         F.slice(symbols, b["at"] + 3, F.size(symbols))).alias("symbols"), F.lit(False).alias("done"))))
-            return F.when(state["done"] | (F.size(symbols) < 2), state).otherwise(merged[0])
-
-        return F.aggregate(F.transform(F.array(bytes_), lambda b: F.struct(b.alias("symbols"), F.lit(False).alias("done"))),
-                           F.array().cast("array<int>"), lambda _, start: F.aggregate(
-            F.sequence(F.lit(1), F.size(start["symbols"])), start, merge, lambda s: F.transform(s["symbols"], self._merges.find)))
-
-    def encode(self, text: Column) -> Column:
-        """Ids of a text as an array; none for a null or empty one."""
-        pieces = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(PATTERN), F.lit(0))
-        known = (lambda p: [self.known.find(p)]) if self.known else (lambda p: [])
-        return F.flatten(F.transform(pieces, lambda p: F.coalesce(
-            F.transform(F.array(self._whole.find(p)), lambda rank: F.when(rank.isNotNull(), F.array(rank)))[0], *known(p), self.fold(p))))
-
-    def packed(self, ids: Column) -> Column:
-        """Ids as little-endian unsigned 32-bit integers in a row."""
-        return F.unhex(F.array_join(F.transform(ids, lambda i: F.get(self._codes, i)), ""))
-
-    def decode(self, ids: Column) -> Column:
-        """Bytes that the ids stand for."""
-        return F.unhex(F.array_join(F.transform(ids, lambda i: F.get(self._tokens, i)), ""))
+        maps = {"merges": deal({token.hex().upper(): rank for token, rank in ranks.items()}), "whole": deal(whole), "known": known or ["{}"]}
+        self._tables = constant(
+            "{" + ",".join(f'"{name}":[{",".join(dealt)}]' for name, dealt in maps.items()) + f',"tokens":{json.dumps(tokens)}}}',
+            "merges array<map<string,int>>, whole array<map<string,int>>, known array<map<string,array<int>>>, tokens array<string>")
+
+    def add(self, rows: DataFrame, name: str, use: Callable[[Column], Column]) -> DataFrame:
+        """Rows with one more column, made by ``use`` from the encoder's tables.
+
+        A subquery can't stand inside a higher-order function, so the tables
+        come as a column, named only once for Spark to put it in its place.
+        """
+        return rows.withColumn("_tables", self._tables).select(*rows.columns, using(F.col("_tables"), use).alias(name))
+
+
+def fold(tables: Column, piece: Column) -> Column:
+    """Ids of a piece, by merging the pair with the lowest rank, leftmost first, until none is left."""
+    bytes_ = F.regexp_extract_all(F.hex(F.encode(piece, "UTF-8")), F.lit(".."), F.lit(0))
+    merges = tables["merges"]
+
+    def merge(state: Column, _: Column) -> Column:
+        symbols = state["symbols"]
+        pairs = F.transform(F.slice(symbols, 2, F.size(symbols)), lambda right, i: F.struct(
+            find(merges, F.concat(F.get(symbols, i), right)).alias("rank"), i.alias("at")))
+        best = F.array_min(F.filter(pairs, lambda p: p["rank"].isNotNull()))
+        merged = using(best, lambda b: F.when(b.isNull(), F.struct(symbols.alias("symbols"), F.lit(True).alias("done"))).otherwise(F.struct(
+            F.concat(F.slice(symbols, F.lit(1), b["at"]), F.array(F.concat(F.get(symbols, b["at"]), F.get(symbols, b["at"] + 1))),
+                     F.slice(symbols, b["at"] + 3, F.size(symbols))).alias("symbols"), F.lit(False).alias("done"))))
+        return F.when(state["done"] | (F.size(symbols) < 2), state).otherwise(merged)
+
+    return using(F.struct(bytes_.alias("symbols"), F.lit(False).alias("done")), lambda start: F.aggregate(
+        F.sequence(F.lit(1), F.size(start["symbols"])), start, merge,
+        lambda s: F.transform(s["symbols"], lambda symbol: find(merges, symbol))))
+
+
+def encode(tables: Column, text: Column) -> Column:
+    """Ids of a text as an array; none for a null or empty one."""
+    pieces = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(PATTERN), F.lit(0))
+    return F.flatten(F.transform(pieces, lambda p: F.coalesce(
+        using(find(tables["whole"], p), lambda rank: F.when(rank.isNotNull(), F.array(rank))),
+        find(tables["known"], p), fold(tables, p))))
+
+
+def packed(ids: Column) -> Column:
+    """Ids as little-endian unsigned 32-bit integers in a row."""
+    return F.unhex(F.array_join(F.transform(ids, lambda i: F.regexp_replace(
+        F.lpad(F.hex(i), 8, "0"), "(..)(..)(..)(..)", "$4$3$2$1")), ""))
+
+
+def decode(tables: Column, ids: Column) -> Column:
+    """Bytes that the ids stand for."""
+    return F.unhex(F.array_join(F.transform(ids, lambda i: F.get(tables["tokens"], i)), ""))
 
 
 def learn_frequent_pieces(encoder: BytePairs, texts: DataFrame, pieces: int = 50_000, limit: int = 10_000, id_col: str = "doc_id",
                           text_col: str = "text") -> BytePairs:
-    """Let an encoder know the most frequent pieces of at most ``limit`` texts.
+    """An encoder that also knows the most frequent pieces of at most ``limit`` texts.
 
     This only saves work: the ids are the same with or without. ``pieces``
     bounds what is sent to the driver and with each task.
@@ -118,10 +138,9 @@ def learn_frequent_pieces(encoder: BytePairs, texts: DataFrame, pieces: int = 50
     seen = (texts.join(F.broadcast(chosen), F.col(id_col) == F.col("_id"))
             .select(F.explode(F.regexp_extract_all(text_col, F.lit(PATTERN), F.lit(0))).alias("piece"))
             .groupBy("piece").count().filter("count > 1 and length(piece) < 100").orderBy(F.desc("count"), "piece").limit(pieces))
-    found = (seen.repartition(partitions, "piece").select("piece", encoder.encode(F.col("piece")).alias("ids")).filter("size(ids) > 1")
+    found = (encoder.add(seen.repartition(partitions, "piece").select("piece"), "ids", lambda tables: encode(tables, F.col("piece"))).filter("size(ids) > 1")
              .groupBy(place(F.col("piece"), buckets).alias("place")).agg(F.to_json(F.map_from_entries(F.collect_list(F.struct("piece", "ids")))).alias("map")))
     dealt = ["{}"] * buckets
     for at, text in found.collect():
         dealt[at] = text
-    encoder.known = LiteralMap(dealt, "array<int>")
-    return encoder
+    return BytePairs(encoder.ranks, dealt)

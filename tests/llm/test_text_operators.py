@@ -120,9 +120,15 @@ def test_token_ids_match_the_reference_encoder(spark):
     plain = tiktoken.Encoding("own", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
     values = ["It'll cost 12345 € \n\n  now\t", "", None, "日本語 éàü 👍🏽　x", "<|endoftext|>", "aaaaaaaaaaaaaaaaaaaaaa", "zzyx qwrtz"]
     encoder = byte_pairs.BytePairs(ranks)
-    rows = table(spark, values).select("doc_id", encoder.encode(F.col("text")).alias("ids")).select("*", encoder.decode(F.col("ids")).alias("back")).collect()
+    both = lambda tables: byte_pairs.using(byte_pairs.encode(tables, F.col("text")), lambda ids: F.struct(
+        ids.alias("ids"), byte_pairs.packed(ids).alias("packed"), byte_pairs.decode(tables, ids).alias("back")))
+    documents = table(spark, values)
+    rows = encoder.add(documents, "found", both).select("doc_id", "found.*").collect()
+    learned = byte_pairs.learn_frequent_pieces(encoder, documents)
+    assert sorted(rows) == sorted(learned.add(documents, "found", both).select("doc_id", "found.*").collect())
     for r in rows:
         assert r.ids == plain.encode_ordinary(values[r.doc_id] or "") and bytes(r.back).decode() == (values[r.doc_id] or "")
+        assert bytes(r.packed) == b"".join(i.to_bytes(4, "little") for i in r.ids)
 
 
 def test_secrets_and_redaction(spark):

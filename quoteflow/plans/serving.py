@@ -1,8 +1,9 @@
 """Serving-table jobs: create, upsert, publish forecasts, look up and back up.
 
 The upsert jobs merge into stored tables below a serving root. The lookup
-jobs need only a table's current content; for a table filled from empty by
-one load that is the newest update per key, computed without a write.
+jobs need only a table's current content: given a ``root`` they read the stored
+table there; without one they compute what a single load of the inputs would
+store, which is the newest update per key.
 """
 
 from __future__ import annotations
@@ -122,32 +123,38 @@ def forecast_publish(spark: SparkSession, data_dir: str, root: str | None = None
     return _upsert(spark, root, "stock_prediction", sv.prediction_updates(nested, created))
 
 
-def realtime_quotes(spark: SparkSession, data_dir: str, stock_code: str | None = None) -> DataFrame:
+def _realtime(spark: SparkSession, data_dir: str, root: str | None) -> DataFrame:
+    return st.read_serving(spark, root, "stock_realtime") if root else realtime_table(_decoded(spark, data_dir))
+
+
+def _company(spark: SparkSession, data_dir: str, root: str | None) -> DataFrame:
+    return st.read_serving(spark, root, "stock_company_info") if root else company_table(_decoded(spark, data_dir))
+
+
+def realtime_quotes(spark: SparkSession, data_dir: str, stock_code: str | None = None, root: str | None = None) -> DataFrame:
     """The latest-quote table, or one symbol's row."""
-    table = realtime_table(_decoded(spark, data_dir))
-    return lk.realtime_quotes(table, stock_code).select(
+    return lk.realtime_quotes(_realtime(spark, data_dir, root), stock_code).select(
         "stock_code", "stock_name", "price", "change_percent", "volume", "market_cap", "update_time")
 
 
-def statistics_on_date(spark: SparkSession, data_dir: str, date=None) -> DataFrame:
+def statistics_on_date(spark: SparkSession, data_dir: str, date=None, root: str | None = None) -> DataFrame:
     """The stored statistics row of a date (default: the latest stored date)."""
-    table = statistics_table(_decoded(spark, data_dir))
+    table = st.read_serving(spark, root, "daily_statistics") if root else statistics_table(_decoded(spark, data_dir))
     day = date if date is not None else table.select(F.max("stat_date")).scalar()
     return lk.statistics_on_date(table, day).select(
         "stat_date", "total_stocks", "avg_close_price", "avg_change_percent", "up_count",
         "down_count", "flat_count", "top_growth_stock", "bottom_growth_stock")
 
 
-def search_company(spark: SparkSession, data_dir: str, text: str = "农") -> DataFrame:
+def search_company(spark: SparkSession, data_dir: str, text: str = "农", root: str | None = None) -> DataFrame:
     """Latest quotes of companies whose name contains ``text`` (default: the character for farming)."""
-    decoded = _decoded(spark, data_dir)
-    return lk.search_company(realtime_table(decoded), company_table(decoded), text).select(
+    return lk.search_company(_realtime(spark, data_dir, root), _company(spark, data_dir, root), text).select(
         "stock_code", "stock_name", "price", "change_percent", "volume", "update_time")
 
 
-def stock_list(spark: SparkSession, data_dir: str) -> DataFrame:
+def stock_list(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Code, name and exchange of every company, ordered by code."""
-    return lk.stock_list(company_table(_decoded(spark, data_dir)))
+    return lk.stock_list(_company(spark, data_dir, root))
 
 
 def build_serving_tables(spark: SparkSession, data_dir: str, root: str) -> None:

@@ -4,6 +4,7 @@ import os
 from pyspark.sql import functions as F
 
 from quoteflow.operators import serving as sv
+from quoteflow.plans import serving as serving_jobs
 from quoteflow.sources import files
 from quoteflow.sources import serving as st
 
@@ -114,3 +115,13 @@ def test_registered_warehouse_reads_back_the_input(spark, data_root, scratch):
         assert back.exceptAll(df).count() == 0 and df.exceptAll(back).count() == 0
         dts = [r.dt for r in df.select("dt").distinct().limit(1).collect()]
         assert store.read_warehouse(spark, scratch, name, dts).count() == df.filter(df.dt.isin(dts)).count()
+
+
+def test_lookups_read_stored_tables_only(spark, data_root, scratch):
+    data_dir, root, no_inputs = f"{data_root}/sf0.001", f"{scratch}/serving", f"{scratch}/no_inputs"
+    serving_jobs.upsert_realtime(spark, data_dir, root)
+    serving_jobs.upsert_company(spark, data_dir, root)
+    serving_jobs.upsert_statistics(spark, data_dir, root)
+    for look_up in (serving_jobs.realtime_quotes, serving_jobs.statistics_on_date, serving_jobs.search_company, serving_jobs.stock_list):
+        stored = look_up(spark, no_inputs, root=root).collect()
+        assert stored and sorted(map(str, stored)) == sorted(map(str, look_up(spark, data_dir).collect()))

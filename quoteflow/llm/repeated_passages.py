@@ -69,17 +69,36 @@ def _send(window: int, buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Ite
     return run
 
 
-def _compare(table: pa.Table) -> pa.Table:
-    """What repeats an earlier document among the hashes of one bucket, by document."""
-    found = []
-    sent = {False: [], True: []}
-    for repeated, ids, counts, hashes in zip(*(table.column(c).to_pylist() for c in ("repeated", "ids", "counts", "hashes"))):
-        sent[repeated].append((np.frombuffer(hashes, np.uint64),
-                               np.repeat(np.frombuffer(ids, np.int64), np.frombuffer(counts, np.int32))))
-    if sent[False]:
-        hashes, ids, repeated = _first_owner(*map(np.concatenate, zip(*sent[False])))
-        found = [(hashes[repeated], ids[repeated])]
-    found += sent[True]
+def _unpack(ids: bytes, counts: bytes, hashes: bytes) -> tuple[np.ndarray, np.ndarray]:
+    return np.frombuffer(hashes, np.uint64), np.repeat(np.frombuffer(ids, np.int64), np.frombuffer(counts, np.int32))
+
+
+def _compare(buckets: int) -> Callable[[pa.Table], pa.Table]:
+    """What repeats an earlier document among the hashes of one bucket, packed by the group of documents it goes back to."""
+    def run(table: pa.Table) -> pa.Table:
+        found = []
+        sent = {False: [], True: []}
+        for repeated, *packed in zip(*(table.column(c).to_pylist() for c in ("repeated", "ids", "counts", "hashes"))):
+            sent[repeated].append(_unpack(*packed))
+        if sent[False]:
+            hashes, ids, repeated = _first_owner(*map(np.concatenate, zip(*sent[False])))
+            found = [(hashes[repeated], ids[repeated])]
+        found += sent[True]
+        hashes, ids = map(np.concatenate, zip(*found))
+        order = np.lexsort((ids, ids % buckets))
+        hashes, ids = hashes[order], ids[order]
+        rows = []
+        for s, n in zip(*_runs(ids % buckets)):
+            at, counts = _runs(ids[s:s + n])
+            rows.append((int(ids[s] % buckets), ids[s:s + n][at].tobytes(), counts.astype(np.int32).tobytes(), hashes[s:s + n].tobytes()))
+        columns = zip(*rows) if rows else [[]] * 4
+        return pa.table([pa.array(x, t) for x, t in zip(columns, (pa.int32(), *[pa.binary()] * 3))], ["home", "ids", "counts", "hashes"])
+    return run
+
+
+def _gather(table: pa.Table) -> pa.Table:
+    """One row for each document of a group, with all of its repeated hashes."""
+    found = [_unpack(*packed) for packed in zip(*(table.column(c).to_pylist() for c in ("ids", "counts", "hashes")))]
     hashes, ids = map(np.concatenate, zip(*found))
     order = np.argsort(ids, kind="stable")
     hashes, ids = hashes[order], ids[order]
@@ -88,12 +107,12 @@ def _compare(table: pa.Table) -> pa.Table:
 
 
 def _cut(window: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def one(text: str | None, repeated: list[bytes] | None) -> tuple:
+    def one(text: str | None, repeated: bytes | None) -> tuple:
         words = (text or "").encode().split()
         spans: list[tuple[int, int]] = []
         if repeated:
             start, hashes = windows(split_words(pa.array([text])), window)
-            hit = start[np.isin(hashes, np.frombuffer(b"".join(repeated), np.uint64))]
+            hit = start[np.isin(hashes, np.frombuffer(repeated, np.uint64))]
             if len(hit):
                 new = np.r_[True, hit[1:] > hit[:-1] + window]
                 spans = list(zip(hit[new].tolist(), (hit[np.r_[new[1:], True]] + window).tolist()))
@@ -132,10 +151,10 @@ def remove_repeated_passages(documents: DataFrame, window: int = 50, id_col: str
     texts = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     known = texts.filter("id is not null and text is not null")
     size = known.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = size // COMPARED_AT_ONCE + 1  # each sends a row for every document with repeats, so no more than needed
+    buckets = size // COMPARED_AT_ONCE + 1
     repeats = (known.mapInArrow(_send(window, buckets), _SENT)
-               .groupBy("bucket").applyInArrow(_compare, "id long, hashes binary")
-               .groupBy("id").agg(F.collect_list("hashes").alias("hashes")))
+               .groupBy("bucket").applyInArrow(_compare(buckets), "home int, ids binary, counts binary, hashes binary")
+               .groupBy("home").applyInArrow(_gather, "id long, hashes binary"))
     cut = texts.join(repeats, "id", "left").select("id", "text", "hashes").mapInArrow(
         _cut(window), "id long, n_words long, n_removed long, kept_text string, removed array<struct<begin:long,end:long>>")
     return cut.withColumnRenamed("id", id_col)

@@ -1,26 +1,36 @@
-"""Byte-pair encoding and decoding with Spark's higher-order functions.
+"""Byte-pair encoding and decoding of whole tables of texts.
 
 A text is cut by the tokenizer's split pattern, and each piece is encoded on
 its own: neighbouring symbols, at first single bytes, merge in the order of the
-ranks until no pair has one. The ranks are a constant map in the expression.
-Frequent pieces are encoded once and join the tokens themselves in a second
-constant map of bounded size; any other piece is folded where it stands.
-Symbols are written as hex digits, two for each byte.
+ranks until no pair has one. Spark folds these merges with higher-order
+functions over a constant map of ranks, once for each distinct piece of the
+table. Texts then take the ids of their pieces: those of frequent pieces reach
+every task, those of all others are joined to the documents that hold them.
 """
 
 from __future__ import annotations
 
 import base64
 import json
-import zlib
-from collections.abc import Callable
+from collections import Counter
+from collections.abc import Callable, Iterator
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+import regex
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType
 
-# The split pattern of the rank files, with white space spelled out because Java's \s knows ASCII only.
-PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{IsWhite_Space}\p{L}\p{N}]+"""
-           r"""|\p{IsWhite_Space}+(?!\P{IsWhite_Space})|\p{IsWhite_Space}+""")
+from quoteflow.llm.words import parts
+from quoteflow.session import new_work_dir
+
+# The split pattern of the rank files, with white space named by its Unicode property.
+PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"""
+           r"""|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+""")
+
+_BATCH_BYTES = 1 << 24
+_HELD_PIECES = 200_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -29,118 +39,153 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-def constant(data: str, kind: str) -> Column:
-    """A large value from its JSON text. As a scalar subquery it reaches every task once, and plans show only its name."""
-    row = SparkSession.active().createDataFrame([(data,)], "data string")
-    return row.select(F.from_json("data", kind)).scalar()
-
-
 def using(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, with the value worked out once however often ``use`` names it."""
     return F.transform(F.array(value), use)[0]
 
 
-def deal(entries: dict[str, int]) -> list[str]:
-    """JSON texts of small maps, each at the place of its keys: Spark scans all keys of a map to find one."""
-    dealt: list[dict[str, int]] = [{} for _ in range(max(1, len(entries) // 3))]
-    for key, value in entries.items():
-        dealt[zlib.crc32(key.encode()) % len(dealt)][key] = value
-    return [json.dumps(x, ensure_ascii=False) for x in dealt]
-
-
-def place(key: Column, buckets: Column | int) -> Column:
-    return (F.crc32(key) % buckets).cast("int")
+def merge_tables(ranks: dict[bytes, int]) -> str:
+    """JSON text of the id of each byte and of the id that each pair of ids merges to.
 
-
-def find(maps: Column, key: Column) -> Column:
-    """The value of a key in maps that were dealt by ``place``, or null."""
-    return F.element_at(F.get(maps, place(key, F.size(maps))), key)
-
-
-class BytePairs:
-    """An encoder for one set of ranks.
-
-    ``known`` holds the ids of further whole pieces, as JSON texts of maps dealt by ``place``.
+    A pair is the number ``left * size + right``. Pairs are dealt to many small
+    maps by their remainder, because Spark scans all keys of a map to find one.
     """
-
-    def __init__(self, ranks: dict[bytes, int], known: list[str] | None = None):
-        self.ranks = ranks
-        whole, tokens = {}, [""] * (max(ranks.values()) + 1)
-        for token, rank in ranks.items():
-            tokens[rank] = token.hex().upper()
-            try:
-                whole[token.decode()] = rank
-            except UnicodeDecodeError:
-                pass  # half a character is never a whole piece
-        maps = {"merges": deal({token.hex().upper(): rank for token, rank in ranks.items()}), "whole": deal(whole), "known": known or ["{}"]}
-        self._tables = constant(
-            "{" + ",".join(f'"{name}":[{",".join(dealt)}]' for name, dealt in maps.items()) + f',"tokens":{json.dumps(tokens)}}}',
-            "merges array<map<string,int>>, whole array<map<string,int>>, known array<map<string,array<int>>>, tokens array<string>")
-
-    def add(self, rows: DataFrame, name: str, use: Callable[[Column], Column]) -> DataFrame:
-        """Rows with one more column, made by ``use`` from the encoder's tables.
-
-        A subquery can't stand inside a higher-order function, so the tables
-        come as a column, named only once for Spark to put it in its place.
-        """
-        return rows.withColumn("_tables", self._tables).select(*rows.columns, using(F.col("_tables"), use).alias(name))
+    size = max(ranks.values()) + 1
+    pairs = {ranks[token[:i]] * size + ranks[token[i:]]: rank for token, rank in ranks.items()
+             for i in range(1, len(token)) if token[:i] in ranks and token[i:] in ranks}
+    dealt: list[dict[int, int]] = [{} for _ in range(len(pairs) + 1)]
+    for pair, rank in pairs.items():
+        dealt[pair % len(dealt)][pair] = rank
+    return json.dumps({"size": size, "bytes": [ranks[bytes([i])] for i in range(256)], "merges": dealt})
 
 
 def fold(tables: Column, piece: Column) -> Column:
-    """Ids of a piece, by merging the pair with the lowest rank, leftmost first, until none is left."""
-    bytes_ = F.regexp_extract_all(F.hex(F.encode(piece, "UTF-8")), F.lit(".."), F.lit(0))
-    merges = tables["merges"]
-
-    def merge(state: Column, _: Column) -> Column:
-        symbols = state["symbols"]
-        pairs = F.transform(F.slice(symbols, 2, F.size(symbols)), lambda right, i: F.struct(
-            find(merges, F.concat(F.get(symbols, i), right)).alias("rank"), i.alias("at")))
-        best = F.array_min(F.filter(pairs, lambda p: p["rank"].isNotNull()))
-        merged = using(best, lambda b: F.when(b.isNull(), F.struct(symbols.alias("symbols"), F.lit(True).alias("done"))).otherwise(F.struct(
-            F.concat(F.slice(symbols, F.lit(1), b["at"]), F.array(F.concat(F.get(symbols, b["at"]), F.get(symbols, b["at"] + 1))),
-                     F.slice(symbols, b["at"] + 3, F.size(symbols))).alias("symbols"), F.lit(False).alias("done"))))
-        return F.when(state["done"] | (F.size(symbols) < 2), state).otherwise(merged)
-
-    return using(F.struct(bytes_.alias("symbols"), F.lit(False).alias("done")), lambda start: F.aggregate(
-        F.sequence(F.lit(1), F.size(start["symbols"])), start, merge,
-        lambda s: F.transform(s["symbols"], lambda symbol: find(merges, symbol))))
-
-
-def encode(tables: Column, text: Column) -> Column:
-    """Ids of a text as an array; none for a null or empty one."""
-    pieces = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(PATTERN), F.lit(0))
-    return F.flatten(F.transform(pieces, lambda p: F.coalesce(
-        using(find(tables["whole"], p), lambda rank: F.when(rank.isNotNull(), F.array(rank))),
-        find(tables["known"], p), fold(tables, p))))
-
-
-def packed(ids: Column) -> Column:
-    """Ids as little-endian unsigned 32-bit integers in a row."""
-    return F.unhex(F.array_join(F.transform(ids, lambda i: F.regexp_replace(
-        F.lpad(F.hex(i), 8, "0"), "(..)(..)(..)(..)", "$4$3$2$1")), ""))
+    """Ids of a piece, by merging the pair with the lowest rank, leftmost first, until none is left.
 
+    The symbols stand between two nulls, so every pair has a neighbour on both sides.
+    """
+    def rank(left: Column, right: Column) -> Column:
+        return using(left.cast("long") * tables["size"] + right,
+                     lambda pair: F.element_at(F.get(tables["merges"], (pair % F.size(tables["merges"])).cast("int")), pair))
 
-def decode(tables: Column, ids: Column) -> Column:
-    """Bytes that the ids stand for."""
-    return F.unhex(F.array_join(F.transform(ids, lambda i: F.get(tables["tokens"], i)), ""))
-
-
-def learn_frequent_pieces(encoder: BytePairs, texts: DataFrame, pieces: int = 50_000, limit: int = 10_000, id_col: str = "doc_id",
-                          text_col: str = "text") -> BytePairs:
-    """An encoder that also knows the most frequent pieces of at most ``limit`` texts.
-
-    This only saves work: the ids are the same with or without. ``pieces``
-    bounds what is sent to the driver and with each task.
+    def merge(state: Column, _: Column) -> Column:
+        symbols, ranks = state["symbols"], state["ranks"]
+        rest = F.size(symbols)
+        step = lambda best, at: F.struct(
+            F.concat(F.slice(symbols, 1, at - 1), F.array(best), F.slice(symbols, at + 2, rest)).alias("symbols"),
+            F.concat(F.slice(ranks, 1, at - 2), F.array(rank(F.get(symbols, at - 2), best), rank(best, F.get(symbols, at + 1))),
+                     F.slice(ranks, at + 2, rest)).alias("ranks"))
+        return using(F.array_min(ranks), lambda best: F.when(best.isNull(), state).otherwise(
+            using(F.array_position(ranks, best).cast("int"), lambda at: step(best, at))))
+
+    edge = F.array(F.lit(None).cast("int"))
+    letters = F.split(F.decode(F.encode(piece, "UTF-8"), "ISO-8859-1"), "")
+    symbols = F.concat(edge, F.transform(letters, lambda x: F.get(tables["bytes"], F.ascii(x))), edge)
+    start = using(symbols, lambda s: F.struct(s.alias("symbols"), F.transform(
+        F.slice(s, 2, F.size(s)), lambda right, i: rank(F.get(s, i), right)).alias("ranks")))
+    return using(start, lambda s: F.aggregate(F.sequence(F.lit(1), F.size(s["ranks"])), s, merge,
+                                              lambda end: F.filter(end["symbols"], lambda x: x.isNotNull())))
+
+
+def fold_pieces(pieces: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+    """Rows with a column ``packed``: the ids of the text in ``piece``, four bytes each, highest first."""
+    # As a scalar subquery the tables reach every task once, and plans show only their name.
+    # It can't stand inside a higher-order function, so it comes as a column, named only once.
+    kind = "size long, bytes array<int>, merges array<map<string,int>>"
+    read = pieces.sparkSession.createDataFrame([(merge_tables(ranks),)], "data string").select(F.from_json("data", kind).alias("t"))
+    tables = read.select(F.struct("t.size", "t.bytes", F.transform("t.merges", lambda m: F.transform_keys(
+        m, lambda pair, _: pair.cast("long"))).alias("merges"))).scalar()
+    packed = lambda t: F.unhex(F.array_join(F.transform(fold(t, F.col("piece")), lambda i: F.lpad(F.hex(i), 8, "0")), ""))
+    return pieces.withColumn("_tables", tables).select(*pieces.columns, using(F.col("_tables"), packed).alias("packed"))
+
+
+def encode_texts(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text", share: int = 500_000) -> DataFrame:
+    """Add the token ids of each text as ``ids``, in place of a column of that name.
+
+    A null or empty text has no ids; repeated rows stay. Pieces that make up at
+    least one in ``share`` of those that are no token themselves are sent to
+    every task, so there are never more than ``share``; this only saves work.
+    A single unbroken piece of n bytes takes time in proportion to n^2.
+    """
+    split = regex.compile(PATTERN).findall
+    known = {}
+    for token, rank in ranks.items():
+        try:
+            known[token.decode()] = rank.to_bytes(4, "big")
+        except UnicodeDecodeError:
+            pass  # half a character is never a whole piece
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: Counter[str] = Counter()
+
+        def counted() -> pa.RecordBatch:
+            new = {piece: n for piece, n in seen.items() if piece not in known}
+            seen.clear()
+            return pa.record_batch([pa.array(new.keys(), pa.string()), pa.array(new.values(), pa.int64())], ["piece", "n"])
+
+        for batch in batches:
+            for part in parts(batch, text_col, _BATCH_BYTES):
+                for text in part.column(text_col).to_pylist():
+                    seen.update(split(text or ""))
+                    if len(seen) > _HELD_PIECES:
+                        yield counted()
+        yield counted()
+
+    spark, path = docs.sparkSession, new_work_dir(docs.sparkSession, "pieces")
+    counts = docs.select(text_col).mapInArrow(count, "piece string, n long").groupBy("piece").agg(F.sum("n").alias("n"))
+    fold_pieces(counts, ranks).write.parquet(path)
+    pieces = spark.read.parquet(path)
+    total = pieces.agg(F.sum("n")).first()[0] or 0
+    frequent = pieces.filter((F.col("n") * share >= total) & (F.length("piece") < 100)).select("piece", "packed").toArrow()
+    known |= dict(zip(frequent["piece"].to_pylist(), frequent["packed"].to_pylist()))
+
+    def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in parts(batch, text_col, _BATCH_BYTES):
+                found = [[p for p in set(split(text or "")) if p not in known] for text in part.column(text_col).to_pylist()]
+                keys = np.repeat(part.column("_row").to_numpy(), [len(x) for x in found])
+                yield pa.record_batch([pa.array(keys), pa.array([p for x in found for p in x], pa.string())], ["_row", "piece"])
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in parts(batch, text_col, _BATCH_BYTES):
+                texts = []
+                for text, own in zip(part.column(text_col).to_pylist(), part.column("_own")):
+                    here = dict(zip(own["piece"].values.to_pylist(), own["packed"].values.to_pylist())) if own.is_valid else {}
+                    texts.append(b"".join([known.get(p) or here[p] for p in split(text or "")]))
+                ends = np.cumsum([0, *map(len, texts)]) // 4
+                ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(texts), ">i4").astype(np.int32)))
+                yield pa.record_batch([*(part.column(c) for c in kept), ids], [*kept, "ids"])
+
+    # Rows that share a key only share their pieces, so the key needs no care for collisions or repeats.
+    kept = [c for c in docs.columns if c != "ids"]
+    keyed = docs.select(*kept, F.xxhash64(*[c for c in ("doc_id", text_col) if c in kept]).alias("_row"))
+    own = (keyed.select("_row", text_col).mapInArrow(rare, "_row long, piece string").repartition("piece").distinct()
+           .join(pieces.select("piece", "packed"), "piece").groupBy("_row")
+           .agg(F.collect_list("piece").alias("piece"), F.collect_list("packed").alias("packed"))
+           .select("_row", F.struct("piece", "packed").alias("_own")))
+    schema = docs.select(kept).schema.add("ids", ArrayType(IntegerType()))
+    return keyed.join(own, "_row", "left").mapInArrow(look_up, schema)
+
+
+def decode_ids(rows: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+    """Replace ``ids`` by ``packed``, the ids as little-endian unsigned 32-bit integers, and ``decoded``, the bytes they stand for.
+
+    Null ids give two nulls.
     """
-    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    buckets = pieces // 3 + 1
-    chosen = texts.select(F.col(id_col).alias("_id")).filter("_id is not null").distinct().orderBy(F.xxhash64("_id")).limit(limit)
-    seen = (texts.join(F.broadcast(chosen), F.col(id_col) == F.col("_id"))
-            .select(F.explode(F.regexp_extract_all(text_col, F.lit(PATTERN), F.lit(0))).alias("piece"))
-            .groupBy("piece").count().filter("count > 1 and length(piece) < 100").orderBy(F.desc("count"), "piece").limit(pieces))
-    found = (encoder.add(seen.repartition(partitions, "piece").select("piece"), "ids", lambda tables: encode(tables, F.col("piece"))).filter("size(ids) > 1")
-             .groupBy(place(F.col("piece"), buckets).alias("place")).agg(F.to_json(F.map_from_entries(F.collect_list(F.struct("piece", "ids")))).alias("map")))
-    dealt = ["{}"] * buckets
-    for at, text in found.collect():
-        dealt[at] = text
-    return BytePairs(encoder.ranks, dealt)
+    tokens = [b""] * (max(ranks.values()) + 1)
+    for token, rank in ranks.items():
+        tokens[rank] = token
+    kept = [c for c in rows.columns if c not in ("ids", "packed", "decoded")]
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for begin in range(0, batch.num_rows, 500):
+                part = batch.slice(begin, 500)
+                ids = [x.values.to_numpy(zero_copy_only=False) if x.is_valid else None for x in part.column("ids")]
+                packed = [None if x is None else x.astype("<u4").tobytes() for x in ids]
+                decoded = [None if x is None else b"".join([tokens[i] for i in x.tolist()]) for x in ids]
+                yield pa.record_batch([*(part.column(c) for c in kept), pa.array(packed, pa.binary()), pa.array(decoded, pa.binary())],
+                                      [*kept, "packed", "decoded"])
+
+    return rows.select(*kept, "ids").mapInArrow(decode, rows.select(kept).schema.add("packed", "binary").add("decoded", "binary"))

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quoteflow.llm.byte_pairs import BytePairs, decode, encode, learn_frequent_pieces, packed, read_ranks, using
+from quoteflow.llm.byte_pairs import decode_ids, encode_texts, read_ranks
 from quoteflow.llm.mixing import mix_sources, tempered_weights
 from quoteflow.llm.quality_rules import fit_quality, score_quality
 from quoteflow.llm.repeated_passages import remove_repeated_passages
@@ -93,10 +93,7 @@ def token_ids(spark: SparkSession, data_dir: str, ranks: str | None = None) -> D
 
     ``ranks`` names a ``.tiktoken`` file; by default the multilingual one in the folder ``TOKENIZER_DIR``.
     """
-    documents = _table(spark, data_dir, "documents")
-    encoder = BytePairs(read_ranks(ranks or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")))
-    encoder = learn_frequent_pieces(encoder, documents)
-    digests = lambda tables: using(encode(tables, F.col("text")), lambda ids: F.struct(
-        F.size(ids).cast("long").alias("n_tokens"), F.sha2(packed(ids), 256).alias("ids_sha256"),
-        F.sha2(decode(tables, ids), 256).alias("decoded_sha256")))
-    return encoder.add(documents.select("doc_id", "text"), "digests", digests).select("doc_id", "digests.*")
+    loaded = read_ranks(ranks or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    encoded = encode_texts(_table(spark, data_dir, "documents").select("doc_id", "text"), loaded)
+    return decode_ids(encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids"), loaded).select(
+        "doc_id", "n_tokens", F.sha2("packed", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -119,16 +119,16 @@ def test_token_ids_match_the_reference_encoder(spark):
     pattern = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
     plain = tiktoken.Encoding("own", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
     values = ["It'll cost 12345 € \n\n  now\t", "", None, "日本語 éàü 👍🏽　x", "<|endoftext|>", "aaaaaaaaaaaaaaaaaaaaaa", "zzyx qwrtz"]
-    encoder = byte_pairs.BytePairs(ranks)
-    both = lambda tables: byte_pairs.using(byte_pairs.encode(tables, F.col("text")), lambda ids: F.struct(
-        ids.alias("ids"), byte_pairs.packed(ids).alias("packed"), byte_pairs.decode(tables, ids).alias("back")))
-    documents = table(spark, values)
-    rows = encoder.add(documents, "found", both).select("doc_id", "found.*").collect()
-    learned = byte_pairs.learn_frequent_pieces(encoder, documents)
-    assert sorted(rows) == sorted(learned.add(documents, "found", both).select("doc_id", "found.*").collect())
+    documents = table(spark, values).withColumn("ids", F.lit("replaced"))
+    encoded = byte_pairs.encode_texts(documents, ranks)
+    rows = byte_pairs.decode_ids(encoded.withColumn("kept", F.col("ids")), ranks).collect()
+    assert len(rows) == len(values) + 1 and {r.component for r in rows} == {"c"}
     for r in rows:
-        assert r.ids == plain.encode_ordinary(values[r.doc_id] or "") and bytes(r.back).decode() == (values[r.doc_id] or "")
-        assert bytes(r.packed) == b"".join(i.to_bytes(4, "little") for i in r.ids)
+        assert r.kept == plain.encode_ordinary(values[r.doc_id] or "") and bytes(r.decoded).decode() == (values[r.doc_id] or "")
+        assert bytes(r.packed) == b"".join(i.to_bytes(4, "little") for i in r.kept)
+    joined = byte_pairs.encode_texts(documents, ranks, share=1)  # no piece is frequent, so all are joined
+    assert sorted(tuple(r.ids) for r in joined.collect()) == sorted(tuple(r.kept) for r in rows)
+    assert byte_pairs.encode_texts(documents.limit(0), ranks).count() == 0
 
 
 def test_secrets_and_redaction(spark):

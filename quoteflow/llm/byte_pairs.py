@@ -90,13 +90,15 @@ def fold(tables: Column, piece: Column) -> Column:
 def fold_pieces(pieces: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """Rows with a column ``packed``: the ids of the text in ``piece``, four bytes each, highest first."""
     # As a scalar subquery the tables reach every task once, and plans show only their name.
-    # It can't stand inside a higher-order function, so it comes as a column, named only once.
+    # It can't stand inside a higher-order function, so it comes as a column, named only once. Rows must come straight from
+    # a shuffle: only then does Spark put the subquery in the column's place instead of copying the tables into every row.
     kind = "size long, bytes array<int>, merges array<map<string,int>>"
     read = pieces.sparkSession.createDataFrame([(merge_tables(ranks),)], "data string").select(F.from_json("data", kind).alias("t"))
     tables = read.select(F.struct("t.size", "t.bytes", F.transform("t.merges", lambda m: F.transform_keys(
         m, lambda pair, _: pair.cast("long"))).alias("merges"))).scalar()
     packed = lambda t: F.unhex(F.array_join(F.transform(fold(t, F.col("piece")), lambda i: F.lpad(F.hex(i), 8, "0")), ""))
-    return pieces.withColumn("_tables", tables).select(*pieces.columns, using(F.col("_tables"), packed).alias("packed"))
+    dealt = pieces.repartition(int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions")), "piece")
+    return dealt.withColumn("_tables", tables).select(*pieces.columns, using(F.col("_tables"), packed).alias("packed"))
 
 
 def encode_texts(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text", share: int = 500_000) -> DataFrame:

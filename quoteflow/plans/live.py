@@ -25,6 +25,13 @@ def decode_delimited_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.decode_delimited_quotes(read_table(spark, data_dir, "quote_feed"))
 
 
+def delimited_quote_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refused feed records per capture and reason; their text is kept in a quarantine table below the work folder."""
+    path = new_work_dir(spark, "quote-rejects")
+    feeds.delimited_quote_rejects(read_table(spark, data_dir, "quote_feed")).write.parquet(path)
+    return feeds.delimited_reject_counts(spark.read.parquet(path))
+
+
 def snapshot_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """One decoded quote per poll and symbol."""
     return cl.snapshot_quotes(decode_delimited_quotes(spark, data_dir))

@@ -66,9 +66,9 @@ def _with_reason(recs: DataFrame) -> DataFrame:
     for pos in OPTIONAL_NUMERIC_FIELDS.values():
         fields_ok = fields_ok & ((n <= pos) | _numeric_ok(_field_text(pos)))
     price = _numeric_value(_field_text(NUMERIC_FIELDS["price"]))
-    reason = (F.when(n < MIN_FIELDS, "short_record")
-              .when(~fields_ok, "unparseable_number")
-              .when(price <= 0, "nonpositive_price"))
+    reason = (F.when(n < MIN_FIELDS, "short")
+              .when(~fields_ok, "unparseable")
+              .when(price <= 0, "non_positive"))
     return recs.withColumn("reason", reason)
 
 
@@ -104,16 +104,17 @@ def decode_delimited_quotes(quote_feed: DataFrame) -> DataFrame:
 
 
 def delimited_quote_rejects(quote_feed: DataFrame) -> DataFrame:
-    """Refused records: ``capture_id``, ``rec_no``, ``symbol`` and ``reason``."""
+    """Refused records with their place, the first reason that applies, and their fields as text."""
     recs = _with_reason(_feed_records(quote_feed))
-    return keep_where(recs, F.col("reason").isNotNull()).select("capture_id", "rec_no", "symbol",
-                                                                 "reason")
+    return keep_where(recs, F.col("reason").isNotNull()).select(
+        "capture_id", "rec_no", "symbol", "reason", "snapshot_ts", F.array_join("_f", "~").alias("record"))
 
 
-def delimited_reject_counts(quote_feed: DataFrame) -> DataFrame:
-    """Refused records counted per capture and reason."""
-    return (delimited_quote_rejects(quote_feed).groupBy("capture_id", "reason")
-            .agg(F.count(F.lit(1)).alias("records")))
+def delimited_reject_counts(rejects: DataFrame) -> DataFrame:
+    """Refused records counted and listed per capture and reason."""
+    return (rejects.groupBy("capture_id", "reason")
+            .agg(F.min("snapshot_ts").alias("snapshot_ts"), F.count(F.lit(1)).alias("record_count"),
+                 F.sort_array(F.collect_list("rec_no")).alias("rec_nos")))
 
 
 # --------------------------------------------------------- JSON quote service

@@ -40,10 +40,10 @@ def test_delimited_decoding_edge_cases(spark):
     assert rows["sz000002"].volume == 0
     assert rows["bj830001"].market == "sh"
     rejects = {(r.symbol, r.reason) for r in feeds.delimited_quote_rejects(feed).collect()}
-    assert rejects == {("sz000001", "short_record"), ("sz000003", "unparseable_number"),
-                       ("sz000004", "nonpositive_price")}
-    counts = feeds.delimited_reject_counts(feed).collect()
-    assert sum(r.records for r in counts) == 3
+    assert rejects == {("sz000001", "short"), ("sz000003", "unparseable"),
+                       ("sz000004", "non_positive")}
+    counts = feeds.delimited_reject_counts(feeds.delimited_quote_rejects(feed)).collect()
+    assert sum(r.record_count for r in counts) == 3
 
 
 def test_rounding_is_half_away_from_zero(spark):

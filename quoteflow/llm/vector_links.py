@@ -4,13 +4,18 @@ A filter is a random direction; a vector passes it when their cosine is over
 the cap height. Two close vectors pass a common filter far more often than two
 unrelated ones. The directions are products of short random codes, one for
 each block of dimensions, so a vector finds all filters that it passes from a
-few sorted partial products instead of trying them one by one. Vectors that
-pass the same filter are compared exactly, in double precision.
+few partial products instead of trying them one by one. Filters that share a
+code are not independent, so a pair that passes one tends to pass many and
+others pass none. Therefore there are many small families of filters, each with
+codes and a random rotation of its own: they miss a pair independently of each
+other, however its energy is spread over the dimensions. Vectors that pass the
+same filter are compared exactly, in double precision.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +27,8 @@ from quoteflow.session import work_root
 
 #: Most vectors compared in one block; about as many filter entries in one comparing task.
 BLOCK, COMPARED_AT_ONCE = 1000, 40_000
+#: Random pairs on which the miss rate of a family of filters is measured.
+MEASURED_PAIRS = 1000
 
 
 def _passing(dimensions: int, cosine: float, cap: float) -> tuple[float, float]:
@@ -37,21 +44,22 @@ def _passing(dimensions: int, cosine: float, cap: float) -> tuple[float, float]:
     return np.trapezoid(first, t) / whole, np.trapezoid(first * both, t) / whole
 
 
-class CapFilters:
-    """Filter directions for vectors of one length, made to measure for a number of vectors.
+@lru_cache
+def _cap_and_codes(dimensions: int, vectors: int, cosine: float) -> tuple[float, int]:
+    """Cap that about one unrelated vector passes, and codes for a pair with this cosine to pass one common filter on average."""
+    caps = np.linspace(0.05, 0.95, 181)
+    cap = float(next((c for c in caps if _passing(dimensions, cosine, c)[0] * max(vectors, 64) <= 1), caps[-1]))
+    return cap, int(np.ceil(np.sqrt(1 / _passing(dimensions, cosine, cap)[1])))
 
-    The cap is as high as lets about one unrelated vector pass each filter;
-    there are as many filters as let a pair with exactly ``cosine`` pass
-    ``hits`` common ones on average, which misses one such pair in e^hits.
-    """
 
-    def __init__(self, dimensions: int, vectors: int, cosine: float, hits: float, seed: int = 7):
-        caps = np.linspace(0.05, 0.95, 181)
-        enough = [c for c in caps if _passing(dimensions, cosine, c)[0] * max(vectors, 64) <= 1] or [caps[-1]]
-        self.cap = float(enough[0])
-        self.codes = int(np.ceil(np.sqrt(hits / _passing(dimensions, cosine, self.cap)[1])))
+class CapFilters:
+    """One family of filter directions for vectors of one length, made to measure for a number of vectors."""
+
+    def __init__(self, dimensions: int, vectors: int, cosine: float, family: int, seed: int = 7):
+        self.cap, self.codes = _cap_and_codes(dimensions, vectors, cosine)
         self.half = dimensions // 2
-        random = np.random.default_rng([seed, dimensions])
+        random = np.random.default_rng([seed, dimensions, family])
+        self.rotation = np.linalg.qr(random.standard_normal((dimensions, dimensions)))[0]
         self.parts = []
         for n in (self.half, dimensions - self.half):
             code = random.standard_normal((self.codes, n))
@@ -59,16 +67,34 @@ class CapFilters:
 
     def passed(self, unit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Filter number and row of every (filter, unit vector) over the cap."""
-        one, two = unit[:, :self.half] @ self.parts[0], unit[:, self.half:] @ self.parts[1]
-        best_one, best_two = one.max(axis=1), two.max(axis=1)
-        filters, rows = [], []
-        for r in range(len(unit)):
-            i = np.flatnonzero(one[r] >= self.cap - best_two[r])
-            j = np.flatnonzero(two[r] >= self.cap - best_one[r])
-            a, b = np.nonzero(one[r, i][:, None] + two[r, j][None, :] >= self.cap)
-            filters.append(i[a] * self.codes + j[b])
-            rows.append(np.full(len(a), r))
-        return np.concatenate(filters), np.concatenate(rows)
+        turned = unit @ self.rotation
+        one, two = turned[:, :self.half] @ self.parts[0], turned[:, self.half:] @ self.parts[1]
+        row, i = np.nonzero(one >= self.cap - two.max(axis=1, keepdims=True))
+        other, j = np.nonzero(two >= self.cap - one.max(axis=1, keepdims=True))
+        count = np.bincount(other, minlength=len(unit))
+        left = np.repeat(np.arange(len(row)), count[row])  # each first half with every second half of its row
+        right = np.arange(len(left)) + np.repeat((np.cumsum(count) - count)[row] - np.cumsum(count[row]) + count[row], count[row])
+        over = one[row[left], i[left]] + two[other[right], j[right]] >= self.cap
+        return (i[left] * self.codes + j[right])[over], row[left][over]
+
+
+def families_needed(dimensions: int, vectors: int, cosine: float, hits: float) -> int:
+    """Number of families that together miss one in e^``hits`` pairs with exactly this cosine.
+
+    Each family's own miss rate is measured on random pairs; the rates multiply.
+    """
+    random, families, missed = np.random.default_rng([11, dimensions]), 0, 0.0
+    while missed > -hits:
+        one, two = random.standard_normal((2, MEASURED_PAIRS, dimensions))
+        one /= np.linalg.norm(one, axis=1, keepdims=True)
+        two -= (one * two).sum(axis=1, keepdims=True) * one
+        two *= np.sqrt(1 - cosine**2) / np.linalg.norm(two, axis=1, keepdims=True)
+        family = CapFilters(dimensions, vectors, cosine, families)
+        keys = [filters * MEASURED_PAIRS + rows for filters, rows in map(family.passed, (one, cosine * one + two))]
+        met = len(np.unique(np.intersect1d(*keys) % MEASURED_PAIRS))
+        missed += np.log((MEASURED_PAIRS - met + 1) / (MEASURED_PAIRS + 1))
+        families += 1
+    return families
 
 
 def _units(vectors: pa.Array) -> np.ndarray:
@@ -78,24 +104,25 @@ def _units(vectors: pa.Array) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def _filter(count: int, cosine: float, hits: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _filter(count: int, cosine: float, families: dict[int, int]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def entries(part: pa.RecordBatch, n: int, filters: np.ndarray, of: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(filters * 65536 + n % 65536), part.column("id").take(pa.array(of))], ["filter", "id"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        made: dict[int, CapFilters] = {}
         for batch in batches:
             length = batch.column("length").to_numpy()
             for n in np.unique(length).tolist():
                 rows = np.flatnonzero(length == n)
-                if n >= 8 and n not in made:
-                    made[n] = CapFilters(n, count, cosine, hits)
-                for begin in range(0, len(rows), 1000):
-                    part = batch.take(pa.array(rows[begin:begin + 1000]))
-                    if n >= 8:
-                        filters, of = made[n].passed(_units(part.column("vector")))
-                    else:  # so few directions that all such vectors meet
-                        filters, of = np.zeros(part.num_rows, np.int64), np.arange(part.num_rows)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(filters * 65536 + n % 65536), *(part.column(c).take(pa.array(of)) for c in ("id", "vector"))],
-                        ["filter", "id", "vector"])
+                parts = [batch.take(pa.array(rows[begin:begin + 1000])) for begin in range(0, len(rows), 1000)]
+                if n not in families:  # so few directions that all such vectors meet
+                    yield from (entries(part, n, np.zeros(part.num_rows, np.int64), np.arange(part.num_rows)) for part in parts)
+                    continue
+                units = [_units(part.column("vector")) for part in parts]
+                for family in range(families[n]):
+                    made = CapFilters(n, count, cosine, family)
+                    for part, unit in zip(parts, units):
+                        filters, of = made.passed(unit)
+                        yield entries(part, n, filters + family * made.codes**2, of)
     return run
 
 
@@ -136,6 +163,8 @@ def linked_vectors(vectors: DataFrame, cosine: float = 0.9, hits: float = 20.0,
     linked directly), ``component_id`` (smallest id reachable by links, itself
     included) and ``kept`` (whether the row stands for its component).
 
+    A pair with a cosine of exactly ``cosine`` is missed once in e^``hits``, closer ones less often.
+
     Equal vectors are compared once and counted as often as they occur. A null
     or zero vector, or one with a null or non-finite component, links with
     nothing, as do vectors of different lengths. Rows that repeat an id count
@@ -148,10 +177,13 @@ def linked_vectors(vectors: DataFrame, cosine: float = 0.9, hits: float = 20.0,
     single = (rows.filter("key is not null and row_id is not null").groupBy("key")
               .agg(F.min("row_id").alias("id"), F.count("*").alias("copies"), F.first("vector").alias("vector"))
               .withColumn("length", F.size("vector")).checkpoint())
-    count = single.count()
-    entries = single.select("id", "vector", "length").mapInArrow(_filter(count, cosine, hits), f"filter long, id long, vector {single.schema['vector'].dataType.simpleString()}")
+    lengths = dict(single.groupBy("length").count().collect())
+    count = sum(lengths.values())
+    families = {n: families_needed(n, count, cosine, hits) for n in lengths if n >= 8}
+    entries = single.select("id", "vector", "length").mapInArrow(_filter(count, cosine, families), "filter long, id long")
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), count // 2000)
-    links = (deal_groups(entries, "filter", "id", BLOCK, tasks).groupBy("large", "task", "i", "j")
+    # Most filters hold one vector only, so the vectors themselves come in once those are gone.
+    links = (deal_groups(entries, "filter", "id", BLOCK, tasks).join(single.select("id", "vector"), "id").groupBy("large", "task", "i", "j")
              .applyInArrow(_compare("filter", cosine, False), "a long, b long"))
     joined = connected_components(links).withColumnRenamed("node", "id").checkpoint()
     n_links = (deal_groups(single.join(joined, "id").select("component", "id", "copies", "vector"), "component", "id", BLOCK, tasks)

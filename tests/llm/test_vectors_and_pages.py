@@ -30,6 +30,24 @@ def test_vector_links_match_all_pairs(spark):
     assert all((got[i].n_links, got[i].component_id, got[i].kept) == (0, i, True) for i in range(300, 305))
 
 
+def test_isolated_pairs_are_linked_however_their_energy_is_spread(spark):
+    draw, n, size = np.random.default_rng(9), 900, 32
+    spread = np.ones((n, size))
+    spread[300:600, size // 2:] = 0.3  # most of the energy in one half
+    spread[600:, size // 2:] = 0  # all of it
+    one, other = draw.standard_normal((2, n, size)) * spread
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    other -= (one * other).sum(axis=1, keepdims=True) * one
+    other /= np.linalg.norm(other, axis=1, keepdims=True)
+    cosine = draw.uniform(0.901, 0.93, (n, 1))
+    rows = np.concatenate([one, cosine * one + np.sqrt(1 - cosine**2) * other])
+    df = spark.createDataFrame([(i, r.tolist()) for i, r in enumerate(rows)], "vec_id long, embedding array<double>")
+    got = {r.vec_id: r.n_links for r in linked_vectors(df).collect()}
+    linked = (rows @ rows.T >= 0.9).sum(axis=1) - 1
+    assert (linked == 1).mean() > 0.9
+    assert [got[i] for i in range(2 * n)] == linked.tolist()
+
+
 def test_archives_round_trip(spark, scratch):
     html = ["<p>é</p>", None, "", "<p>é</p>", "WARC/1.1\r\n\r\nnot a header", "x" * 300_000]
     pages = spark.createDataFrame([(i, f"http://a.example/{i}" if i else None, h) for i, h in enumerate(html)], "page_id long, url string, html string")

@@ -1,5 +1,6 @@
 """Operators on texts against plain computations, with null, empty, repeated and very long rows."""
 
+import base64
 import hashlib
 import os
 import random
@@ -8,6 +9,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from quoteflow.llm import byte_pairs, fingerprints, mixing, quality_rules, secrets, toxic_passages
 from quoteflow.llm.repeated_passages import remove_repeated_passages
 from quoteflow.llm.shingle_join import similar_groups
@@ -147,6 +149,20 @@ def test_secrets_and_redaction(spark):
                    3: ("random:4:24", "see [SECRET] there"), 4: ("", values[4]), 5: ("", None), 6: ("", ""), 7: ("assign:0:24", "[SECRET]")}
 
 
+def test_token_table_keeps_the_mixture(spark, scratch, monkeypatch):
+    with open(f"{scratch}/byte_bpe_multi_50k.tiktoken", "wb") as ranks:  # single bytes only
+        ranks.writelines(base64.b64encode(bytes([i])) + b" %d\n" % i for i in range(256))
+    monkeypatch.setenv("TOKENIZER_DIR", scratch)
+    rows = [(None if i == 5 else i, None if i % 9 == 0 else "ab"[i % 4 == 0], f"text {i}", 90_000) for i in range(120)]
+    docs = spark.createDataFrame([*rows, rows[1]], "doc_id long, source string, text string, n_chars long")
+    got = corpus_pipeline.encode_tokens(spark, docs, scratch).collect()
+    assert sorted(bytes(r.ids).decode() for r in got) == sorted(r[2] for r in [*rows, rows[1]])
+    places = [(r.slot, r.place) for r in got]
+    assert places == sorted(places)
+    slots = {r.doc_id: r.slot for r in mixing.mix_sources(docs, mixing.tempered_weights(docs)).collect()}
+    assert all(r.slot == slots[r.doc_id] for r in got if r.source == "b" and r.doc_id not in (None, 1))
+
+
 def test_fingerprints(spark):
     values = texts(20)
     got = fingerprints.fingerprint(table(spark, values).select("doc_id", "text")).collect()

@@ -1,9 +1,8 @@
 """Secrets in texts: known shapes, and strings that look drawn at random.
 
 Two Markov models of characters, one of random strings and one of ordinary
-words and identifiers, are counted from labelled samples. A long string with
-letters and digits whose log-likelihood ratio favours the random model is a
-secret too. Everything is column expressions.
+words, names and paths, are counted from labelled samples. A long string with
+letters and digits whose log-likelihood ratio favours the random model is a secret too. Everything is column expressions.
 """
 
 from __future__ import annotations
@@ -19,6 +18,8 @@ ACCESS_KEY = r"AKIA[A-Z0-9]{12,}"
 HEX = r"[0-9a-f]{32,}"
 #: Strings that the character models judge: 16 or more characters, a letter and a digit among them.
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])(?=[0-9+/_=-]*+[A-Za-z])[A-Za-z0-9+/_=-]{16,}"
+# Ordinary strings to learn from; a longer run is data, not a name.
+NAME = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{6,100}+(?![A-Za-z0-9+/_=-])"
 KINDS = ("assign", "access", "hex", "random")
 
 #: Characters that the models tell apart; all others are one more.
@@ -52,17 +53,19 @@ def _places(value: Column) -> Column:
     return F.transform(F.split(value, ""), lambda c: F.position(c, F.lit(ALPHABET)))
 
 
-def character_model(samples: DataFrame, value_col: str = "value", random_col: str = "random") -> list[float]:
+def character_model(samples: DataFrame, value_col: str = "value", random_col: str = "random",
+                    count_col: str = "n") -> list[float]:
     """Log-likelihood ratio (random against ordinary) of each pair of neighbouring characters.
 
-    ``samples`` holds labelled strings. Pairs are counted in Spark; only the
+    ``samples`` holds labelled strings, each counted ``count_col`` times, or once if there is no such column. Pairs are counted in Spark; only the
     table of pairs, 63 by 63 at most, comes to the driver. Null values and
     labels are left out.
     """
     n = len(ALPHABET) + 1
-    places = samples.filter(F.col(random_col).isNotNull()).select(F.col(random_col).alias("random"), _places(F.col(value_col)).alias("p"))
-    pairs = places.select("random", F.explode(F.expr("transform(sequence(1, greatest(size(p) - 1, 1)), i -> struct(p[i - 1] as a, p[i] as b))")).alias("x"))
-    counts = pairs.filter("x.b is not null").groupBy("random", "x.a", "x.b").count().collect()
+    times = F.col(count_col) if count_col in samples.columns else F.lit(1)
+    places = samples.filter(F.col(random_col).isNotNull()).select(F.col(random_col).alias("random"), times.alias("n"), _places(F.col(value_col)).alias("p"))
+    pairs = places.select("random", "n", F.explode(F.expr("transform(sequence(1, greatest(size(p) - 1, 1)), i -> struct(p[i - 1] as a, p[i] as b))")).alias("x"))
+    counts = pairs.filter("x.b is not null").groupBy("random", "x.a", "x.b").agg(F.sum("n")).collect()
     seen = {True: [[0] * n for _ in range(n)], False: [[0] * n for _ in range(n)]}
     for random, a, b, count in counts:
         seen[bool(random)][a][b] += count
@@ -88,21 +91,22 @@ def _likelihood_ratio(value: Column, model: list[float]) -> Column:
     return F.aggregate(_places(value), F.struct(F.lit(-1).alias("last"), F.lit(0.0).alias("sum")), step, lambda state: state["sum"])
 
 
-def labelled_strings(texts: DataFrame, limit: int = 300, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Labelled samples from at most ``limit`` texts: ``value``, ``random``.
+def labelled_strings(texts: DataFrame, text_col: str = "text") -> DataFrame:
+    """Labelled samples from all texts: ``value``, ``random`` and ``n``, the number of times it occurs.
 
-    Random are the values of known shapes, and digests of words in the usual
-    spellings; ordinary are the words themselves. The texts are drawn by a
-    hash of their id, whose list is broadcast.
+    Ordinary are the words, names and paths of the texts outside known shapes
+    of secrets, each also joined to a date, as texts may lack such names. Random are digests in hex,
+    in base 64 and in small letters; they do not depend on the texts.
     """
-    chosen = texts.select(F.col(id_col).alias("_id")).filter("_id is not null").distinct().orderBy(F.xxhash64("_id")).limit(limit)
-    sample = texts.join(F.broadcast(chosen), F.col(id_col) == F.col("_id")).select(F.col(text_col).alias("text"))
-    secret = sample.select(F.explode(known_secrets(F.col("text"))).alias("x")).select(
-        F.when(F.col("x.rank") == 0, F.regexp_extract("x.value", ASSIGNED, 2)).otherwise(F.col("x.value")).alias("value"), F.lit(True).alias("random"))
-    words = sample.select(F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit("[A-Za-z_-]{6,}"), F.lit(0)))).alias("value")).distinct()
-    digest = F.unhex(F.sha2("value", 256))
-    return (secret.unionByName(words.withColumn("random", F.lit(False)))
-            .unionByName(words.select(F.explode(F.array(F.base64(digest), F.lower(F.hex(digest)))).alias("value"), F.lit(True).alias("random"))))
+    bare = F.regexp_replace(F.regexp_replace(F.col(text_col), ASSIGNED, " "), f"{ACCESS_KEY}|{HEX}", " ")
+    day = F.date_add(F.lit("2000-01-01").cast("date"), F.pmod(F.hash("value"), F.lit(10_000)))
+    names = (texts.select(F.explode(F.regexp_extract_all(bare, F.lit(NAME), F.lit(0))).alias("value")).groupBy("value").agg(F.count("*").alias("n"))
+             .select(F.explode(F.array("value", F.concat(F.lit("-"), "value", F.date_format(day, "-yyyy-MM-dd/yyyy/MM/dd/")))).alias("value"), "n"))
+    numbers = texts.sparkSession.range(0, 10_000, 1, 1)
+    digest = F.unhex(F.sha2(F.col("id").cast("string"), 256))
+    spelled = F.array(F.base64(digest), F.lower(F.hex(digest)), F.regexp_replace(F.lower(F.base64(digest)), "[^a-z]", ""))
+    drawn = numbers.select(F.explode(spelled).alias("value"), F.lit(1).cast("long").alias("n"))
+    return names.withColumn("random", F.lit(False)).unionByName(drawn.withColumn("random", F.lit(True)))
 
 
 def find_secrets(text: Column, model: list[float], threshold: float = 12.0) -> Column:

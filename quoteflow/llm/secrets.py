@@ -2,7 +2,7 @@
 
 Two Markov models of characters, one of random strings and one of ordinary
 words, names and paths, are counted from labelled samples. A long string with
-letters and digits whose log-likelihood ratio favours the random model is a secret too. Everything is column expressions.
+a letter whose log-likelihood ratio favours the random model is a secret too. Everything is column expressions.
 """
 
 from __future__ import annotations
@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 ASSIGNED = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS_KEY = r"AKIA[A-Z0-9]{12,}"
 HEX = r"[0-9a-f]{32,}"
-#: Strings that the character models judge: 16 or more characters, a letter and a digit among them.
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])(?=[0-9+/_=-]*+[A-Za-z])[A-Za-z0-9+/_=-]{16,}"
+#: Strings that the character models judge: 16 or more characters, a letter among them.
+CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[0-9+/_=-]*+[A-Za-z])[A-Za-z0-9+/_=-]{16,}"
 # Ordinary strings to learn from; a longer run is data, not a name.
 NAME = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{6,100}+(?![A-Za-z0-9+/_=-])"
 KINDS = ("assign", "access", "hex", "random")

@@ -149,7 +149,7 @@ def test_secrets_and_redaction(spark):
                    3: ("random:4:24", "see [SECRET] there"), 4: ("", values[4]), 5: ("", None), 6: ("", ""), 7: ("assign:0:24", "[SECRET]")}
 
 
-def test_dated_names_stay(spark):
+def test_dated_names_stay_and_keys_of_letters_go(spark):
     # Made-up texts and keys.
     draw = random.Random(12)
     parts = ["market", "annual", "report", "server", "windows", "opens", "higher", "news", "release", "notes", "under", "standing"]
@@ -157,7 +157,7 @@ def test_dated_names_stay(spark):
                                  "doc_id long, text string")
     model = secrets.character_model(secrets.labelled_strings(docs))
     clean = ["annual-report-2021-05-12", "/news/2021/05/12/market-opens-higher", "windows-server-2019", "release-notes-under-standing"]
-    keys = ["x7Kq9ZpL2mVw8RtB4nYc"]
+    keys = ["qzxvkjwpgmzrtbfd", "XkQpZvRtLmWyBnHs", "hTqLzWvKpXgRbNcYjMfD", "x7Kq9ZpL2mVw8RtB4nYc"]
     found = secrets.find_secrets(F.col("text"), model)
     rows = spark.createDataFrame([(f"see {x} there",) for x in clean + keys], "text string").select("text", secrets.redact(F.col("text"), found).alias("left"))
     assert {r.text[4:-6]: r.left for r in rows.collect()} == {x: f"see {x} there" for x in clean} | {x: "see [SECRET] there" for x in keys}

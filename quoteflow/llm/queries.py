@@ -8,7 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quoteflow.llm.byte_pairs import decode_ids, encode_texts, read_ranks
+from quoteflow.llm.collocations import collocations
 from quoteflow.llm.mixing import mix_sources, tempered_weights
+from quoteflow.llm.personal_data import find_personal_data
+from quoteflow.llm.personal_data import spans_text as personal_spans_text
 from quoteflow.llm.quality_rules import fit_quality, score_quality
 from quoteflow.llm.repeated_passages import remove_repeated_passages
 from quoteflow.llm.secrets import KINDS, character_model, find_secrets, labelled_strings, spans_text
@@ -97,3 +100,18 @@ def token_ids(spark: SparkSession, data_dir: str, ranks: str | None = None) -> D
     encoded = encode_texts(_table(spark, data_dir, "documents").select("doc_id", "text"), loaded)
     return decode_ids(encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids"), loaded).select(
         "doc_id", "n_tokens", F.sha2("packed", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of two to four words in each language whose parts stand together most often."""
+    return collocations(_table(spark, data_dir, "documents"), least=30, longest=4, top=2000)
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number and place of the personal data in each document."""
+    found = find_personal_data(_table(spark, data_dir, "documents"))
+    base = ("email", "ip", "card", "phone")
+    count = lambda kind: F.size(F.filter("spans", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    known = F.filter("spans", lambda x: x["kind"].isin(*base))
+    return found.select("doc_id", *map(count, base), F.sha2(personal_spans_text(known), 256).alias("base_sha256"),
+                        personal_spans_text(F.col("spans")).alias("spans"))

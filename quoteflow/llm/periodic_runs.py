@@ -21,7 +21,7 @@ from pyspark.sql.types import StructField, StructType
 from quoteflow.llm.words import parts, split_words, windows
 
 #: Bytes of text that are searched at a time.
-SEARCHED_AT_ONCE = 4 << 20
+SEARCHED_AT_ONCE = 1 << 20
 
 # Two primes and bases; equal sums under both mean equal words but for one chance in 2^61.
 _PRIMES = ((2**31 - 1, 1_162_261_467), (2**31 - 19, 1_977_326_743))

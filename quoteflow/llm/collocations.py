@@ -1,11 +1,12 @@
 """Phrases whose words keep company, mined from all texts with the help of a sample.
 
 A sample proposes phrases that may be frequent. One pass over all texts counts
-those exactly, and with them the negative border: phrases that were not
-proposed, though all their parts were. A border phrase that turns out frequent
-means the sample missed something, so another pass counts what that phrase
-makes possible, with all that may follow from it, which closes the search. The
-sample thus decides how much is counted in vain, never what is found.
+those, and with them the negative border: phrases that were not proposed,
+though all their parts were. A border phrase that turns out frequent means the
+sample missed something, so the next pass counts also what that phrase makes
+possible, with all that may follow from it, which closes the search. That pass
+counts by the text of the phrases, so the result is exact. The sample decides
+how much is counted in vain, never what is found.
 """
 
 from __future__ import annotations
@@ -22,17 +23,14 @@ from pyspark.sql import functions as F
 from quoteflow.llm.words import mix, parts, span_hasher, split_words
 from quoteflow.session import work_root
 
-#: Bytes of text that are counted at a time, and bounds of the filter of known phrases in bits.
-COUNTED_AT_ONCE, FEWEST_BITS, MOST_BITS = 2 << 20, 1 << 20, 1 << 29
-_CHUNK = 1 << 16
+#: Bytes of text that are counted at a time, bytes of text whose phrases one task adds up, and the largest filter in bits.
+COUNTED_AT_ONCE, ADDED_AT_ONCE, MOST_BITS = 2 << 20, 16 << 20, 1 << 29
 
 _IS_MARK = np.zeros(256, bool)
 _IS_MARK[list(b".,;:!?\n\v\f\r")] = True
 _IS_GAP = _IS_MARK.copy()
 _IS_GAP[list(b" \t")] = True
 
-_COUNTS = "lang string, size int, phrase string, n long"
-
 
 def _salts(langs: pa.Array) -> np.ndarray:
     """A 64-bit number for each language, so equal words of two languages differ."""
@@ -47,56 +45,90 @@ def _has(known: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (known[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 > 0
 
 
-def _filter_of(phrases: DataFrame, n_bits: int) -> np.ndarray:
-    """Filter of ``n_bits`` bits with one set for each phrase. The bits are set in Spark; only they come to the driver."""
-    shift = np.uint64(64 - n_bits.bit_length() + 1)
-
-    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            words = split_words(batch.column("phrase"), separator=_IS_GAP)
-            salted = mix(words.hashes ^ _salts(batch.column("lang"))[words.owner()])
-            place = span_hasher(salted)(words.first[:-1], words.first[1:]) >> shift
-            yield pa.RecordBatch.from_arrays([pa.array((place // _CHUNK).astype(np.int32)), pa.array((place % _CHUNK).astype(np.int32))], ["chunk", "place"])
-
-    def pack(table: pa.Table) -> pa.Table:
-        bits = np.zeros(_CHUNK, np.uint8)
-        bits[table.column("place").to_numpy()] = 1
-        return pa.table({"chunk": table.column("chunk")[:1], "bits": pa.array([np.packbits(bits, bitorder="little").tobytes()])})
-
-    packed = (phrases.select("lang", "phrase").mapInArrow(places, "chunk int, place int").distinct()
-              .groupBy("chunk").applyInArrow(pack, "chunk int, bits binary").toArrow())
-    found = np.zeros((n_bits // _CHUNK, _CHUNK // 8), np.uint8)
-    for chunk, bits in zip(packed.column("chunk").to_pylist(), packed.column("bits").to_pylist()):
-        found[chunk] = np.frombuffer(bits, np.uint8)
-    return found.reshape(-1)
+class _Phrases:
+    """All phrases of some texts by their first word and size, as hashes that differ between languages."""
 
+    def __init__(self, part: pa.RecordBatch):
+        self.words = split_words(part.column("text"), lower=True, separator=_IS_GAP)
+        self.owner = self.words.owner()
+        self.salted = mix(self.words.hashes ^ _salts(part.column("lang"))[self.owner])
+        marks = np.cumsum(_IS_MARK[self.words.data], dtype=np.int32)[self.words.starts]
+        self.piece = np.cumsum(np.r_[False, (marks[1:] != marks[:-1]) | (self.owner[1:] != self.owner[:-1])]) if len(marks) else marks
 
-def _count(longest: int, known: np.ndarray | None, before: np.ndarray | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Counts of the phrases of each part of the texts.
+    def likely(self, longest: int, proposed: np.ndarray | None, frequent: np.ndarray | None) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Size, places and hashes of the phrases that may be frequent.
 
-    With ``known``, a longer phrase counts only if it is known without its
-    first and without its last word. With ``before``, phrases that the pass
-    with that filter counted are left out, and those that it could not know
-    count as known, so nothing frequent is left for yet another pass.
+        Those are the phrases whose parts, without the first and without the
+        last word, are all ``proposed`` (the proposals and their negative
+        border); with ``frequent``, those of them that it holds, and whatever
+        the missing proposals kept out.
+        """
+        n, hasher = len(self.owner), span_hasher(self.salted)
+        at, missed = np.arange(n), np.zeros(n, bool)
+        for size in range(1, longest + 1):
+            hashes = hasher(at, at + size)
+            good, known = np.ones(len(at), bool), np.ones(len(at), bool) if proposed is None else _has(proposed, hashes)
+            if frequent is not None:
+                good = missed | _has(frequent, hashes)
+            yield size, at[good], hashes[good]
+            holds, held = np.zeros(n + 1, bool), np.zeros(n + 1, bool)
+            holds[at], held[at] = good if frequent is not None else known, known & ~missed
+            at = at[holds[at] & holds[at + 1]]
+            at = at[at + size < n]
+            at = at[self.piece[at] == self.piece[at + size]]
+            missed = ~(held[at] & held[at + 1])
+
+
+def _frequent(texts: DataFrame, n_bytes: int, enough: int, longest: int, proposed: np.ndarray | None = None) -> np.ndarray:
+    """Filter of all phrases counted ``enough`` times, of those that ``proposed`` lets through.
+
+    Hashes are dealt by value, and each task that adds up a range of them
+    returns its part of the filter; only that comes to the driver.
     """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    deals = 1 << (n_bytes // ADDED_AT_ONCE).bit_length()
+    n_bits = min(MOST_BITS, deals * ADDED_AT_ONCE // 16)
+    log = np.uint64(64 - deals.bit_length() + 1)
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in parts(batch, "text", COUNTED_AT_ONCE):
-                yield from count(part)
+                hashes, counts = np.unique(np.concatenate([h for _, _, h in _Phrases(part).likely(longest, proposed, None)]), return_counts=True)
+                deal = (hashes >> log if deals > 1 else hashes * np.uint64(0)).astype(np.int64)
+                cut = np.flatnonzero(np.r_[True, deal[1:] != deal[:-1]]) if len(deal) else np.zeros(0, np.int64)
+                rows = [(int(deal[b]), hashes[b:e].tobytes(), counts[b:e].astype(np.int32).tobytes()) for b, e in zip(cut, np.r_[cut[1:], len(deal)])]
+                yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.int32(), pa.binary(), pa.binary()))],
+                                                 ["deal", "hashes", "counts"])
+
+    def add(table: pa.Table) -> pa.Table:
+        hashes = np.frombuffer(b"".join(table.column("hashes").to_pylist()), np.uint64)
+        counts = np.frombuffer(b"".join(table.column("counts").to_pylist()), np.int32)
+        order = np.argsort(hashes)
+        hashes = hashes[order]
+        first = np.flatnonzero(np.r_[True, hashes[1:] != hashes[:-1]])
+        often = hashes[first][np.add.reduceat(counts[order], first, dtype=np.int64) >= enough]
+        bits = np.zeros(n_bits // deals, np.uint8)
+        bits[(often >> np.uint64(64 - n_bits.bit_length() + 1)) % np.uint64(len(bits))] = 1
+        return pa.table({"deal": table.column("deal")[:1], "bits": pa.array([np.packbits(bits, bitorder="little").tobytes()])})
+
+    added = (texts.mapInArrow(tally, "deal int, hashes binary, counts binary").groupBy("deal")
+             .applyInArrow(add, "deal int, bits binary").toArrow())
+    found = np.zeros((deals, n_bits // deals // 8), np.uint8)
+    for deal, bits in zip(added.column("deal").to_pylist(), added.column("bits").to_pylist()):
+        found[deal] = np.frombuffer(bits, np.uint8)
+    return found.reshape(-1)
+
 
-    def count(part: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        langs, words = part.column("lang"), split_words(part.column("text"), lower=True, separator=_IS_GAP)
-        if not len(words.starts):
-            return
-        owner = words.owner()
+def _spell(longest: int, proposed: np.ndarray, frequent: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Text and count of the phrases of each part that may be frequent, and its number of words as size 0."""
+    def spell(part: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        langs, phrases = part.column("lang"), _Phrases(part)
+        words, owner, salted = phrases.words, phrases.owner, phrases.salted
         letters = np.r_[0, np.cumsum(words.ends - words.starts)].astype(np.int32)
         spelled = pa.Array.from_buffers(pa.string(), len(owner), [None, pa.py_buffer(letters), pa.py_buffer(words.data[~_IS_GAP[words.data]])])
-        marks = np.cumsum(_IS_MARK[words.data], dtype=np.int32)[words.starts]
-        piece = np.cumsum(np.r_[False, (marks[1:] != marks[:-1]) | (owner[1:] != owner[:-1])])
-        salted = mix(words.hashes ^ _salts(langs)[owner])
-        hasher = span_hasher(salted)
-
-        def rows(size: int, at: np.ndarray, hashes: np.ndarray) -> pa.RecordBatch:
+        yield pa.RecordBatch.from_arrays(
+            [langs, pa.array(np.zeros(len(langs), np.int32)), pa.array([""] * len(langs)), pa.array(np.bincount(owner, minlength=len(langs)))],
+            ["lang", "size", "phrase", "n"])
+        for size, at, hashes in phrases.likely(longest, proposed, frequent):
             coded = pa.array(hashes).dictionary_encode()
             group, first = coded.indices.to_numpy(), np.zeros(len(coded.dictionary), np.int64)
             first[group[::-1]] = at[::-1]
@@ -104,31 +136,12 @@ def _count(longest: int, known: np.ndarray | None, before: np.ndarray | None) ->
             for j in range(size):
                 odd |= salted[first[group] + j] != salted[at + j]
             one = np.r_[first, at[odd]]
-            phrase = pc.binary_join_element_wise(*(spelled.take(pa.array(one + j)) for j in range(size)), " ")
-            return pa.RecordBatch.from_arrays(
-                [langs.take(pa.array(owner[one])), pa.array(np.full(len(one), size, np.int32)), phrase,
+            yield pa.RecordBatch.from_arrays(
+                [langs.take(pa.array(owner[one])), pa.array(np.full(len(one), size, np.int32)),
+                 pc.binary_join_element_wise(*(spelled.take(pa.array(one + j)) for j in range(size)), " "),
                  pa.array(np.r_[np.bincount(group[~odd], minlength=len(first)), np.ones(odd.sum(), np.int64)])], ["lang", "size", "phrase", "n"])
 
-        if before is None:
-            total = np.bincount(owner, minlength=len(langs))
-            yield pa.RecordBatch.from_arrays([langs, pa.array(np.zeros(len(langs), np.int32)), pa.array([""] * len(langs)), pa.array(total)],
-                                             ["lang", "size", "phrase", "n"])
-        at, fresh = np.arange(len(owner)), np.full(len(owner), before is None)
-        for size in range(1, longest + 1):
-            hashes = hasher(at, at + size)
-            if fresh.any():
-                yield rows(size, at[fresh], hashes[fresh])
-            # Whether the phrase at each place may be frequent, and whether an earlier pass took it for that.
-            likely, taken = np.zeros(len(owner) + 1, bool), np.zeros(len(owner) + 1, bool)
-            likely[at] = True if known is None else _has(known, hashes)
-            if before is not None:
-                likely[at] |= fresh
-                taken[at] = ~fresh & _has(before, hashes)
-            at = at[likely[at] & likely[at + 1]]
-            at = at[at + size < len(piece)]
-            at = at[piece[at] == piece[at + size]]
-            fresh = ~(taken[at] & taken[at + 1])
-    return run
+    return lambda batches: (rows for batch in batches for part in parts(batch, "text", COUNTED_AT_ONCE) for rows in spell(part))
 
 
 def phrase_counts(documents: DataFrame, least: int = 30, longest: int = 4, share: float = 0.1, lang_col: str = "lang",
@@ -136,25 +149,19 @@ def phrase_counts(documents: DataFrame, least: int = 30, longest: int = 4, share
     """Exact number of occurrences of every phrase that has at least ``least`` in its language.
 
     Returns ``lang``, ``size`` (words), ``phrase`` and ``n``; a row of size 0
-    and without text holds the number of all words of the language. ``share`` is the part of the documents
-    that proposes phrases.
+    and without text holds the number of all words of the language. ``share``
+    is the part of the documents that proposes phrases.
     """
-    spark = documents.sparkSession
-    work_root(spark)  # lets checkpoints work in a session that names no folder
+    work_root(documents.sparkSession)  # lets checkpoints work in a session that names no folder
     texts = documents.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"),
                              F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
-
-    def counted(rows: DataFrame, known: np.ndarray | None, before: np.ndarray | None, enough: int) -> DataFrame:
-        counts = rows.mapInArrow(_count(longest, known, before), _COUNTS).groupBy("lang", "size", "phrase").agg(F.sum("n").alias("n"))
-        return counts.filter((F.col("n") >= enough) | (F.col("size") == 0)).checkpoint()
-
+    n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     # A phrase that is just frequent is expected least * share times in the sample; half of that is enough to be proposed.
-    proposed = counted(texts.sample(share, 1), None, None, max(1, round(least * share / 2))).filter("size > 0")
-    n_bits = min(MOST_BITS, max(FEWEST_BITS, 1 << (16 * proposed.count()).bit_length()))
-    known = _filter_of(proposed, n_bits)
-    found = counted(texts, known, None, least)
-    wider = known | _filter_of(found.filter(F.col("size").between(1, longest - 1)), n_bits)
-    return found if (wider == known).all() else found.unionByName(counted(texts, wider, known, least))
+    proposed = _frequent(texts.sample(share, 1), n_bytes, max(1, round(least * share / 2)), longest)
+    frequent = _frequent(texts, n_bytes, least, longest, proposed)
+    return (texts.mapInArrow(_spell(longest, proposed, frequent), "lang string, size int, phrase string, n long")
+            .groupBy("lang", "size", "phrase").agg(F.sum("n").alias("n"))
+            .filter((F.col("n") >= least) | (F.col("size") == 0)).checkpoint())
 
 
 def collocations(documents: DataFrame, least: int = 30, longest: int = 4, top: int = 2000, absorbed: int = 80, share: float = 0.1,

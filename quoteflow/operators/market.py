@@ -174,6 +174,33 @@ def changed_quotes(snapshot: DataFrame, include_ts: bool = False) -> DataFrame:
             .select("snapshot_ts", "stock_code", "stock_name", "price", "change_percent", "volume"))
 
 
+def day_changes(snapshot: DataFrame) -> DataFrame:
+    """What a change feed must keep of each day: quotes that changed within it, and its first and last ones.
+
+    Takes all quotes of the symbols on those days. ``changed``, ``first`` and
+    ``last`` say why a quote is kept. Whether a day's first quote is a change
+    depends on an earlier day, so ``changes_between_days`` decides it when the
+    feed is read; a late poll then touches no day but its own.
+    """
+    by_time = Window.partitionBy("stock_code", "snap_date").orderBy("snapshot_ts")
+    body = F.struct(*[c for c in snapshot.columns if c not in CONTENT_EXCLUDED])
+    marked = snapshot.withColumn("snap_date", F.to_date("snapshot_ts")).select(
+        "*", F.lag(body).over(by_time).alias("_prev"), F.lead("snapshot_ts").over(by_time).isNull().alias("last"))
+    marked = marked.withColumn("first", F.col("_prev").isNull())
+    return (marked.withColumn("changed", ~F.col("first") & ~body.eqNullSafe(F.col("_prev")))
+            .filter("changed or first or last").drop("_prev"))
+
+
+def changes_between_days(marked: DataFrame) -> DataFrame:
+    """The change feed from the kept quotes of all days; equals ``changed_quotes`` over all quotes."""
+    body = F.struct(*[c for c in marked.columns if c not in (*CONTENT_EXCLUDED, "snap_date", "changed", "first", "last")])
+    edges = marked.filter("first or last").withColumn(
+        "_prev", F.lag(body).over(Window.partitionBy("stock_code").orderBy("snapshot_ts")))
+    opened = edges.filter(F.col("first") & (F.col("_prev").isNull() | ~body.eqNullSafe(F.col("_prev"))))
+    return marked.filter("changed").unionByName(opened.drop("_prev")).select(
+        "snapshot_ts", "stock_code", "stock_name", "price", "change_percent", "volume")
+
+
 # ------------------------------------------------------- per trade date, ticks
 def _valid_tick() -> Column:
     price, volume = F.col("price"), F.col("volume")

@@ -17,6 +17,8 @@ whole in one atomic step (see ``versioned``).
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -178,19 +180,28 @@ def create_empty(spark: SparkSession, path: str, schema: T.StructType,
 def replace_groups(spark: SparkSession, path: str, schema: T.StructType, rows: DataFrame,
                    groups: DataFrame, group_cols: list[str], partition: str,
                    skip_empty: bool = True) -> None:
-    """Replace every stored row of the given groups with ``rows``.
+    """Replace every stored row of the given groups with ``rows``; read the table with ``read_groups``.
 
     ``groups`` lists the recomputed groups (for example the snapshots a
     micro-batch touched). ``partition`` must be determined by the group, so
-    only partitions holding touched groups are read and rewritten. Groups
-    here only ever grow, so a touched partition always has rows to write.
+    only partitions holding touched groups are read and rewritten. Each of
+    them also gets a blank row, so that one left without groups is rewritten
+    too.
     """
     if skip_empty and groups.isEmpty():
         return
     cols = [f.name for f in schema.fields]
-    stored = spark.read.schema(schema).parquet(path).select(*cols)
+    stored = read_groups(spark, path, schema, partition)
     kept = (stored.filter(in_partitions(partition, groups))
             .join(groups.select(*group_cols).distinct(), group_cols, "left_anti"))
-    merged = kept.unionByName(rows.select(*cols)).checkpoint(eager=True)
+    blank = groups.select(partition).distinct().select(
+        *[F.col(f.name) if f.name == partition else F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
+    merged = kept.select(*cols).unionByName(rows.select(*cols)).unionByName(blank).checkpoint(eager=True)
     (merged.hint("rebalance", partition).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(path))
+
+
+def read_groups(spark: SparkSession, path: str, schema: T.StructType, partition: str) -> DataFrame:
+    """A table kept by ``replace_groups``, without its blank rows."""
+    filled = [F.col(f.name).isNotNull() for f in schema.fields if f.name != partition]
+    return spark.read.schema(schema).parquet(path).select(*schema.names).filter(reduce(or_, filled))

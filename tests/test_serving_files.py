@@ -7,6 +7,7 @@ from quoteflow.operators import serving as sv
 from quoteflow.plans import serving as serving_jobs
 from quoteflow.sources import files
 from quoteflow.sources import serving as st
+from quoteflow.sources import versioned
 
 TICKS = ("seq bigint, stock_code string, market string, stock_name string, ts timestamp_ntz, "
          "trade_date date, price double, change double, change_percent double, volume bigint, "
@@ -53,7 +54,7 @@ def test_company_upsert_keeps_unwritten_columns_and_nulls_overwrite(spark, scrat
     seeded = spark.createDataFrame(
         [("000001", "old", "sz", "种业", dt.date(2001, 1, 1), T0, T0, 0, 0)],
         table.stored_schema)
-    seeded.write.mode("overwrite").parquet(path)
+    versioned.replace_table(seeded, path)
     decoded = spark.createDataFrame(
         [(5, 0, T0 + dt.timedelta(hours=1), None, "000001", None)],
         "capture_id bigint, rec_no int, snapshot_ts timestamp_ntz, market string, stock_code string, "

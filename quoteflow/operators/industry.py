@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from quoteflow.operators.warehouse import (
     LATEST_COMPANY_INFO_SQL,
+    LOAD_INDUSTRY_INDEX_SQL,
     VALID_BARS_SQL,
     latest_company_info,
     valid_bars,
@@ -85,6 +86,28 @@ def top_stocks_per_industry(performance: DataFrame, top: int = 3) -> DataFrame:
             .filter(F.col("rank") <= top))
 
 
+
+def industry_relative_performance(enriched: DataFrame, index: DataFrame) -> DataFrame:
+    """Each stock's daily changes against those of its industry's index.
+
+    ``index`` holds one row per industry code and date. Names are matched
+    without outer spaces; of several codes with one name, the smallest counts.
+    Days without a change on either side are left out. ``beta`` is the slope
+    of the stock's change on the index's, null when the index never moves. All
+    measures add up from parts, so a stock's bars need not meet in one task.
+    """
+    name = lambda c: F.expr(f"trim(BOTH ' ' FROM {c})")
+    moves = (index.groupBy(name("industry_name").alias("industry"), "trade_date")
+             .agg(F.min(F.struct("industry_code", F.col("change_percent").cast("double").alias("m"))).alias("x"))
+             .select("industry", "trade_date", "x.m"))
+    stocks = enriched.select("stock_code", name("industry").alias("industry"), "trade_date", F.col("change_percent").cast("double").alias("s"))
+    pairs = stocks.join(moves, ["industry", "trade_date"]).filter("s is not null and m is not null")
+    return pairs.groupBy("stock_code").agg(
+        F.max("industry").alias("industry"), F.count("*").alias("days"), F.avg(F.col("s") - F.col("m")).alias("avg_excess"),
+        F.count_if(F.col("s") > F.col("m")).alias("days_ahead"),
+        F.when(F.min("m") < F.max("m"), F.covar_pop("s", "m") / F.var_pop("m")).alias("beta"))
+
+
 # Reference SQL (DuckDB dialect) for the operators above.
 ENRICH_BARS_SQL = f"""
 SELECT b.stock_code, b.trade_date, b.closing_price, b.trading_volume, b.trading_amount,
@@ -133,3 +156,14 @@ SELECT 'industry_daily_change' AS output, count(*)::BIGINT AS row_count FROM ({I
 UNION ALL SELECT 'consecutive_up_days', count(*)::BIGINT FROM ({LONGEST_UP_STREAK_SQL})
 UNION ALL SELECT 'top3_stocks', count(*)::BIGINT FROM ({TOP_STOCKS_PER_INDUSTRY_SQL})
 """
+
+INDUSTRY_RELATIVE_PERFORMANCE_SQL = f"""
+WITH m AS (SELECT trim(industry_name, ' ') AS industry, trade_date, change_percent::DOUBLE AS m FROM ({LOAD_INDUSTRY_INDEX_SQL})
+           QUALIFY row_number() OVER (PARTITION BY trim(industry_name, ' '), trade_date ORDER BY industry_code) = 1),
+p AS (SELECT stock_code, trim(e.industry, ' ') AS industry, change_percent::DOUBLE AS s, m
+      FROM ({ENRICH_BARS_SQL}) e JOIN m ON m.industry = trim(e.industry, ' ') AND m.trade_date = e.trade_date
+      WHERE change_percent IS NOT NULL AND m IS NOT NULL)
+SELECT stock_code, max(industry) AS industry, count(*) AS days, avg(s - m) AS avg_excess, count_if(s > m)::BIGINT AS days_ahead,
+       CASE WHEN min(m) < max(m) THEN covar_pop(s, m) / var_pop(m) END AS beta
+FROM p GROUP BY stock_code
+"""

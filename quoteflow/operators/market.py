@@ -174,6 +174,26 @@ def changed_quotes(snapshot: DataFrame, include_ts: bool = False) -> DataFrame:
             .select("snapshot_ts", "stock_code", "stock_name", "price", "change_percent", "volume"))
 
 
+def bar_start(ts: str, minutes: int) -> Column:
+    """A time rounded down to a whole number of ``minutes`` since midnight."""
+    since = F.hour(ts) * 60 + F.minute(ts)
+    return F.date_trunc("day", ts).cast("timestamp_ntz") + F.make_dt_interval(mins=since - since % minutes)
+
+
+def intraday_bars(ticks: DataFrame, minutes: int = 5) -> DataFrame:
+    """Open, high, low, close, closing volume and number of ticks per symbol and ``minutes``.
+
+    Only ticks with a positive price and volume count. Opening and closing
+    tick are the first and last by time, then delivery id.
+    """
+    valid = ticks.filter(F.coalesce((F.col("price") > 0) & ~F.isnan("price") & (F.col("volume") > 0), F.lit(False)))
+    at = F.struct("ts", "seq", "price", "volume")
+    bars = valid.groupBy("stock_code", bar_start("ts", minutes).alias("bar_start")).agg(
+        F.min(at).alias("first"), F.max(at).alias("last"), F.max("price").alias("high"), F.min("price").alias("low"), F.count("*").alias("ticks"))
+    return bars.select("stock_code", "bar_start", F.col("first.price").alias("open"), "high", "low",
+                       F.col("last.price").alias("close"), "last.volume", "ticks")
+
+
 def day_changes(snapshot: DataFrame) -> DataFrame:
     """What a change feed must keep of each day: quotes that changed within it, and its first and last ones.
 
@@ -357,3 +377,9 @@ SELECT trade_date, count(*)::BIGINT AS total_stocks, {_r2(_mean('price'))} AS av
        count_if(change_percent = 0)::BIGINT AS flat_count
 FROM days GROUP BY trade_date
 """
+
+INTRADAY_BARS_SQL = f"""
+SELECT stock_code, time_bucket(INTERVAL 5 MINUTE, ts, CAST(ts AS DATE)::TIMESTAMP) AS bar_start, arg_min(price, (ts, seq)) AS open,
+       max(price) AS high, min(price) AS low, arg_max(price, (ts, seq)) AS close, arg_max(volume, (ts, seq)) AS volume, count(*) AS ticks
+FROM ({TICKS_SQL}) WHERE price > 0 AND NOT isnan(price) AND volume > 0 GROUP BY ALL
+"""

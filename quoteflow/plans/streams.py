@@ -41,6 +41,22 @@ def analyze_snapshots(spark: SparkSession, data_dir: str, root: str | None = Non
     return lf.read_snapshot_statistics(spark, layout)
 
 
+def exchange_statistics_stream(spark: SparkSession, data_dir: str, root: str | None = None,
+                               trigger: str | None = AVAILABLE_NOW) -> DataFrame:
+    """Stream the captured feed; return the exchange breakdown of every poll from its table."""
+    layout = lf.LiveFeedLayout(root or new_work_dir(spark, "exchange_statistics"))
+    lf.start_snapshot_analysis(spark, stream_table(spark, data_dir, "quote_feed"), layout, trigger)
+    return lf.read_exchange_statistics(spark, layout)
+
+
+def quote_history_stream(spark: SparkSession, data_dir: str, root: str | None = None,
+                         trigger: str | None = AVAILABLE_NOW) -> DataFrame:
+    """Stream the captured feed; return each symbol's newest 200 cleaned quotes."""
+    layout = lf.LiveFeedLayout(root or new_work_dir(spark, "quote_history"))
+    lf.start_snapshot_analysis(spark, stream_table(spark, data_dir, "quote_feed"), layout, trigger)
+    return lf.read_quote_history(spark, layout)
+
+
 def _ingested(spark: SparkSession, data_dir: str, root: str | None, name: str,
               trigger: str | None) -> tk.TickLayout:
     layout = tk.TickLayout(root or new_work_dir(spark, name))
@@ -57,10 +73,18 @@ def tick_stream_ingest(spark: SparkSession, data_dir: str, root: str | None = No
 
 def rolling_history_stream(spark: SparkSession, data_dir: str, root: str | None = None,
                            n: int = 200, trigger: str | None = AVAILABLE_NOW) -> DataFrame:
-    """Ingest the topic, then keep each symbol's latest ``n`` ticks in keyed stream state."""
+    """Ingest the topic, then keep each symbol's latest ``n`` ticks."""
     layout = _ingested(spark, data_dir, root, "rolling_history", trigger)
     tk.start_rolling_history(spark, layout, n, trigger)
-    return tk.read_history(spark, layout)
+    return tk.read_history(spark, layout, n)
+
+
+def intraday_bars_stream(spark: SparkSession, data_dir: str, root: str | None = None, minutes: int = 5,
+                         trigger: str | None = AVAILABLE_NOW) -> DataFrame:
+    """Ingest the topic, then keep price bars of ``minutes`` per symbol."""
+    layout = _ingested(spark, data_dir, root, "intraday_bars", trigger)
+    tk.start_intraday_bars(spark, layout, minutes, trigger)
+    return tk.read_bars(spark, layout)
 
 
 def market_statistics_stream(spark: SparkSession, data_dir: str, root: str | None = None,
@@ -119,12 +143,8 @@ def tick_publish(spark: SparkSession, data_dir: str, root: str | None = None,
     ``streaming.ticks.start_tick_publish`` to publish to a broker instead.
     """
     layout = _ingested(spark, data_dir, root, "tick_publish", trigger)
-    out = layout.path("published")
-    ticks = tk.stream_ticks(spark, layout).select(*feeds.TICK_COLUMNS)
-    tk.start_tick_publish(spark, ticks, layout.checkpoint("tick_publish"), "parquet",
-                          {"path": out}, trigger)
-    return (spark.read.schema("key string, value string").parquet(out)
-            .select(F.col("key").alias("msg_key"), F.col("value").alias("msg_value")))
+    tk.start_tick_publish(spark, layout, trigger=trigger)
+    return tk.read_published(spark, layout)
 
 
 def forecast_auto(spark: SparkSession, data_dir: str, model_path: str | None = None, days: int = 5,

@@ -14,13 +14,16 @@ from quoteflow.operators import forecast as fc
 from quoteflow.operators import history as hs
 from quoteflow.operators import lookup as lk
 from quoteflow.plans.live import latest_snapshot
+from quoteflow.session import new_work_dir
 from quoteflow.sources import feeds
 from quoteflow.sources.tables import read_table
 
 
 def read_tick_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed ticks, one per delivered message, redeliveries kept."""
-    return feeds.decode_ticks(read_table(spark, data_dir, "tick_stream"))
+    """Typed ticks, one per delivered message, redeliveries kept; undecodable messages go to a quarantine table below the work folder."""
+    messages = read_table(spark, data_dir, "tick_stream")
+    feeds.tick_rejects(messages).write.parquet(new_work_dir(spark, "tick-rejects"))
+    return feeds.decode_ticks(messages)
 
 
 def ticks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,8 +8,11 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quoteflow.operators import audit as au
+from quoteflow.operators import forecast as fc
 from quoteflow.operators import industry as ind
 from quoteflow.operators import lookup as lk
+from quoteflow.operators import valuation as va
 from quoteflow.operators import warehouse as wh
 from quoteflow.schemas import WAREHOUSE_TABLES
 from quoteflow.session import new_work_dir
@@ -60,8 +63,10 @@ def top_stocks_per_industry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_financial_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current quarterly figures per company and period."""
-    return wh.load_financial_indicators(read_table(spark, data_dir, "financial_indicators"))
+    """Current quarterly figures per company and period; rows without a readable period go to a quarantine table below the work folder."""
+    rows = read_table(spark, data_dir, "financial_indicators")
+    wh.financial_indicator_rejects(rows).write.parquet(new_work_dir(spark, "indicator-rejects"))
+    return wh.load_financial_indicators(rows)
 
 
 def load_industry_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,3 +168,30 @@ def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = {name: spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
               for name in PROFILED_TABLES}
     return files.table_profile(tables)
+
+
+def valuation_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every valid bar with the company figures that were public on that day."""
+    return va.valuation_history(read_table(spark, data_dir, "daily_quote"), read_table(spark, data_dir, "financial_indicators"))
+
+
+def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error of each forecasting rule over every symbol's past bars."""
+    return fc.forecast_backtest(valid_bars(spark, data_dir))
+
+
+def industry_relative_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Excess, days ahead and sensitivity of each stock against its industry's index."""
+    return ind.industry_relative_performance(enrich_bars(spark, data_dir), load_industry_index(spark, data_dir))
+
+
+def ingest_audit(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Number of delivered items per source, day and outcome.
+
+    Every item is kept with its outcome in a table partitioned by outcome, so
+    the folders other than ``accepted`` and ``redelivery`` are the quarantine.
+    """
+    path = path or new_work_dir(spark, "ingest-audit")
+    tables = [read_table(spark, data_dir, t) for t in ("tick_stream", "quote_feed", "json_quotes", "watchlist", "financial_indicators")]
+    au.delivered_items(*tables).write.partitionBy("outcome").parquet(path)
+    return au.audit(spark.read.schema(au.ITEMS_SCHEMA).parquet(path))

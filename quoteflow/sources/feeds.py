@@ -110,6 +110,15 @@ def delimited_quote_rejects(quote_feed: DataFrame) -> DataFrame:
         "capture_id", "rec_no", "symbol", "reason", "snapshot_ts", F.array_join("_f", "~").alias("record"))
 
 
+def delimited_outcomes(quote_feed: DataFrame) -> DataFrame:
+    """Every record with the reason it is refused for, or null; a capture without records is ``no_record``."""
+    recs = keep_where(_with_reason(_feed_records(quote_feed)), F.lit(True)).select(
+        "capture_id", "rec_no", "snapshot_ts", "reason", F.array_join("_f", "~").alias("record"))
+    bare = quote_feed.filter(~F.coalesce(F.col("payload").rlike(RECORD_PATTERN), F.lit(False))).select(
+        "capture_id", F.lit(None).cast("int").alias("rec_no"), "snapshot_ts", F.lit("no_record").alias("reason"), F.col("payload").alias("record"))
+    return recs.unionByName(bare)
+
+
 def delimited_reject_counts(rejects: DataFrame) -> DataFrame:
     """Refused records counted and listed per capture and reason."""
     return (rejects.groupBy("capture_id", "reason")
@@ -121,10 +130,13 @@ def delimited_reject_counts(rejects: DataFrame) -> DataFrame:
 def _is_json(text: Column) -> Column:
     """Whether a text is one JSON value and nothing else.
 
-    ``from_json`` ignores what follows the value;
-    counting the elements of an array around the text does not.
+    ``from_json`` ignores what follows the value. So the text is put into an
+    array, once alone and once before a second element: a text that closes the
+    array itself gives the same length twice.
     """
-    return F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, F.lit(False))
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
+    followed = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]")))
+    return F.coalesce((alone == 1) & (followed == 2), F.lit(False))
 
 
 _JSON_RAW = "data string, _corrupt_record string"
@@ -139,7 +151,7 @@ def _json_quote_parts(json_quotes: DataFrame, watchlist: DataFrame) -> DataFrame
                                           F.col("code").alias("stock_code"),
                                           F.col("name").alias("stock_name")))
     parts = fenced(json_quotes.select(
-        "capture_id", "captured_at", "secid",
+        "capture_id", "captured_at", "secid", "body",
         raw.alias("_raw"), _finite(typed["data"]["f43"]).alias("_f43"), _is_json(F.col("body")).alias("_is_json")))
     data_is_object = F.json_object_keys(F.col("_raw")["data"]).isNotNull()
     is_object = F.col("_is_json") & F.col("_raw")["_corrupt_record"].isNull()
@@ -173,6 +185,11 @@ def json_quote_rejects(json_quotes: DataFrame, watchlist: DataFrame) -> DataFram
     return keep_where(parts, F.col("reason").isNotNull()).select("capture_id", "secid", "reason")
 
 
+def json_outcomes(json_quotes: DataFrame, watchlist: DataFrame) -> DataFrame:
+    """Every JSON response with the reason it is refused for, or null."""
+    return keep_where(_json_quote_parts(json_quotes, watchlist), F.lit(True)).select("capture_id", "captured_at", "body", "reason")
+
+
 # ---------------------------------------------------------------- tick topic
 TICK_COLUMNS = ["seq", "stock_code", "market", "stock_name", "ts", "trade_date", "price", "change",
                 "change_percent", "volume", "amount", "market_cap", "msg_ts"]
@@ -270,6 +287,11 @@ def tick_rejects(tick_stream: DataFrame) -> DataFrame:
     return keep_where(_tick_parts(tick_stream), F.col("reason").isNotNull()).select("msg_id", "reason")
 
 
+def tick_outcomes(tick_stream: DataFrame) -> DataFrame:
+    """Every message with the reason it cannot be decoded for, or null."""
+    return keep_where(_tick_parts(tick_stream), F.lit(True)).select("msg_id", "msg_ts", "msg_value", "reason")
+
+
 def encode_ticks(ticks: DataFrame) -> DataFrame:
     """Typed ticks as topic messages: key ``<code>.<SH|SZ>`` and a JSON value.
 

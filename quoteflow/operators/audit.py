@@ -31,7 +31,7 @@ def delivered_items(tick_stream: DataFrame, quote_feed: DataFrame, json_quotes:
     ticks = feeds.tick_outcomes(tick_stream).join(first, "msg_id", "left")
     tick = F.when(F.col("reason").isNull() & F.col("first").isNull(), "redelivery").otherwise(
         F.coalesce(F.element_at(F.create_map(*map(F.lit, ("not_a_json_object", "not_json", "invalid_code", "bad_code",
-                                                          "invalid_timestamp", "bad_time"))), "reason"), F.lit("accepted")))
+                                                          "invalid_timestamp", "bad_time"))), F.col("reason")), F.lit("accepted")))
     records = feeds.delimited_outcomes(quote_feed)
     json = feeds.json_outcomes(json_quotes, watchlist.dropDuplicates(["secid"]))
     priced = F.when(F.col("reason").isin("nonpositive_price"), "non_positive").when(F.col("reason") == "unknown_secid", "unknown_secid").when(

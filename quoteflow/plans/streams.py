@@ -23,6 +23,7 @@ from quoteflow.sources.tables import read_table, stream_table
 from quoteflow.streaming import live_feed as lf
 from quoteflow.streaming import ticks as tk
 from quoteflow.streaming.common import AVAILABLE_NOW
+from quoteflow.streaming.service import Service
 
 
 def live_feed_ingest(spark: SparkSession, data_dir: str, root: str | None = None,
@@ -119,20 +120,50 @@ def _history(spark: SparkSession, data_dir: str, n: int = 200) -> DataFrame:
     return recent_history(feeds.ingest_ticks(read_table(spark, data_dir, "tick_stream")), n)
 
 
-def retrain_stream(spark: SparkSession, data_dir: str, root: str | None = None,
-                   trigger: str | None = AVAILABLE_NOW,
-                   cfg: lstm.LSTMConfig = lstm.LSTMConfig()) -> DataFrame:
-    """Ingest the topic, then refit every symbol's model per trigger; return the last statuses."""
-    layout = _ingested(spark, data_dir, root, "retrain", trigger)
+STATUS_SCHEMA = "stock_code string, success boolean, message string, data_points int, round int"
+
 
+def _trainer(layout: tk.TickLayout, cfg: lstm.LSTMConfig):
+    """Function that fits every symbol's model from its history and replaces the model and status tables."""
     def train(history: DataFrame, batch_id: int) -> None:
         versioned.replace_table(lstm.train_models(history, cfg), layout.path("models"))
-        status = lstm.training_status(history, cfg).withColumn("round", F.lit(batch_id))
+        status = lstm.training_status(history, cfg).withColumn("round", F.lit(batch_id).cast("int"))
         versioned.replace_table(status, layout.path("training_status"))
+    return train
+
+
+def _ingest_and_train(spark: SparkSession, data_dir: str, topic: tk.TickLayout, every: float, cfg: lstm.LSTMConfig,
+                      feed: lf.LiveFeedLayout | None = None) -> DataFrame:
+    """Read the inputs while models are trained every so many seconds; return the statuses of a last round on all of it."""
+    train = _trainer(topic, cfg)
+    parts = {"ticks": tk.start_tick_ingest(spark, stream_table(spark, data_dir, "tick_stream"), topic, "0 seconds", wait=False)}
+    with Service(**parts) as service:
+        if feed:
+            parts["feed"] = service.streams["feed"] = lf.start_live_feed(
+                spark, stream_table(spark, data_dir, "quote_feed"), feed, "0 seconds", wait=False)
+        service.streams["training"] = tk.start_retraining(spark, topic, train, f"{every} seconds", wait=False)
+        service.read_all(*parts)
+    tk.start_retraining(spark, topic, train, AVAILABLE_NOW)
+    return versioned.read_table(spark, topic.path("training_status"), STATUS_SCHEMA).drop("round")
+
 
-    tk.start_retraining(spark, layout, train, trigger)
-    status = "stock_code string, success boolean, message string, data_points int, round int"
-    return versioned.read_table(spark, layout.path("training_status"), status).drop("round")
+def retrain_stream(spark: SparkSession, data_dir: str, root: str | None = None, every: float = 300,
+                   cfg: lstm.LSTMConfig = lstm.LSTMConfig()) -> DataFrame:
+    """Ingest the topic and refit every symbol's model each ``every`` seconds meanwhile; return the last statuses."""
+    return _ingest_and_train(spark, data_dir, tk.TickLayout(root or new_work_dir(spark, "retrain")), every, cfg)
+
+
+def live_service(spark: SparkSession, data_dir: str, root: str | None = None, every: float = 300,
+                 cfg: lstm.LSTMConfig = lstm.LSTMConfig()) -> DataFrame:
+    """Run quote feed, tick topic and model training side by side until the inputs are read.
+
+    Returns each symbol's latest quote beside the status of its model.
+    """
+    root = root or new_work_dir(spark, "live_service")
+    feed, topic = lf.LiveFeedLayout(f"{root}/feed"), tk.TickLayout(f"{root}/topic")
+    status = _ingest_and_train(spark, data_dir, topic, every, cfg, feed)
+    quotes = st.read_serving(spark, feed.serving, "stock_realtime").select("stock_code", "stock_name", "price", "change_percent", "update_time")
+    return quotes.join(status.select("stock_code", "data_points", "success"), "stock_code", "full_outer")
 
 
 def tick_publish(spark: SparkSession, data_dir: str, root: str | None = None,

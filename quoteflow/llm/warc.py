@@ -38,7 +38,9 @@ def capture_records(pages: DataFrame, date: str, min_bytes: int = 0, id_col: str
     """One WARC record (column ``record``) for each page; later captures of an equal payload become revisits.
 
     Of equal payloads of ``min_bytes`` or more, the smallest id is the
-    response. A null payload is empty; a null url is left out of the header.
+    response. A null payload is empty; a null url is left out of the header; a
+    page with a null id is always a response and has the record id
+    ``<urn:page:>``.
     """
     rows = pages.select(F.col(id_col).alias("id"), F.regexp_replace(F.col(url_col).cast("string"), r"[\r\n]", "").alias("url"),
                         F.encode(F.coalesce(F.col(html_col).cast("string"), F.lit("")), "UTF-8").alias("payload"))
@@ -50,7 +52,7 @@ def capture_records(pages: DataFrame, date: str, min_bytes: int = 0, id_col: str
     block = F.concat(F.lit(_HTTP), F.when(revisit, "").otherwise(F.decode("payload", "UTF-8")))
     record = F.concat(
         F.lit("WARC/1.1\r\n"), line("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
-        line("WARC-Record-ID", uri(F.col("id"))), line("WARC-Target-URI", F.col("url")), line("WARC-Date", F.lit(date)),
+        line("WARC-Record-ID", F.coalesce(uri(F.col("id")), F.lit("<urn:page:>"))), line("WARC-Target-URI", F.col("url")), line("WARC-Date", F.lit(date)),
         line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), "digest")), line("X-Payload-Length", F.octet_length("payload").cast("string")),
         line("WARC-Refers-To", F.when(revisit, uri(F.col("first_id")))),
         F.when(revisit, "WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest\r\n").otherwise(""),
@@ -86,17 +88,19 @@ def _records(stream: Iterator[bytes]) -> Iterator[tuple[dict[str, str], bytes, b
         held += piece or b""
 
 
-def _inflated(data: bytes, step: int = 1 << 20) -> Iterator[bytes]:
-    """The content of a gzip file with any number of members, in pieces."""
-    while data:
+def _inflated(data: bytes, read: int = 1 << 14, step: int = 1 << 20) -> Iterator[bytes]:
+    """The content of a gzip file with any number of members, in pieces. Each member gets only slices of the file."""
+    view, at = memoryview(data), 0
+    while at < len(view):
         member = zlib.decompressobj(31)
-        piece = member.decompress(data, step)
-        while piece or member.unconsumed_tail:
-            yield piece
-            piece = member.decompress(member.unconsumed_tail, step)
-        if not member.eof:
-            raise ValueError("the gzip stream is cut off")
-        data = member.unused_data
+        while not member.eof:
+            given = view[at:at + read]
+            piece = member.decompress(given, step)
+            at += len(given) - len(member.unconsumed_tail) - len(member.unused_data)
+            if piece:
+                yield piece
+            elif not given and not member.eof:
+                raise ValueError("the gzip stream is cut off")
 
 
 def _normalise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,10 +139,15 @@ def normalise_archives(spark: SparkSession, source: str, target: str) -> None:
      .write.partitionBy("kind", "name").text(target, lineSep="\0"))
 
 
+def _of_kind(files: DataFrame, kind: str) -> DataFrame:
+    """The files of one kind; a target without any archive has none, nor the column."""
+    return files.filter(F.col("kind") == kind) if "kind" in files.columns else files
+
+
 def read_index(spark: SparkSession, target: str) -> DataFrame:
     """The index of normalised archives: ``record_id, record_type, archive, offset, length``."""
     field = F.split("value", "\t")
-    return (spark.read.text(f"{target}/kind=index").filter(F.col("value") != "\0")
+    return (_of_kind(spark.read.text(target), "index").filter(F.col("value") != "\0")
             .select(field[0].alias("record_id"), field[1].alias("record_type"), field[2].alias("archive"),
                     field[3].cast("long").alias("offset"), field[4].cast("long").alias("length")))
 
@@ -170,5 +179,5 @@ def read_archives(spark: SparkSession, target: str) -> DataFrame:
     The size and digest of a response are taken from the payload itself; those
     of a revisit, which has none, from its header.
     """
-    return (spark.read.format("binaryFile").load(f"{target}/kind=archive").select("content")
+    return (_of_kind(spark.read.format("binaryFile").load(target), "archive").select("content")
             .mapInArrow(_parse, "record_id string, record_type string, url string, refers_to string, payload_bytes long, payload_digest string, payload binary"))

@@ -5,6 +5,7 @@ import gzip
 import hashlib
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from quoteflow.llm import warc
@@ -65,3 +66,22 @@ def test_archives_round_trip(spark, scratch):
     assert len(index) == len(html)
     for r in index:  # every record can be read alone
         assert r.record_id.encode() in gzip.decompress(files[r.archive][r.offset:r.offset + r.length])
+
+
+def test_archives_of_no_pages_and_of_pages_without_id(spark, scratch):
+    for name, rows in (("none", []), ("no-id", [(None, None, "a"), (2, None, "a")])):
+        pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+        warc.write_streams(warc.capture_records(pages, "2025-01-01T00:00:00Z"), f"{scratch}/{name}/streams")
+        warc.normalise_archives(spark, f"{scratch}/{name}/streams", f"{scratch}/{name}/records")
+        got = warc.read_archives(spark, f"{scratch}/{name}/records").orderBy("record_id").collect()
+        assert [(r.record_id, r.record_type) for r in got] == [("<urn:page:2>", "response"), ("<urn:page:>", "response")][:len(rows)]
+        assert warc.read_index(spark, f"{scratch}/{name}/records").count() == len(rows)
+
+
+def test_many_members_inflate_in_linear_time():
+    members = b"".join(gzip.compress(b"%d " % i * 40) for i in range(20_000))
+    content = b"".join(b"%d " % i * 40 for i in range(20_000))
+    assert b"".join(warc._inflated(members)) == content
+    assert b"".join(warc._inflated(gzip.compress(b"0" * 50_000_000))) == b"0" * 50_000_000
+    with pytest.raises(ValueError):
+        list(warc._inflated(members[:-9]))

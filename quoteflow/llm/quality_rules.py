@@ -182,7 +182,7 @@ def _lasso(design: np.ndarray, label: np.ndarray, penalty: float, start: float,
 def fit_quality(documents: DataFrame, labels: DataFrame, label: str = "quality", limit: int = 20_000, id_col: str = "doc_id",
                 text_col: str = "text") -> RuleModel:
     """Fit on a sample of at most ``limit`` labelled documents. Without labels of both kinds every text scores alike."""
-    sample = with_statistics(labelled_sample(documents, labels, label, limit, id_col, text_col), "label").toPandas()
+    sample = with_statistics(labelled_sample(documents, labels, label, limit, id_col, text_col), "label").toArrow().to_pandas()
     return fit_rules(sample[list(STATISTICS)].to_numpy(float), sample["label"].to_numpy(float))
 
 

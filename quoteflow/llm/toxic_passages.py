@@ -161,12 +161,13 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, label: str = "toxic",
     """
     sample = labelled_sample(documents, labels, label, limit, id_col, text_col).withColumn("third", F.pmod("draw", F.lit(3)))
     counts = (sample.filter("third > 0").select("text", "label").mapInArrow(_count, "place long, toxic long, total long")
-              .groupBy("place").agg(F.sum("toxic").alias("toxic"), F.sum("total").alias("total")).toPandas())
+              .groupBy("place").agg(F.sum("toxic").alias("toxic"), F.sum("total").alias("total")).toArrow())
     share = sample.filter("third > 0").agg(F.avg("label")).first()[0]
     model = ToxicityModel(np.zeros(1 << BITS, np.float32), np.zeros(1 << BITS, np.float32), min(max(share or 0.0, 0.001), 0.999))
-    model.toxic[counts["place"]], model.total[counts["place"]] = counts["toxic"], counts["total"]
+    place = counts["place"].to_numpy()
+    model.toxic[place], model.total[place] = counts["toxic"].to_numpy(), counts["total"].to_numpy()
     held = (sample.filter("third = 0").select("text", "label").mapInArrow(_examine(model, "label"), f"label int, {_EXAMINED}")
-            .select("label", "n_words", "best", "runs").toPandas())
+            .select("label", "n_words", "best", "runs").toArrow().to_pandas())
     clean = held[(held["label"] == 0) & (held["n_words"] > 0)]
     if len(clean) and held["label"].nunique() == 2:
         n, best = clean["n_words"].to_numpy(float), clean["best"].to_numpy(float)

@@ -183,9 +183,12 @@ def similar_groups(documents: DataFrame, shingle: int = 5, percent: int = 80, id
            .filter("id != least").select(F.col("id").alias("a"), F.col("least").alias("b")))
     candidates = (connected_components(met).withColumnRenamed("node", "id")
                   .join(classes.select(F.col("first_id").alias("id")).distinct(), "id").checkpoint())
-    volume = known.join(candidates, "id", "left_semi").agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    # Up to a million ids (8 MB) go to the texts; more are met by a shuffle.
+    ids = candidates.select("id")
+    near = known.join(F.broadcast(ids) if candidates.count() <= 1 << 20 else ids, "id", "left_semi")
+    volume = near.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), volume // COMPARED_AT_ONCE)
-    links = (known.dropDuplicates(["id"]).join(deal_groups(candidates, "component", "id", BLOCK, tasks), "id")
+    links = (near.dropDuplicates(["id"]).join(deal_groups(candidates, "component", "id", BLOCK, tasks), "id")
              .groupBy("large", "task", "i", "j").applyInArrow(_verify(shingle, percent), "a long, b long"))
     linked = connected_components(links).select(F.col("node").alias("first_id"), "component")
     return (sets.join(classes, ["key_a", "key_b"], "left").join(linked, "first_id", "left")

@@ -181,4 +181,17 @@ def backup_tables(spark: SparkSession, data_dir: str, root: str | None = None,
     build_serving_tables(spark, data_dir, root)
     tables = {name: st.read_serving(spark, root, name) for name in st.SERVING_TABLES}
     backup_root = backup_root or new_work_dir(spark, "backups")
-    return files.backup_tables(spark, tables, backup_root, run_time or _dt.datetime.now())
+    return files.backup_tables(spark, tables, backup_root, run_time or _dt.datetime.now(), st.row_versions(spark, root))
+
+
+def restore_backup(spark: SparkSession, data_dir: str, root: str | None = None, backup_root: str | None = None) -> DataFrame:
+    """Restore all serving tables from the newest backup; return the latest-quote table.
+
+    Without a ``backup_root`` the tables are first built from the inputs and backed up.
+    """
+    root = root or new_work_dir(spark, "serving")
+    if backup_root is None:
+        backup_root = new_work_dir(spark, "backups")
+        backup_tables(spark, data_dir, root, backup_root)
+    st.restore_tables(spark, files.newest_backup(spark, backup_root), root)
+    return st.read_serving(spark, root, "stock_realtime")

@@ -16,6 +16,7 @@ whole in one atomic step (see ``versioned``).
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quoteflow import schemas
+from quoteflow.sources import files
 from quoteflow.sources import versioned
 
 VERSION_COLUMNS = ["version_ts", "version_seq", "version_sub"]
@@ -62,7 +64,9 @@ SERVING_TABLES = {
 
 
 def table_path(root: str, name: str) -> str:
-    return f"{root.rstrip('/')}/{name}"
+    """Where a serving table lies. Tables restored from a backup lie in a folder of their own, which the root names."""
+    restored = versioned.in_use(SparkSession.builder.getOrCreate(), root)
+    return f"{root.rstrip('/')}/{restored}/{name}" if restored else f"{root.rstrip('/')}/{name}"
 
 
 def create_table(spark: SparkSession, path: str, table: ServingTable) -> None:
@@ -205,3 +209,38 @@ def read_groups(spark: SparkSession, path: str, schema: T.StructType, partition:
     """A table kept by ``replace_groups``, without its blank rows."""
     filled = [F.col(f.name).isNotNull() for f in schema.fields if f.name != partition]
     return spark.read.schema(schema).parquet(path).select(*schema.names).filter(reduce(or_, filled))
+
+
+def row_versions(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """Key and version of every stored row, which a backup keeps beside the tables."""
+    return {name: read_stored(spark, table_path(root, name), t).select(*t.keys, *VERSION_COLUMNS) for name, t in SERVING_TABLES.items()}
+
+
+def restore_tables(spark: SparkSession, backup: str, root: str) -> None:
+    """Make a complete backup folder the content of all serving tables below ``root``.
+
+    The tables are built in a new folder and checked against the backup's list
+    of row counts; only then are all of them put into use, in one atomic
+    step. If anything is missing or unreadable the job fails and the tables in
+    use stay as they are. A table that the backup lacks is restored empty.
+    """
+    counts = dict(spark.read.parquet(files.backup_listing(backup)).collect())
+    folder = f"restored-{uuid.uuid4().hex[:12]}"
+    for name, t in SERVING_TABLES.items():
+        path = f"{root.rstrip('/')}/{folder}/{name}"
+        create_table(spark, path, t)
+        if name not in counts:
+            continue
+        text = files.read_backup(spark, backup, name)
+        if text.columns != t.columns:
+            raise ValueError(f"the backup of {name} has other columns: {text.columns}")
+        rows = text.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in t.schema.fields])
+        rows = rows.join(spark.read.parquet(files.backup_versions(backup, name)), list(t.keys)).select(*t.stored_schema.names)
+        if t.partition:
+            rows.hint("rebalance", t.partition).write.mode("append").partitionBy(t.partition).parquet(path)
+        else:
+            versioned.replace_table(rows, path)
+        found = read_stored(spark, path, t).count()
+        if found != counts[name]:
+            raise ValueError(f"the backup of {name} has {found} rows instead of {counts[name]}")
+    versioned.use_folder(spark, root, folder)

@@ -21,7 +21,8 @@ def _file(spark: SparkSession, path: str, name: str):
     return file, file.getFileSystem(spark._jsc.hadoopConfiguration())
 
 
-def _in_use(spark: SparkSession, path: str) -> str | None:
+def in_use(spark: SparkSession, path: str) -> str | None:
+    """Name of the folder below ``path`` that is in use, if one was ever chosen."""
     file, store = _file(spark, path, "_current")
     if not store.exists(file):
         return None
@@ -35,11 +36,16 @@ def _in_use(spark: SparkSession, path: str) -> str | None:
 def replace_table(rows: DataFrame, path: str) -> None:
     """Make ``rows`` the content of the table at ``path``."""
     spark = rows.sparkSession
-    slot = _SLOTS[_in_use(spark, path) == _SLOTS[0]]
+    slot = _SLOTS[in_use(spark, path) == _SLOTS[0]]
     rows.hint("rebalance").write.mode("overwrite").parquet(f"{path.rstrip('/')}/{slot}")
+    use_folder(spark, path, slot)
+
+
+def use_folder(spark: SparkSession, path: str, folder: str) -> None:
+    """Put a folder below ``path`` into use, in one atomic step."""
     new, store = _file(spark, path, "_next")
     stream = store.create(new, True)
-    stream.write(bytearray(slot.encode()))
+    stream.write(bytearray(folder.encode()))
     stream.close()
     hadoop = spark._jvm.org.apache.hadoop.fs
     rename = getattr(hadoop, "Options$Rename")
@@ -52,13 +58,13 @@ def replace_table(rows: DataFrame, path: str) -> None:
 
 def create_table(spark: SparkSession, path: str, schema: T.StructType | str) -> None:
     """Create an empty table at ``path`` unless there is one."""
-    if _in_use(spark, path) is None:
+    if in_use(spark, path) is None:
         replace_table(spark.createDataFrame([], schema), path)
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     """The version in use. Read it before the table is replaced twice more."""
-    slot = _in_use(spark, path)
+    slot = in_use(spark, path)
     if slot is None:
         raise FileNotFoundError(f"no complete table at {path}")
     return spark.read.schema(schema).parquet(f"{path.rstrip('/')}/{slot}")

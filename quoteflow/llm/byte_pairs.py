@@ -3,34 +3,38 @@
 A text is cut by the tokenizer's split pattern, and each piece is encoded on
 its own: neighbouring symbols, at first single bytes, merge in the order of the
 ranks until no pair has one. Spark folds these merges with higher-order
-functions over a constant map of ranks, once for each distinct piece of the
-table. Texts then take the ids of their pieces: those of frequent pieces reach
-every task, those of all others are joined to the documents that hold them.
+functions over a constant map of ranks: once for each piece that is frequent in
+the table, and once for each other distinct piece of a stretch of documents.
+Documents stay where they are read; nothing but the counts of pieces is shuffled.
 """
 
 from __future__ import annotations
 
 import base64
 import json
-from collections import Counter
+from array import array
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
+from heapq import heapify, heappop, heappush
+from itertools import count as numbers
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StringType, StructField, StructType
 
-from quoteflow.llm.words import parts
+from quoteflow.llm.words import parts, text_bytes
 from quoteflow.session import new_work_dir
 
 # The split pattern of the rank files, with white space named by its Unicode property.
 PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"""
            r"""|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+""")
 
-_BATCH_BYTES = 1 << 24
-_HELD_PIECES = 200_000
+#: Bytes of text whose pieces are folded together, and longest piece that Spark folds.
+STRETCH, LONGEST = 32 << 20, 500
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -87,87 +91,135 @@ def fold(tables: Column, piece: Column) -> Column:
                                               lambda end: F.filter(end["symbols"], lambda x: x.isNotNull())))
 
 
+def fold_long(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """Ids of a piece by the same merges as ``fold``, taken from a heap, as copying long arrays for each merge takes too long."""
+    n = len(piece)
+    ends, before = list(range(1, n + 1)), list(range(-1, n - 1))  # of the symbol that starts at each byte; 0 once merged away
+    pairs = [(ranks[piece[i:i + 2]], i, i + 2) for i in range(n - 1) if piece[i:i + 2] in ranks]
+    heapify(pairs)
+    while pairs:
+        _, at, end = heappop(pairs)
+        middle = ends[at]
+        if not middle or middle >= end or ends[middle] != end:
+            continue  # one of the two has merged with another since
+        ends[at], ends[middle] = end, 0
+        if end < n:
+            before[end] = at
+            if (rank := ranks.get(piece[at:ends[end]])) is not None:
+                heappush(pairs, (rank, at, ends[end]))
+        if at and (rank := ranks.get(piece[before[at]:end])) is not None:
+            heappush(pairs, (rank, before[at], end))
+    return [ranks[piece[i:end]] for i, end in enumerate(ends) if end]
+
+
 def fold_pieces(pieces: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
-    """Rows with a column ``packed``: the ids of the text in ``piece``, four bytes each, highest first."""
+    """Add ``packed``, the ids of the text in ``piece``, four bytes each, highest first; null for a null piece.
+
+    Rows must come straight from a shuffle or an Arrow function: only then does
+    Spark name the tables in the expression instead of copying them into every row.
+    """
     # As a scalar subquery the tables reach every task once, and plans show only their name.
-    # It can't stand inside a higher-order function, so it comes as a column, named only once. Rows must come straight from
-    # a shuffle: only then does Spark put the subquery in the column's place instead of copying the tables into every row.
+    # It can't stand inside a higher-order function, so it comes as a column, named only once.
     kind = "size long, bytes array<int>, merges array<map<string,int>>"
     read = pieces.sparkSession.createDataFrame([(merge_tables(ranks),)], "data string").select(F.from_json("data", kind).alias("t"))
     tables = read.select(F.struct("t.size", "t.bytes", F.transform("t.merges", lambda m: F.transform_keys(
         m, lambda pair, _: pair.cast("long"))).alias("merges"))).scalar()
     packed = lambda t: F.unhex(F.array_join(F.transform(fold(t, F.col("piece")), lambda i: F.lpad(F.hex(i), 8, "0")), ""))
-    dealt = pieces.repartition(int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions")), "piece")
-    return dealt.withColumn("_tables", tables).select(*pieces.columns, using(F.col("_tables"), packed).alias("packed"))
+    return pieces.withColumn("_tables", tables).select(
+        *pieces.columns, F.when(F.col("piece").isNotNull(), using(F.col("_tables"), packed)).alias("packed"))
+
+
+def frequent_pieces(texts: DataFrame, tokens: dict[str, int], share: int) -> DataFrame:
+    """Each ``piece`` of ``text`` that is no token and makes up at least one in ``share`` of those counted.
+
+    Pieces found once or twice in a stretch of documents are not counted there.
+    """
+    split = regex.compile(PATTERN).findall
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in parts(batch, "text", STRETCH):
+                seen = Counter(piece for text in part.column("text").to_pylist() for piece in split(text or ""))
+                new = {piece: n for piece, n in seen.items() if n > 2 and len(piece) < 100 and piece not in tokens}
+                yield pa.record_batch([pa.array(new.keys(), pa.string()), pa.array(new.values(), pa.int64())], ["piece", "n"])
+
+    path = new_work_dir(texts.sparkSession, "pieces")
+    texts.mapInArrow(count, "piece string, n long").groupBy("piece").agg(F.sum("n").alias("n")).write.parquet(path)
+    counts = texts.sparkSession.read.parquet(path)
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    return counts.filter(F.col("n") * share >= total).select("piece")
 
 
-def encode_texts(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text", share: int = 500_000) -> DataFrame:
-    """Add the token ids of each text as ``ids``, in place of a column of that name.
+def encode_texts(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text", share: int = 1_000_000) -> DataFrame:
+    """Replace each text by its token ids, as ``ids``; another column of that name goes.
 
     A null or empty text has no ids; repeated rows stay. Pieces that make up at
-    least one in ``share`` of those that are no token themselves are sent to
-    every task, so there are never more than ``share``; this only saves work.
-    A single unbroken piece of n bytes takes time in proportion to n^2.
+    least one in ``share`` of those that are no token themselves are folded
+    once and sent to every task, so there are never more than ``share``; this
+    only saves work.
     """
     split = regex.compile(PATTERN).findall
-    known = {}
+    size = max(ranks.values()) + 1
+    tokens = {}
     for token, rank in ranks.items():
         try:
-            known[token.decode()] = rank.to_bytes(4, "big")
+            tokens[token.decode()] = rank
         except UnicodeDecodeError:
             pass  # half a character is never a whole piece
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: Counter[str] = Counter()
-
-        def counted() -> pa.RecordBatch:
-            new = {piece: n for piece, n in seen.items() if piece not in known}
-            seen.clear()
-            return pa.record_batch([pa.array(new.keys(), pa.string()), pa.array(new.values(), pa.int64())], ["piece", "n"])
-
+    found = frequent_pieces(docs.select(F.col(text_col).alias("text")), tokens, share)
+    frequent = fold_pieces(found.repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "piece"), ranks).toArrow()
+    # Codes below ``size`` are tokens; those above count the frequent pieces, then the stretch's own.
+    known = tokens | {piece: size + i for i, piece in enumerate(frequent["piece"].to_pylist())}
+    held = frequent["packed"].to_pylist()
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Rows for the new pieces of a stretch, then one for each document with the codes of its pieces."""
         for batch in batches:
-            for part in parts(batch, text_col, _BATCH_BYTES):
-                for text in part.column(text_col).to_pylist():
-                    seen.update(split(text or ""))
-                    if len(seen) > _HELD_PIECES:
-                        yield counted()
-        yield counted()
-
-    spark, path = docs.sparkSession, new_work_dir(docs.sparkSession, "pieces")
-    counts = docs.select(text_col).mapInArrow(count, "piece string, n long").groupBy("piece").agg(F.sum("n").alias("n"))
-    fold_pieces(counts, ranks).write.parquet(path)
-    pieces = spark.read.parquet(path)
-    total = pieces.agg(F.sum("n")).first()[0] or 0
-    frequent = pieces.filter((F.col("n") * share >= total) & (F.length("piece") < 100)).select("piece", "packed").toArrow()
-    known |= dict(zip(frequent["piece"].to_pylist(), frequent["packed"].to_pylist()))
-
-    def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in parts(batch, text_col, _BATCH_BYTES):
-                found = [[p for p in set(split(text or "")) if p not in known] for text in part.column(text_col).to_pylist()]
-                keys = np.repeat(part.column("_row").to_numpy(), [len(x) for x in found])
-                yield pa.record_batch([pa.array(keys), pa.array([p for x in found for p in x], pa.string())], ["_row", "piece"])
-
-    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for part in parts(batch, "text", STRETCH):
+                codes = defaultdict(numbers(size + len(held)).__next__, known)
+                texts = [array("i", [codes[p] for p in split(text or "")]).tobytes() for text in part.column("text").to_pylist()]
+                new = list(islice(codes, len(known), None))
+                long = [np.array(fold_long(p.encode(), ranks), ">u4").tobytes() if len(p) > LONGEST else None for p in new]
+                short = [None if len(p) > LONGEST else p for p in new]
+                row = part.column("row")
+                yield pa.record_batch([pa.nulls(len(new), row.type), pa.array(short, pa.string()), pa.array(long, pa.binary())], names)
+                yield pa.record_batch([row, pa.nulls(len(texts), pa.string()), pa.array(texts, pa.binary())], names)
+
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Put the ids of the pieces in the place of their codes."""
+        own: list[bytes] = []
+        table = None
         for batch in batches:
-            for part in parts(batch, text_col, _BATCH_BYTES):
-                texts = []
-                for text, own in zip(part.column(text_col).to_pylist(), part.column("_own")):
-                    here = dict(zip(own["piece"].values.to_pylist(), own["packed"].values.to_pylist())) if own.is_valid else {}
-                    texts.append(b"".join([known.get(p) or here[p] for p in split(text or "")]))
-                ends = np.cumsum([0, *map(len, texts)]) // 4
-                ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(texts), ">i4").astype(np.int32)))
-                yield pa.record_batch([*(part.column(c) for c in kept), ids], [*kept, "ids"])
-
-    # Rows that share a key only share their pieces, so the key needs no care for collisions or repeats.
-    kept = [c for c in docs.columns if c != "ids"]
-    keyed = docs.select(*kept, F.xxhash64(*[c for c in ("doc_id", text_col) if c in kept]).alias("_row"))
-    own = (keyed.select("_row", text_col).mapInArrow(rare, "_row long, piece string").repartition("piece").distinct()
-           .join(pieces.select("piece", "packed"), "piece").groupBy("_row")
-           .agg(F.collect_list("piece").alias("piece"), F.collect_list("packed").alias("packed"))
-           .select("_row", F.struct("piece", "packed").alias("_own")))
-    schema = docs.select(kept).schema.add("ids", ArrayType(IntegerType()))
-    return keyed.join(own, "_row", "left").mapInArrow(look_up, schema)
+            for part in runs(batch):
+                if not part.column("row")[0].is_valid:
+                    own = [*([] if table else own), *part.column("data").to_pylist()]  # after documents, a new stretch begins
+                    table = None
+                    continue
+                if not table:
+                    width = np.r_[np.ones(size, np.int64), np.array([len(x) // 4 for x in held + own], np.int64)]
+                    table = np.r_[np.arange(size), np.frombuffer(b"".join(held + own), ">u4")].astype(np.int32), np.cumsum(width) - width, width
+                ids, first, width = table
+                for some in parts(part, "data", 4 << 20):
+                    raw, at = text_bytes(some.column("data"))
+                    codes = np.frombuffer(raw.tobytes(), np.int32)
+                    ends = np.r_[0, np.cumsum(width[codes])]
+                    taken = ids[np.repeat(first[codes] - ends[:-1], width[codes]) + np.arange(ends[-1])]
+                    yield pa.record_batch([some.column("row"), pa.ListArray.from_arrays(pa.array(ends[at // 4], pa.int32()), taken)], ["row", "ids"])
+
+    names = ["row", "piece", "codes"]
+    rows = docs.select(F.struct(*[c for c in docs.columns if c not in ("ids", text_col)]).alias("row"), F.col(text_col).alias("text"))
+    row = StructType([StructField("row", rows.schema["row"].dataType)])
+    pieces = rows.mapInArrow(cut, StructType([*row, StructField("piece", StringType()), StructField("codes", BinaryType())]))
+    # All of this runs in one task for each part of the documents, so rows stay in the order of the Arrow functions.
+    return (fold_pieces(pieces, ranks).select("row", F.coalesce("packed", "codes").alias("data"))
+            .mapInArrow(spell, StructType([*row, StructField("ids", ArrayType(IntegerType()))])).select("row.*", "ids"))
+
+
+def runs(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Cut a batch where rows with and without a ``row`` meet."""
+    known = batch.column("row").is_valid().to_numpy(zero_copy_only=False)
+    cuts = [0, *(np.flatnonzero(known[1:] != known[:-1]) + 1).tolist(), len(known)]
+    return (batch.slice(s, e - s) for s, e in zip(cuts, cuts[1:]) if e > s)
 
 
 def decode_ids(rows: DataFrame, ranks: dict[bytes, int]) -> DataFrame:

@@ -120,7 +120,8 @@ def test_token_ids_match_the_reference_encoder(spark):
     ranks = byte_pairs.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
     pattern = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
     plain = tiktoken.Encoding("own", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
-    values = ["It'll cost 12345 € \n\n  now\t", "", None, "日本語 éàü 👍🏽　x", "<|endoftext|>", "aaaaaaaaaaaaaaaaaaaaaa", "zzyx qwrtz"]
+    values = ["It'll cost 12345 € \n\n  now\t", "", None, "日本語 éàü 👍🏽　x", "<|endoftext|>", "aaaaaaaaaaaaaaaaaaaaaa", "zzyx qwrtz",
+              "".join(random.Random(9).choices("aeinrst", k=70_000)), "é" * 5000]
     documents = table(spark, values).withColumn("ids", F.lit("replaced"))
     encoded = byte_pairs.encode_texts(documents, ranks)
     rows = byte_pairs.decode_ids(encoded.withColumn("kept", F.col("ids")), ranks).collect()
@@ -128,7 +129,7 @@ def test_token_ids_match_the_reference_encoder(spark):
     for r in rows:
         assert r.kept == plain.encode_ordinary(values[r.doc_id] or "") and bytes(r.decoded).decode() == (values[r.doc_id] or "")
         assert bytes(r.packed) == b"".join(i.to_bytes(4, "little") for i in r.kept)
-    joined = byte_pairs.encode_texts(documents, ranks, share=1)  # no piece is frequent, so all are joined
+    joined = byte_pairs.encode_texts(documents, ranks, share=1)  # no piece is frequent, so all come from their stretch
     assert sorted(tuple(r.ids) for r in joined.collect()) == sorted(tuple(r.kept) for r in rows)
     assert byte_pairs.encode_texts(documents.limit(0), ranks).count() == 0
 

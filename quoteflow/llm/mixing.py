@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Documents of one source that are numbered in one window, on average.
-NUMBERED_AT_ONCE = 20_000
+#: Documents of one source that are numbered in one window, on average, and most blocks in a period of the schedule.
+NUMBERED_AT_ONCE, LONGEST_PERIOD = 20_000, 50_000
 
 
 def tempered_weights(documents: DataFrame, temperature: float = 0.5, slots: int = 1000, source_col: str = "source",
@@ -33,6 +33,7 @@ def period(weights: DataFrame) -> DataFrame:
     """One period of the schedule: ``source, turn, slot, blocks, slots`` for each block of each source.
 
     ``weights`` has a whole number of ``blocks`` for each ``source``; the mixture has as many slots as blocks in all.
+    One task works the period out, so it fails beyond ``LONGEST_PERIOD`` blocks: give small sources a common name then.
     """
     state = "struct(transform(blocks, b -> 0) as served, cast(array() as array<int>) as chosen)"
     open_blocks = """transform(blocks, (b, i) -> if(state.served[i] < b and state.served[i] * slots div b <= slot,
@@ -41,7 +42,8 @@ def period(weights: DataFrame) -> DataFrame:
         transform(state.served, (n, i) -> if(i = pick, n + 1, n)) as served, concat(state.chosen, array(pick)) as chosen))[0]"""
     order = f"aggregate(sequence(0, int(slots) - 1), {state}, (state, slot) -> {step}, state -> state.chosen)"
     all_sources = (weights.filter("blocks > 0").agg(F.sort_array(F.collect_list(F.struct("source", F.col("blocks").cast("int").alias("blocks")))).alias("all"), F.sum("blocks").alias("slots"))
-                   .filter("slots > 0").select("all", F.col("all.blocks").alias("blocks"), "slots"))
+                   .filter("slots > 0").select("all", F.col("all.blocks").alias("blocks"), F.when(F.col("slots") <= LONGEST_PERIOD, F.col("slots")).otherwise(
+                       F.raise_error(F.lit(f"a period has more than {LONGEST_PERIOD} blocks"))).alias("slots")))
     return (all_sources.select("all", "slots", F.posexplode(F.expr(order)).alias("slot", "pick"))
             .select(F.expr("all[pick].source").alias("source"), "slot", F.expr("all[pick].blocks").alias("blocks"), "slots")
             .withColumn("turn", F.row_number().over(Window.partitionBy("source").orderBy("slot")) - 1))
@@ -65,8 +67,10 @@ def mix_sources(documents: DataFrame, weights: DataFrame, block_size: int = 200_
     """
     rows = documents.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"),
                             F.greatest(F.coalesce(F.col(size_col).cast("long"), F.lit(0)), F.lit(0)).alias("size"))
+    # Each bucket is a range of the drawn order, so their number doesn't change it.
     buckets = max(int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")), rows.count() // NUMBERED_AT_ONCE)
-    rows = rows.withColumn("draw", F.xxhash64("id")).withColumn("bucket", F.pmod("draw", F.lit(buckets)))
+    rows = rows.withColumn("draw", F.xxhash64("id")).withColumn(
+        "bucket", F.floor((F.col("draw") / 2.0**64 + 0.5) * buckets))
     before = Window.partitionBy("source", "bucket").orderBy("draw", "id", "size").rowsBetween(Window.unboundedPreceding, -1)
     numbered = rows.withColumn("inside", F.coalesce(F.sum("size").over(before), F.lit(0)))
     earlier = Window.partitionBy("source").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)

@@ -204,3 +204,18 @@ def test_mixture_keeps_to_its_weights(spark):
     for slot in range(int(last)):
         done = got[got["slot"] <= slot].drop_duplicates("slot")["source"].value_counts()
         assert all(abs(done.get(s, 0) - (slot + 1) * w) < 1 for s, w in share.items())
+
+
+def test_mixture_does_not_depend_on_partitions(spark):
+    docs = spark.createDataFrame([(i, "ab"[i % 3 == 0], 50_000 + i) for i in range(2000)], "doc_id long, source string, n_chars long")
+    weights = spark.createDataFrame([("a", 2), ("b", 1)], "source string, blocks int")
+    before, found = spark.conf.get("spark.sql.shuffle.partitions"), []
+    try:
+        for n in (3, 7):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            found.append(sorted(map(tuple, mixing.mix_sources(docs, weights).collect())))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert found[0] == found[1]
+    with pytest.raises(Exception, match="more than"):
+        mixing.period(spark.createDataFrame([("a", mixing.LONGEST_PERIOD + 1)], "source string, blocks int")).collect()

@@ -17,7 +17,6 @@ from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
 from heapq import heapify, heappop, heappush
 from itertools import count as numbers
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +33,7 @@ PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L
            r"""|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+""")
 
 #: Bytes of text whose pieces are folded together, and longest piece that Spark folds.
-STRETCH, LONGEST = 32 << 20, 500
+STRETCH, LONGEST = 8 << 20, 500
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -139,7 +138,7 @@ def frequent_pieces(texts: DataFrame, tokens: dict[str, int], share: int) -> Dat
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in parts(batch, "text", STRETCH):
-                seen = Counter(piece for text in part.column("text").to_pylist() for piece in split(text or ""))
+                seen = Counter(piece for text in part.column("text") for piece in split(text.as_py() or ""))
                 new = {piece: n for piece, n in seen.items() if n > 2 and len(piece) < 100 and piece not in tokens}
                 yield pa.record_batch([pa.array(new.keys(), pa.string()), pa.array(new.values(), pa.int64())], ["piece", "n"])
 
@@ -170,15 +169,18 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text
     frequent = fold_pieces(found.repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "piece"), ranks).toArrow()
     # Codes below ``size`` are tokens; those above count the frequent pieces, then the stretch's own.
     known = tokens | {piece: size + i for i, piece in enumerate(frequent["piece"].to_pylist())}
-    held = frequent["packed"].to_pylist()
+    n_known = size + len(frequent)
+    held_ids = np.r_[np.arange(size), np.frombuffer(b"".join(frequent["packed"].to_pylist()), ">u4")].astype(np.int32)
+    held_width = np.r_[np.ones(size), [len(x) // 4 for x in frequent["packed"].to_pylist()]].astype(np.int64)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Rows for the new pieces of a stretch, then one for each document with the codes of its pieces."""
         for batch in batches:
             for part in parts(batch, "text", STRETCH):
-                codes = defaultdict(numbers(size + len(held)).__next__, known)
-                texts = [array("i", [codes[p] for p in split(text or "")]).tobytes() for text in part.column("text").to_pylist()]
-                new = list(islice(codes, len(known), None))
+                codes = defaultdict(numbers(n_known).__next__)
+                texts = [array("i", [known[p] if p in known else codes[p] for p in split(text.as_py() or "")]).tobytes()
+                         for text in part.column("text")]
+                new = list(codes)
                 long = [np.array(fold_long(p.encode(), ranks), ">u4").tobytes() if len(p) > LONGEST else None for p in new]
                 short = [None if len(p) > LONGEST else p for p in new]
                 row = part.column("row")
@@ -196,10 +198,10 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text
                     table = None
                     continue
                 if not table:
-                    width = np.r_[np.ones(size, np.int64), np.array([len(x) // 4 for x in held + own], np.int64)]
-                    table = np.r_[np.arange(size), np.frombuffer(b"".join(held + own), ">u4")].astype(np.int32), np.cumsum(width) - width, width
+                    width = np.r_[held_width, np.array([len(x) // 4 for x in own], np.int64)]
+                    table = np.r_[held_ids, np.frombuffer(b"".join(own), ">u4").astype(np.int32)], np.cumsum(width) - width, width
                 ids, first, width = table
-                for some in parts(part, "data", 4 << 20):
+                for some in parts(part, "data", 1 << 20):
                     raw, at = text_bytes(some.column("data"))
                     codes = np.frombuffer(raw.tobytes(), np.int32)
                     ends = np.r_[0, np.cumsum(width[codes])]

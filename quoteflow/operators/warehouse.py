@@ -12,6 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quoteflow.functions.expressions import fit_decimal
+from quoteflow.sources.feeds import DECODE_DELIMITED_QUOTES_SQL
+
 PERIOD_END_QUARTER = {"03-31": "1", "06-30": "2", "09-30": "3", "12-31": "4"}
 
 
@@ -38,6 +41,25 @@ def valid_bars(daily_quote: DataFrame) -> DataFrame:
     return bars.filter((F.col("closing_price") > 0) & (F.col("trading_volume") > 0))
 
 
+#: Columns of a feed record by the daily bar's column, with the decimal places of that column.
+BAR_DECIMALS = {"opening_price": ("open", 10, 2), "closing_price": ("price", 10, 2), "highest_price": ("high", 10, 2),
+                "lowest_price": ("low", 10, 2), "trading_amount": ("amount", 18, 2), "change_percent": ("change_percent", 10, 4),
+                "turnover_rate": ("turnover_rate", 10, 4), "pe_ratio": ("pe_ratio", 10, 2)}
+
+
+def closing_bars(decoded: DataFrame) -> DataFrame:
+    """Feed records as versions of their day's bar, of which the newest stands.
+
+    Prices and totals of a record cover the day so far, so records are never
+    added up. ``dt`` is the day; nothing is cleaned away.
+    """
+    day = F.to_date("snapshot_ts")
+    return decoded.select(
+        "stock_code", day.alias("trade_date"), *[fit_decimal(c, p, s).alias(name) for name, (c, p, s) in BAR_DECIMALS.items()],
+        F.col("volume").alias("trading_volume"), F.date_format(day, "yyyy-MM-dd").alias("dt"), F.col("snapshot_ts").alias("version_ts"),
+        F.col("capture_id").alias("version_seq"), F.col("rec_no").cast("bigint").alias("version_sub"))
+
+
 def latest_company_info(company_info: DataFrame) -> DataFrame:
     """Each company's row from its latest snapshot, so joins on the code do not multiply."""
     return latest_per_key(company_info, ["stock_code"])
@@ -152,3 +174,14 @@ SELECT DISTINCT s.* FROM shareholder_structure s
 JOIN (SELECT stock_code, report_date, max(dt) AS dt FROM shareholder_structure
       GROUP BY ALL) m USING (stock_code, report_date, dt)
 """
+
+END_OF_DAY_SQL = f"""
+SELECT stock_code, trade_date, try_cast(open AS DECIMAL(10,2)) AS opening_price, try_cast(price AS DECIMAL(10,2)) AS closing_price,
+       try_cast(high AS DECIMAL(10,2)) AS highest_price, try_cast(low AS DECIMAL(10,2)) AS lowest_price, volume AS trading_volume,
+       try_cast(amount AS DECIMAL(18,2)) AS trading_amount, try_cast(change_percent AS DECIMAL(10,4)) AS change_percent,
+       try_cast(turnover_rate AS DECIMAL(10,4)) AS turnover_rate, try_cast(pe_ratio AS DECIMAL(10,2)) AS pe_ratio,
+       strftime(trade_date, '%Y-%m-%d') AS dt
+FROM (SELECT *, snapshot_ts::DATE AS trade_date, row_number() OVER (
+        PARTITION BY stock_code, snapshot_ts::DATE ORDER BY snapshot_ts DESC, capture_id DESC, rec_no DESC) AS place
+      FROM ({DECODE_DELIMITED_QUOTES_SQL})) WHERE place = 1
+"""

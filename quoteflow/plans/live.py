@@ -91,7 +91,8 @@ def top_market_cap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """All quotes of the newest poll that returned any."""
-    return mk.latest_snapshot(snapshot_quotes(spark, data_dir))
+    poll = feeds.newest_poll(read_table(spark, data_dir, "quote_feed"))
+    return mk.latest_snapshot(cl.snapshot_quotes(feeds.decode_delimited_quotes(poll)))
 
 
 def changed_quotes(spark: SparkSession, data_dir: str, include_ts: bool = False) -> DataFrame:

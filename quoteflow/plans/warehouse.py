@@ -10,13 +10,17 @@ from pyspark.sql import functions as F
 
 from quoteflow.operators import audit as au
 from quoteflow.operators import forecast as fc
+from quoteflow.operators import holders as hd
+from quoteflow.operators import indicators as it
 from quoteflow.operators import industry as ind
 from quoteflow.operators import lookup as lk
 from quoteflow.operators import valuation as va
 from quoteflow.operators import warehouse as wh
 from quoteflow.schemas import WAREHOUSE_TABLES
 from quoteflow.session import new_work_dir
+from quoteflow.sources import feeds
 from quoteflow.sources import files
+from quoteflow.sources import serving as st
 from quoteflow.sources import warehouse as store
 from quoteflow.sources.tables import read_table
 
@@ -195,3 +199,30 @@ def ingest_audit(spark: SparkSession, data_dir: str, path: str | None = None) ->
     tables = [read_table(spark, data_dir, t) for t in ("tick_stream", "quote_feed", "json_quotes", "watchlist", "financial_indicators")]
     au.delivered_items(*tables).write.partitionBy("outcome").parquet(path)
     return au.audit(spark.read.schema(au.ITEMS_SCHEMA).parquet(path))
+
+
+def end_of_day_load(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Land the captured feed as daily bars in the warehouse table ``daily_quote`` below ``root``; return the table.
+
+    Each bar keeps the version of its record, so captures can be loaded late,
+    in any order or again. Only the dates loaded are rewritten.
+    """
+    path = f"{(root or new_work_dir(spark, 'end-of-day')).rstrip('/')}/{st.CLOSING_BARS.name}.parquet"
+    st.create_table(spark, path, st.CLOSING_BARS)
+    st.upsert(spark, path, st.CLOSING_BARS, wh.closing_bars(feeds.decode_delimited_quotes(read_table(spark, data_dir, "quote_feed"))))
+    return st.read_stored(spark, path, st.CLOSING_BARS).select(*st.CLOSING_BARS.columns)
+
+
+def holder_portfolios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Companies and stake values of every large shareholder."""
+    return hd.holder_portfolios(load_shareholder_structure(spark, data_dir), valid_bars(spark, data_dir))
+
+
+def holder_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Large shareholders that entered, left or changed their stake, report by report."""
+    return hd.holder_changes(load_shareholder_structure(spark, data_dir))
+
+
+def technical_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Moving averages and MACD lines of every stock's daily closes."""
+    return it.technical_indicators(valid_bars(spark, data_dir))

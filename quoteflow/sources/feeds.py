@@ -103,6 +103,22 @@ def decode_delimited_quotes(quote_feed: DataFrame) -> DataFrame:
     return out.select(*DELIMITED_COLUMNS)
 
 
+def newest_poll(quote_feed: DataFrame) -> DataFrame:
+    """Captures of the newest poll that returned any quote; no others are decoded to find it.
+
+    Looks at the newest poll with a record first and, while all quotes of
+    those looked at are refused, at eight times as many.
+    """
+    polls = quote_feed.filter(F.col("payload").contains('="')).select("snapshot_ts").distinct().orderBy(F.desc("snapshot_ts"))
+    n = 1
+    while True:
+        oldest, found = polls.limit(n).agg(F.min("snapshot_ts"), F.count("*")).first()
+        newest = decode_delimited_quotes(quote_feed.filter(F.col("snapshot_ts") >= F.lit(oldest))).agg(F.max("snapshot_ts")).first()[0]
+        if newest or found < n:
+            return quote_feed.filter(F.col("snapshot_ts") == F.lit(newest))
+        n *= 8
+
+
 def delimited_quote_rejects(quote_feed: DataFrame) -> DataFrame:
     """Refused records with their place, the first reason that applies, and their fields as text."""
     recs = _with_reason(_feed_records(quote_feed))

@@ -63,6 +63,10 @@ SERVING_TABLES = {
 }
 
 
+#: Daily bars in the layout of the warehouse, which the batch jobs read.
+CLOSING_BARS = ServingTable("daily_quote", schemas.DAILY_QUOTE, ("stock_code", "trade_date"), "dt")
+
+
 def table_path(root: str, name: str) -> str:
     """Where a serving table lies. Tables restored from a backup lie in a folder of their own, which the root names."""
     restored = versioned.in_use(SparkSession.builder.getOrCreate(), root)

@@ -83,13 +83,23 @@ def signatures(hashes: np.ndarray, owner: np.ndarray, sizes: np.ndarray, percent
         of = np.repeat(np.arange(len(sizes)), n_parts)
         part = (np.arange(len(of)) - first[of]).astype(np.uint64)
         whole = differ[of] == 0
-        # A pair could miss each other only if all their equal cells were empty; sets with so many empty ones sign those too.
-        empty = filled.sum(axis=1, keepdims=True) == filled
-        risky = np.bincount(of, weights=empty.any(axis=1), minlength=len(sizes)) > spare
+        # A part with all its elements in one cell has nothing to sign without that cell. A pair could miss each other only if
+        # all their equal cells were empty, so sets with many such parts also sign these parts with one element less.
+        alone = filled.sum(axis=1, keepdims=True) == filled
+        total, held = sums.sum(axis=1), filled.sum(axis=1)
+        often = lambda which: np.bincount(of, weights=which, minlength=len(sizes)) > spare
+        lone = alone.any(axis=1) & often(alone.any(axis=1))[of] & ~whole
+        less = np.flatnonzero(lone[cell // 3])
+        at = np.r_[np.flatnonzero(lone), cell[less] // 3]
+        left = np.r_[held[lone], held[cell[less] // 3] - 1]
+        sum_left = np.r_[total[lone], total[cell[less] // 3] - code[less]]
+        salt = mix(part[at] + np.uint64(1 << 62) + (band[of[at]].astype(np.uint64) << np.uint64(40)))
+        use = (left > 0) | often(held <= 1)[of[at]]
+        found.append((mix(sum_left ^ salt)[use], of[at][use]))
         for left_out in range(3):
             rest = np.where(whole, sums.sum(axis=1), sums.sum(axis=1) - sums[:, left_out])
             salt = mix(part * np.uint64(3) + np.uint64(left_out) + (band[of].astype(np.uint64) << np.uint64(40)))
-            use = np.where(whole, left_out == 0, ~empty[:, left_out] | risky[of])
+            use = np.where(whole, left_out == 0, ~alone[:, left_out])
             found.append((mix(rest ^ salt)[use], of[use]))
     return tuple(map(np.concatenate, zip(*found)))
 

@@ -6,13 +6,14 @@ import os
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from quoteflow.llm import byte_pairs, fingerprints, mixing, quality_rules, secrets, toxic_passages
 from quoteflow.llm.repeated_passages import remove_repeated_passages
-from quoteflow.llm.shingle_join import similar_groups
+from quoteflow.llm.shingle_join import signatures, similar_groups
 
 SCHEMA = "doc_id long, text string, id long, size int, component string"  # the last three clash with names used inside
 
@@ -70,6 +71,21 @@ def test_similar_groups_match_all_pairs(spark):
     assert len(set(group)) < len(group) - 5
 
 
+@pytest.mark.parametrize("percent", [60, 80, 85])
+def test_similar_sets_always_share_a_signature(percent):
+    draw = np.random.default_rng(percent)
+    for size in [*range(1, 40), 60, 90, 150, 400]:
+        for _ in range(12):
+            one = draw.integers(0, 2**63, size, dtype=np.uint64)
+            gone = draw.integers(0, size * (100 - percent) // 100 + 1)
+            new = draw.integers(0, (100 * (size - gone)) // percent - size + 1) if 100 * (size - gone) >= percent * size else 0
+            two = np.r_[one[gone:], draw.integers(0, 2**63, new, dtype=np.uint64)]
+            assert 100 * (size - gone) >= percent * (size + new)
+            sizes = np.array([len(one), len(two)])
+            signs, of = signatures(np.r_[one, two], np.repeat([0, 1], sizes), sizes, percent)
+            assert np.intersect1d(signs[of == 0], signs[of == 1]).size, (size, gone, new)
+
+
 def test_maximal_runs_are_best_everywhere():
     draw = random.Random(1)
     for _ in range(300):

@@ -26,7 +26,7 @@ from quoteflow.llm.words import Words, mix, parts, span_hasher, split_words
 from quoteflow.session import work_root
 
 #: Bytes of text read at a time; most documents compared in one block; bytes of text in one comparing task.
-READ_AT_ONCE, BLOCK, COMPARED_AT_ONCE = 4 << 20, 1000, 8 << 20
+READ_AT_ONCE, BLOCK, COMPARED_AT_ONCE = 2 << 20, 1000, 8 << 20
 
 
 def shingle_sets(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:

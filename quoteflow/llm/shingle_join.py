@@ -8,8 +8,10 @@ sends one signature for every part and pair of cells; documents that share
 none cannot be similar. Sizes fall into bands a factor 1/t apart, and a
 document signs for its own band and the next.
 
-Documents that share a signature form candidate groups. Their exact set sizes
-and overlaps are then counted, and only pairs at or over the threshold link.
+Documents that share a signature form candidate groups. Chance signatures chain
+unlike documents into large ones, so these are first split by small sketches,
+which tell how much two sets differ at least. Within the rest, exact set sizes
+and overlaps are counted, and only pairs at or over the threshold link.
 """
 
 from __future__ import annotations
@@ -22,11 +24,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quoteflow.llm.components import connected_components, deal_groups, linked_to, matrices
-from quoteflow.llm.words import Words, mix, parts, span_hasher, split_words
+from quoteflow.llm.words import Words, mix, parts, span_hasher, split_words, text_bytes
 from quoteflow.session import work_root
 
 #: Bytes of text read at a time; most documents compared in one block; bytes of text in one comparing task.
 READ_AT_ONCE, BLOCK, COMPARED_AT_ONCE = 2 << 20, 1000, 8 << 20
+#: Counts in a sketch, and most sketches compared in one block.
+SKETCH, SKETCH_BLOCK = 256, 2000
 
 
 def shingle_sets(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -56,6 +60,37 @@ def _set_keys(hashes: np.ndarray, owner: np.ndarray, n: int) -> tuple[np.ndarray
     return sizes, keys[0].view(np.int64), keys[1].view(np.int64)
 
 
+def _sketches(hashes: np.ndarray, owner: np.ndarray, n: int) -> np.ndarray:
+    """Number of elements of each set in every of ``SKETCH`` hash buckets, at most 255.
+
+    The counts of two sets are no further apart, in sum, than the sets themselves.
+    """
+    bucket = (mix(hashes + np.uint64(1)) % np.uint64(SKETCH)).astype(np.int64)
+    return np.minimum(np.bincount(owner * SKETCH + bucket, minlength=n * SKETCH), 255).astype(np.uint8).reshape(n, SKETCH)
+
+
+def may_be_similar(sketches: np.ndarray, sizes: np.ndarray, others: np.ndarray, other_sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Matrix of the pairs of a set and another that sketches and sizes do not rule out; no similar pair is missing."""
+    found = np.zeros((len(sizes), len(other_sizes)), bool)
+    row, column = np.argsort(sizes, kind="stable"), np.argsort(other_sizes, kind="stable")
+    sketches, sizes, others, other_sizes = sketches[row], sizes[row], others[column], other_sizes[column]
+    coarse, other_coarse = (np.ascontiguousarray(s.reshape(len(s), 32, -1).sum(axis=2, dtype=np.int16).T) for s in (sketches, others))
+    for begin in range(0, len(sizes), 64):
+        size = sizes[begin:begin + 64, None]
+        first = np.searchsorted(other_sizes, size[0, 0] * percent // 100)
+        last = np.searchsorted(other_sizes, size[-1, 0] * 100 // percent, "right")
+        allowed = (size + other_sizes[None, first:last]) * (100 - percent) // (100 + percent)
+        apart = np.zeros(allowed.shape, np.int32)
+        for one, two in zip(coarse, other_coarse):
+            apart += np.abs(one[begin:begin + 64, None] - two[None, first:last])
+        a, b = np.nonzero(apart <= allowed)
+        for k in range(0, len(a), 1 << 14):
+            x, y = a[k:k + (1 << 14)], b[k:k + (1 << 14)]
+            near = np.abs(sketches[begin + x].astype(np.int16) - others[first + y]).sum(axis=1) <= allowed[x, y]
+            found[row[begin + x[near]], column[first + y[near]]] = True
+    return found
+
+
 def _bands(sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Number of the size band of each set, and the largest size of every band and one more."""
     tops, largest = [0], int(sizes.max(initial=1))
@@ -109,10 +144,12 @@ def _measure(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Reco
         for batch in batches:
             for part in parts(batch, "text", READ_AT_ONCE):
                 words = split_words(part.column("text"), lower=True)
-                sizes, one, two = _set_keys(*shingle_sets(words, size), part.num_rows)
+                hashes, owner = shingle_sets(words, size)
+                sizes, one, two = _set_keys(hashes, owner, part.num_rows)
+                sketches = pa.array([s.tobytes() for s in _sketches(hashes, owner, part.num_rows)], pa.binary())
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("id"), pa.array(sizes, pa.int64()), pa.array(one), pa.array(two)],
-                    ["id", "n_shingles", "key_a", "key_b"])
+                    [part.column("id"), pa.array(sizes, pa.int64()), pa.array(one), pa.array(two), sketches],
+                    ["id", "n_shingles", "key_a", "key_b", "sketch"])
     return run
 
 
@@ -133,6 +170,27 @@ def _sign(size: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]], Itera
     return run
 
 
+def _split(percent: int) -> Callable[[pa.Table], pa.Table]:
+    def run(table: pa.Table) -> pa.Table:
+        table = table.sort_by([("component", "ascending"), ("id", "ascending")]).combine_chunks()
+        ids, sizes = table.column("id").to_numpy(), table.column("n_shingles").to_numpy()
+        sketches = text_bytes(table.column("sketch").chunk(0))[0].reshape(-1, SKETCH)
+        links = [np.zeros((2, 0), np.int64)]
+        for rows, counted in matrices(table, "component"):
+            sketch, size = sketches[rows], sizes[rows]
+            if counted is None:
+                near = may_be_similar(sketch, size, sketch, size, percent)
+            else:
+                near, one, two = np.zeros(counted.shape, bool), np.flatnonzero(~counted[0]), np.flatnonzero(counted[0])
+                near[np.ix_(one, two)] = may_be_similar(sketch[one], size[one], sketch[two], size[two], percent)
+                near |= near.T
+            first = linked_to(near)
+            links.append(np.stack([ids[rows], ids[rows][first]])[:, first != np.arange(len(first))])
+        a, b = np.concatenate(links, axis=1)
+        return pa.table({"a": a, "b": b})
+    return run
+
+
 def _overlaps(hashes: np.ndarray, owner: np.ndarray, n: int) -> np.ndarray:
     """Sizes of the intersections of all pairs of n sets."""
     both = np.zeros((n, n), np.float32)
@@ -185,19 +243,24 @@ def similar_groups(documents: DataFrame, shingle: int = 5, percent: int = 80, id
     known = texts.filter("id is not null and text is not null")
     spark = documents.sparkSession
     work_root(spark)
-    sets = texts.mapInArrow(_measure(shingle), "id long, n_shingles long, key_a long, key_b long").checkpoint()
+    sets = texts.mapInArrow(_measure(shingle), "id long, n_shingles long, key_a long, key_b long, sketch binary").checkpoint()
     classes = (sets.filter("n_shingles > 0 and id is not null").groupBy("key_a", "key_b")
                .agg(F.min("id").alias("first_id")))
     signs = known.mapInArrow(_sign(shingle, percent), "sign long, id long")
     met = (signs.withColumn("least", F.min("id").over(Window.partitionBy("sign")))
            .filter("id != least").select(F.col("id").alias("a"), F.col("least").alias("b")))
-    candidates = (connected_components(met).withColumnRenamed("node", "id")
-                  .join(classes.select(F.col("first_id").alias("id")).distinct(), "id").checkpoint())
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    chained = (connected_components(met).withColumnRenamed("node", "id")
+               .join(classes.select(F.col("first_id").alias("id")).distinct(), "id")
+               .join(sets.filter("n_shingles > 0").select("id", "n_shingles", "sketch"), "id"))
+    near = (deal_groups(chained, "component", "id", SKETCH_BLOCK, tasks)
+            .groupBy("large", "task", "i", "j").applyInArrow(_split(percent), "a long, b long"))
+    candidates = connected_components(near).withColumnRenamed("node", "id").checkpoint()
     # Up to a million ids (8 MB) go to the texts; more are met by a shuffle.
     ids = candidates.select("id")
     near = known.join(F.broadcast(ids) if candidates.count() <= 1 << 20 else ids, "id", "left_semi")
     volume = near.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), volume // COMPARED_AT_ONCE)
+    tasks = max(tasks, volume // COMPARED_AT_ONCE)
     links = (near.dropDuplicates(["id"]).join(deal_groups(candidates, "component", "id", BLOCK, tasks), "id")
              .groupBy("large", "task", "i", "j").applyInArrow(_verify(shingle, percent), "a long, b long"))
     linked = connected_components(links).select(F.col("node").alias("first_id"), "component")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from quoteflow.llm import byte_pairs, fingerprints, mixing, quality_rules, secrets, toxic_passages
 from quoteflow.llm.repeated_passages import remove_repeated_passages
-from quoteflow.llm.shingle_join import signatures, similar_groups
+from quoteflow.llm.shingle_join import _sketches, may_be_similar, signatures, similar_groups
 
 SCHEMA = "doc_id long, text string, id long, size int, component string"  # the last three clash with names used inside
 
@@ -86,6 +86,23 @@ def test_similar_sets_always_share_a_signature(percent):
             assert np.intersect1d(signs[of == 0], signs[of == 1]).size, (size, gone, new)
 
 
+def test_sketches_rule_out_unlike_sets_and_no_similar_ones():
+    draw = np.random.default_rng(4)
+    sets = []
+    for size in (1, 3, 20, 90, 400, 3000):
+        for _ in range(5):
+            one = draw.integers(0, 2**63, size, dtype=np.uint64)
+            sets += [one, one[size // 6:], np.r_[one, draw.integers(0, 2**63, size // 5, dtype=np.uint64)]]
+    sizes = np.array([len(s) for s in sets])
+    sketches = _sketches(np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes), len(sets))
+    near = may_be_similar(sketches, sizes, sketches, sizes, 80)
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets):
+            shared = len(np.intersect1d(a, b))
+            assert near[i, j] or 100 * shared < 80 * (len(a) + len(b) - shared)
+            assert shared or not near[i, j]
+
+
 def test_maximal_runs_are_best_everywhere():
     draw = random.Random(1)
     for _ in range(300):

@@ -69,9 +69,13 @@ def deal_groups(members: DataFrame, group: str, member: str, limit: int, tasks:
 
 def linked_to(similar: np.ndarray) -> np.ndarray:
     """For each row of a symmetric link matrix, the smallest row reachable by links, itself included."""
-    label = np.arange(len(similar))
+    label, count = np.arange(len(similar)), np.count_nonzero(similar, axis=1)
+    linked, column = np.flatnonzero(count), np.nonzero(similar)[1]
+    first = (np.cumsum(count) - count)[linked]
     while True:
-        reached = np.minimum(label, np.where(similar, label[None, :], len(similar)).min(axis=1, initial=len(similar)))
+        reached = label.copy()
+        if len(linked):
+            reached[linked] = np.minimum(label[linked], np.minimum.reduceat(label[column], first))
         reached = reached[reached]
         if (reached == label).all():
             return label

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from quoteflow.llm import byte_pairs, fingerprints, mixing, quality_rules, secrets, toxic_passages
+from quoteflow.llm.components import linked_to
 from quoteflow.llm.repeated_passages import remove_repeated_passages
 from quoteflow.llm.shingle_join import _sketches, may_be_similar, signatures, similar_groups
 
@@ -103,6 +104,16 @@ def test_sketches_rule_out_unlike_sets_and_no_similar_ones():
             assert shared or not near[i, j]
 
 
+@pytest.mark.parametrize("share", [0, 0.01, 0.05, 1])
+def test_links_lead_to_the_smallest_row(share):
+    draw = np.random.default_rng(8)
+    for n in (0, 1, 2, 60):
+        similar = draw.random((n, n)) < share
+        similar |= similar.T
+        reach = np.linalg.matrix_power((similar | np.eye(n, dtype=bool)).astype(float) / max(n, 1), max(n, 1)) > 0 if n else similar
+        assert linked_to(similar).tolist() == [int(np.flatnonzero(row)[0]) for row in reach]
+
+
 def test_maximal_runs_are_best_everywhere():
     draw = random.Random(1)
     for _ in range(300):

@@ -140,3 +140,18 @@ def test_forecast_all_prefers_given_steps(spark):
         "predictor_type string, current_price double")
     row = fc.forecast_all(h, snap, watch, noise=False, preferred=preferred).collect()[0]
     assert row.predictor_type == "lstm" and [p.predicted_price for p in row.predictions] == [11.0, 11.0]
+
+
+def test_forecast_all_runs_each_predictor_once(spark):
+    snap = _snapshot(spark, 2.95, -1.01)
+    watch = spark.createDataFrame([], "code string, market string, name string, symbol string, secid string")
+    runs = spark.sparkContext.accumulator(0)
+
+    def forecast(batches):
+        for pdf in batches:
+            runs.add(len(pdf))
+            yield pdf
+    steps = fc.forecast_compound(snap, days=1, noise=False)
+    out = fc.forecast_all(_history(spark, [10.57, 10.37, 10.15]), snap, watch, days=1, noise=False,
+                          preferred=steps.mapInPandas(forecast, steps.schema)).collect()
+    assert len(out) == len({r.stock_code for r in out}) and runs.value == 1

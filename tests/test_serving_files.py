@@ -126,3 +126,23 @@ def test_lookups_read_stored_tables_only(spark, data_root, scratch):
     for look_up in (serving_jobs.realtime_quotes, serving_jobs.statistics_on_date, serving_jobs.search_company, serving_jobs.stock_list):
         stored = look_up(spark, no_inputs, root=root).collect()
         assert stored and sorted(map(str, stored)) == sorted(map(str, look_up(spark, data_dir).collect()))
+
+
+def _counted(spark, rows):
+    """The rows behind a step that counts how often they are computed."""
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for pdf in batches:
+            seen.add(len(pdf))
+            yield pdf
+    return rows.mapInPandas(count, rows.schema), seen
+
+
+def test_upsert_computes_its_updates_once(spark, scratch):
+    st.create_serving_tables(spark, scratch)
+    ticks, seen = _counted(spark, spark.createDataFrame([_tick(1, 5, 10.0), _tick(2, 9, 11.0)], TICKS))
+    table = st.SERVING_TABLES["stock_daily_quote"]
+    st.upsert(spark, st.table_path(scratch, table.name), table, sv.daily_quote_updates(ticks))
+    assert st.read_serving(spark, scratch, table.name).count() == 1
+    assert seen.value == 2

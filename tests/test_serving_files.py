@@ -146,3 +146,12 @@ def test_upsert_computes_its_updates_once(spark, scratch):
     st.upsert(spark, st.table_path(scratch, table.name), table, sv.daily_quote_updates(ticks))
     assert st.read_serving(spark, scratch, table.name).count() == 1
     assert seen.value == 2
+
+
+def test_tables_are_built_from_ticks_decoded_once(spark, scratch, data_root, monkeypatch):
+    calls = []
+    ticks = serving_jobs.pt.ticks(spark, f"{data_root}/sf0.001")
+    counted, seen = _counted(spark, ticks)
+    monkeypatch.setattr(serving_jobs.pt, "ticks", lambda *_: calls.append(1) or counted)
+    serving_jobs.build_serving_tables(spark, f"{data_root}/sf0.001", scratch)
+    assert len(calls) > 1 and seen.value == ticks.count()

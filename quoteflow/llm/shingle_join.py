@@ -51,6 +51,16 @@ def shingle_sets(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     return hashes, owner
 
 
+def sets_in_runs(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The same as ``shingle_sets`` of the words, made from a few texts at a time, as hashing takes many times their memory."""
+    found, begin = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))], 0
+    for part in parts(pa.record_batch([texts], ["text"]), "text", READ_AT_ONCE):
+        hashes, owner = shingle_sets(split_words(part.column("text"), lower=True), size)
+        found.append((hashes, owner + begin))
+        begin += part.num_rows
+    return tuple(map(np.concatenate, zip(*found)))
+
+
 def _set_keys(hashes: np.ndarray, owner: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Size of each set and two hashes of its elements that do not depend on their order."""
     sizes = np.bincount(owner, minlength=n)
@@ -216,7 +226,7 @@ def _verify(size: int, percent: int) -> Callable[[pa.Table], pa.Table]:
         links = []
         for rows, counted in matrices(table, "component"):
             n = rows.stop - rows.start
-            hashes, owner = shingle_sets(split_words(text.slice(rows.start, n), lower=True), size)
+            hashes, owner = sets_in_runs(text.slice(rows.start, n), size)
             sizes, both = np.bincount(owner, minlength=n), _overlaps(hashes, owner, n)
             similar = 100 * both >= percent * (sizes[:, None] + sizes[None, :] - both)
             first = linked_to(similar if counted is None else similar & counted)

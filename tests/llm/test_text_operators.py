@@ -5,8 +5,10 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ import corpus_pipeline
 from quoteflow.llm import byte_pairs, fingerprints, mixing, quality_rules, secrets, toxic_passages
 from quoteflow.llm.components import linked_to
 from quoteflow.llm.repeated_passages import remove_repeated_passages
-from quoteflow.llm.shingle_join import _sketches, may_be_similar, signatures, similar_groups
+from quoteflow.llm.shingle_join import _sketches, _verify, may_be_similar, signatures, similar_groups
 
 SCHEMA = "doc_id long, text string, id long, size int, component string"  # the last three clash with names used inside
 
@@ -72,6 +74,19 @@ def test_similar_groups_match_all_pairs(spark):
     assert len(set(group)) < len(group) - 5
 
 
+def test_comparing_long_texts_takes_little_memory():
+    draw = random.Random(5)
+    words = [f"word{i}" for i in range(5000)]
+    values = [" ".join(draw.choices(words, k=12_000)) for _ in range(200)]  # made-up texts of 100 kB
+    block = pa.table({"component": [0] * 200, "id": range(200), "text": values, "block": [0] * 200, "i": [0] * 200, "j": [0] * 200})
+    tracemalloc.start()
+    try:
+        assert _verify(5, 80)(block).num_rows == 0
+        assert tracemalloc.get_traced_memory()[1] < 20 * block.nbytes
+    finally:
+        tracemalloc.stop()
+
+
 @pytest.mark.parametrize("percent", [60, 80, 85])
 def test_similar_sets_always_share_a_signature(percent):
     draw = np.random.default_rng(percent)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quoteflow.functions.expressions import exact_mean
 from quoteflow.operators.warehouse import (
     LATEST_COMPANY_INFO_SQL,
     LOAD_INDUSTRY_INDEX_SQL,
@@ -103,7 +104,7 @@ def industry_relative_performance(enriched: DataFrame, index: DataFrame) -> Data
     stocks = enriched.select("stock_code", name("industry").alias("industry"), "trade_date", F.col("change_percent").cast("double").alias("s"))
     pairs = stocks.join(moves, ["industry", "trade_date"]).filter("s is not null and m is not null")
     return pairs.groupBy("stock_code").agg(
-        F.max("industry").alias("industry"), F.count("*").alias("days"), F.avg(F.col("s") - F.col("m")).alias("avg_excess"),
+        F.max("industry").alias("industry"), F.count("*").alias("days"), exact_mean(F.col("s") - F.col("m")).alias("avg_excess"),
         F.count_if(F.col("s") > F.col("m")).alias("days_ahead"),
         F.when(F.min("m") < F.max("m"), F.covar_pop("s", "m") / F.var_pop("m")).alias("beta"))
 
@@ -163,7 +164,7 @@ WITH m AS (SELECT trim(industry_name, ' ') AS industry, trade_date, change_perce
 p AS (SELECT stock_code, trim(e.industry, ' ') AS industry, change_percent::DOUBLE AS s, m
       FROM ({ENRICH_BARS_SQL}) e JOIN m ON m.industry = trim(e.industry, ' ') AND m.trade_date = e.trade_date
       WHERE change_percent IS NOT NULL AND m IS NOT NULL)
-SELECT stock_code, max(industry) AS industry, count(*) AS days, avg(s - m) AS avg_excess, count_if(s > m)::BIGINT AS days_ahead,
+SELECT stock_code, max(industry) AS industry, count(*) AS days, sum((s - m)::DECIMAL(38,10))::DOUBLE / count(*) AS avg_excess, count_if(s > m)::BIGINT AS days_ahead,
        CASE WHEN min(m) < max(m) THEN covar_pop(s, m) / var_pop(m) END AS beta
 FROM p GROUP BY stock_code
 """

@@ -126,6 +126,15 @@ def test_tick_decoding(spark):
                        10: "not_a_json_object", 11: "not_a_json_object", 12: "invalid_timestamp"}
 
 
+def test_brackets_in_a_message_do_not_hide_what_follows_it(spark):
+    one = '{"stock_code": "000101", "timestamp": "2025-01-02 09:57:54", "price": %s, "stock_name": "%s"}'
+    msgs = [_msg(1, "k", one % ("10.5", "a]b")), _msg(2, "k", one % ("NaN", "a]")), _msg(3, "k", one % ("NaN", "a")),
+            _msg(4, "k", one % ("10.5", "a") + "],[1"), _msg(5, "k", one % ("10.5", "a") + "]"), _msg(6, "k", one % ("10.5", "a") + ",1")]
+    df = spark.createDataFrame(msgs, TICK_SCHEMA)
+    assert {r.seq: r.price for r in feeds.decode_ticks(df).collect()} == {1: 10.5, 2: None, 3: None}
+    assert {(r.msg_id, r.reason) for r in feeds.tick_rejects(df).collect()} == {(i, "not_a_json_object") for i in (4, 5, 6)}
+
+
 def test_redeliveries_keep_the_first_delivery(spark):
     v = '{"stock_code": "000101.SZ", "timestamp": "2025-01-02 09:57:54", "price": 10.0, ' \
         '"change": 0.1, "volume": 100, "amount": 1000.0, "market_cap": 1.0}'
